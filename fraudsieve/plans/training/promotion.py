@@ -45,7 +45,7 @@ def challenge_current_model(
     traffic that neither has seen. Returns the comparison, which is saved with the new version.
     """
     spark = registry.spark
-    reviews = stage(final_verdicts(verdicts).select("txn_id", "verdict_label")).rows
+    reviews = stage(final_verdicts(verdicts).select("txn_id", "verdict_label"))
     train = training_table(relabel(labelled_transactions(history), reviews))
     model = fit_forest(train, trees, depth)
     nodes = export_nodes(spark, model, CANDIDATE)
