@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
+from pyspark.sql.types import StructType
 
-from fraudsieve.functions.csv_text import is_boolean, strict_cast, unquote
+from fraudsieve.functions.csv_text import VALUE_TYPES, narrowest_type
 from fraudsieve.functions.labels import binary_label
 from fraudsieve.functions.times import event_date
 from fraudsieve.operators.joins import Lookup
@@ -118,26 +118,19 @@ def audit_uploads(lines: DataFrame) -> DataFrame:
 def infer_upload_types(lines: DataFrame) -> DataFrame:
     """Per file and column: the narrowest type that fits all values on its sound lines."""
     headers = Lookup.of(file_headers(lines))
-    fits = {
-        "int": strict_cast("text", IntegerType()).isNotNull(),
-        "bigint": strict_cast("text", LongType()).isNotNull(),
-        "double": strict_cast("text", DoubleType()).isNotNull(),
-        "boolean": is_boolean("text"),
-        "string": F.lit(True),
-    }
-    narrowest = F.coalesce(*(F.when(fit, type_no) for type_no, fit in enumerate(fits.values())))
+    values = (
+        classify_lines(lines, headers)
+        .where(F.col("status") == SOUND)
+        .select("file_name", F.posexplode("fields").alias("position", "text"))
+    )
     # Numbers widen into each other, but a boolean beside a number makes the column text.
     widest = F.max("type_no")
-    agree = (widest < list(fits).index("boolean")) | (F.min("type_no") == widest)
+    agree = (widest < VALUE_TYPES.index("boolean")) | (F.min("type_no") == widest)
     observed = (
-        classify_lines(lines, headers)
-        .where(F.col("status") == SOUND)
-        .select("file_name", F.posexplode("fields").alias("position", "field"))
-        .withColumn("text", unquote("field"))
-        .withColumn("type_no", F.when(F.col("text") != "", narrowest))
+        values.withColumn("type_no", narrowest_type("text"))
         .groupBy("file_name", "position")
         .agg(
-            F.when(agree, F.lit(list(fits))[widest]).alias("inferred_type"),
+            F.when(agree, F.lit(list(VALUE_TYPES))[widest]).alias("inferred_type"),
             F.count("type_no").alias("filled_values"),
             F.count_if(F.col("type_no").isNull()).alias("empty_values"),
         )
