@@ -1,5 +1,6 @@
 """What every training job needs around ``Estimator.fit``."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -16,6 +17,7 @@ PARALLEL_FITS = 4
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _MIN_ROWS_PER_TASK = 2_000
+_FULL_TASK_ROWS = 100_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -44,6 +46,16 @@ def training_table(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def share_cores(rows: DataFrame, fits: int) -> DataFrame:
+    """A ``training_table`` in no more partitions than each of so many parallel fits can use.
+
+    Every partition reports statistics for every growing node. For deep trees that costs more than
+    a small partition's rows, so partitions beyond a fit's share of the cores must be full ones.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(math.ceil(cores / fits), rows.count() // _FULL_TASK_ROWS))
+
+
 def holdout_tables(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The two sides of the repeatable 80/20 split by ``txn_id``, from one ``training_table``."""
     train, test = train_test_split(training_table(txns), key="txn_id")

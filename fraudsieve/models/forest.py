@@ -24,6 +24,9 @@ PROBABILITY_DECIMALS = 9
 # Walks, one for each row and tree, that advance together and still fit the processor's cache.
 _WALKS_AT_ONCE = 1 << 15
 
+# Some of those walks, as the tree and the row of each.
+Paths = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True, eq=False)
 class Forest:
@@ -46,7 +49,9 @@ class Forest:
         """The mean leaf value, to nine decimals, for rows that have the 20 inputs."""
         return self.column(self.probabilities)
 
-    def column(self, compute: Callable[[np.ndarray], np.ndarray], per_row: str = "double") -> Column:
+    def column(
+        self, compute: Callable[[np.ndarray], np.ndarray], per_row: str = "double"
+    ) -> Column:
         """A column computed from batches of inputs: a ``double`` or ``array<double>`` per row."""
 
         @F.arrow_udf(per_row)
@@ -70,13 +75,24 @@ class Forest:
         return np.round(np.concatenate(totals) / len(self.roots), PROBABILITY_DECIMALS)
 
     def what_if(self, inputs: np.ndarray, changes: Sequence[tuple[int, ArrayLike]]) -> np.ndarray:
-        """Each row's probability after each change, which gives one input other values."""
-        outcomes = np.empty((len(inputs), len(changes)))
-        for change_no, (input_no, values) in enumerate(changes):
-            changed = inputs.copy()
-            changed[:, input_no] = values
-            outcomes[:, change_no] = self.probabilities(changed)
-        return outcomes
+        """Each row's probability after each change, which gives one input other values.
+
+        Only the paths that test the changed input are walked again.
+        """
+        totals = np.empty((len(inputs), len(changes)))
+        for rows in self.parts(np.arange(len(inputs))):
+            part = inputs[rows]
+            reached = self.value.take(self.leaves(part))
+            tested = np.zeros(reached.shape, np.int64)
+            for _, nodes, children in self._steps(part):
+                tested |= (children != nodes) << self.input_no.take(nodes)
+            paths = {input_no: np.nonzero(tested & (1 << input_no)) for input_no in dict(changes)}
+            for change_no, (input_no, values) in enumerate(changes):
+                changed, outcome = part.copy(), reached.copy()
+                changed[:, input_no] = np.broadcast_to(values, len(inputs))[rows]
+                outcome[paths[input_no]] = self.value.take(self.leaves(changed, paths[input_no]))
+                totals[rows, change_no] = outcome.sum(axis=0)
+        return np.round(totals / len(self.roots), PROBABILITY_DECIMALS)
 
     def contributions(self, inputs: np.ndarray) -> np.ndarray:
         """How far each input moved each row's value; NaN for an input that no path tested."""
@@ -90,10 +106,10 @@ class Forest:
             credits.append(np.where(tested, moved / len(self.roots), np.nan).reshape(part.shape))
         return np.concatenate(credits)
 
-    def leaves(self, inputs: np.ndarray) -> np.ndarray:
-        """The leaf reached in each tree (first axis) by each row (second axis)."""
-        reached = np.repeat(self.roots[:, None], len(inputs), axis=1)
-        for _, _, children in self._steps(inputs):
+    def leaves(self, inputs: np.ndarray, paths: Paths | None = None) -> np.ndarray:
+        """The leaf reached in each tree (first axis) by each row (second axis), or on ``paths``."""
+        reached, _ = self._starts(inputs, paths)
+        for _, _, children in self._steps(inputs, paths):
             reached = children
         return reached
 
@@ -105,10 +121,16 @@ class Forest:
         """The inner nodes at each depth, from the roots down."""
         return _splits_by_level(self.roots, self.children)
 
-    def _steps(self, inputs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def _starts(self, inputs: np.ndarray, paths: Paths | None) -> tuple[np.ndarray, np.ndarray]:
+        """The root of each path, and the first cell of its row in ``inputs``."""
+        trees, rows = paths or np.indices((len(self.roots), len(inputs)))
+        return self.roots.take(trees), rows * inputs.shape[1]
+
+    def _steps(
+        self, inputs: np.ndarray, paths: Paths | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each level: the cells of ``inputs`` tested, the nodes, and the children chosen."""
-        row_starts = np.arange(len(inputs)) * inputs.shape[1]
-        nodes = np.repeat(self.roots[:, None], len(inputs), axis=1)
+        nodes, row_starts = self._starts(inputs, paths)
         for _ in range(self.depth):
             cells = row_starts + self.input_no.take(nodes)
             x = inputs.take(cells)

@@ -13,7 +13,7 @@ from fraudsieve.models.forest import Forest, load_forest, load_forests
 from fraudsieve.operators.features import labelled_rows, with_inputs
 from fraudsieve.operators.records import distinct_transactions, latest_deliveries
 from fraudsieve.operators.reshape import computed_once
-from fraudsieve.operators.roc import score_counts
+from fraudsieve.operators.roc import area_under_roc, probability_block, score_counts
 from fraudsieve.sources import tables
 
 CHAMPION = "champion"
@@ -48,6 +48,12 @@ def history_score_counts(history: DataFrame, forests: Mapping[str, Forest]) -> D
     return score_counts(score_history_by_model(history, forests), ["model_name"], "probability")
 
 
+def forest_auc(rows: DataFrame, forest: Forest) -> float | None:
+    """The exact ROC-AUC on rows that have a ``label`` and the inputs; None without both classes."""
+    counts = score_counts(rows.withColumn("probability", forest.probability()), [], "probability")
+    return area_under_roc(counts, [], probability_block()).first().roc_auc
+
+
 def score_messages(messages: DataFrame, **forests: Forest) -> DataFrame:
     """Add the inputs, ``usable`` and a probability per keyword, which is null if unusable."""
     usable = F.col("usable")

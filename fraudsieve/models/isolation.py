@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from fraudsieve.functions.numbers import keyed_uniform
 from fraudsieve.models.fitting import NotEnoughDataError
 from fraudsieve.models.forest import Forest, load_forest
-from fraudsieve.operators.sampling import SEED, random_records
+from fraudsieve.operators.features import usable_inputs
+from fraudsieve.operators.sampling import SEED, sample_distinct
 from fraudsieve.schema import CATEGORIES, INPUTS
 from fraudsieve.sources.workspace import materialize
 
@@ -28,14 +29,15 @@ _NODES = (
 
 
 def fit_isolation_forest(
-    rows: DataFrame, trees: int = 100, rows_per_tree: int = 256, seed: int = SEED
+    history: DataFrame, trees: int = 100, rows_per_tree: int = 256, seed: int = SEED
 ) -> DataFrame:
-    """The nodes of a forest grown on rows with a unique ``txn_id`` and the 20 inputs.
+    """The nodes of a forest grown on the 20 inputs of the usable transactions.
 
     A leaf's ``relative_depth`` is the expected length of a path that ends there, as a share of
     the average path in a tree of its size.
     """
-    pool = materialize(random_records(rows, trees * rows_per_tree, seed, "txn_id"))
+    rows, wanted = usable_inputs(history, "txn_id"), trees * rows_per_tree
+    pool = materialize(sample_distinct(rows, wanted, "txn_id", seed, history.count()))
     pool_rows = pool.count()
     if pool_rows < 2:
         raise NotEnoughDataError("An isolation forest needs at least two usable transactions")

@@ -5,14 +5,23 @@ paired with each other, so a device with a million users costs a million rows. S
 to shared storage: a lost executor repeats only the current one, and plans stay short.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
+from itertools import batched, count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.operators.joins import Lookup, find_hot_keys, lookup_join, salted_join
 from fraudsieve.sources.workspace import materialize, stage
 
+# The most links or edges that a task holds in memory at once.
+TASK_LINKS = 500_000
+
+_HOPS_PER_SPLIT = 4
 _SPREAD_STEPS_PER_WRITE = 5
 
 
@@ -30,20 +39,21 @@ def shared_links(links: DataFrame) -> DataFrame:
     return lookup_join(links, shared, "device_id", spread_by="user_id")
 
 
-def connected_users(links: DataFrame) -> Lookup:
+def connected_users(links: DataFrame, task_links: int = TASK_LINKS) -> Lookup:
     """``user_id, component`` of users who share a device. A component is named by some member.
 
-    In each step every node merges into whichever of itself and its neighbours has the lowest
-    hash. Fresh hashes shrink the graph by a constant factor per step whatever its shape, so long
-    chains take logarithmically many steps (Bögeholz, Brand and Todor, ICDE 2020).
+    In each step every node merges into the node with the lowest hash that any one task can
+    connect it to, which takes in all its neighbours. Fresh hashes shrink the graph by a constant
+    factor per step whatever its shape, so long chains take logarithmically many steps
+    (Bögeholz, Brand and Todor, ICDE 2020).
     """
     stars = shared_links(links).select(
         F.col("user_id").alias("node"), F.col("first_user").alias("neighbour")
     )
-    edges = stage(_undirected(stars))
+    edges = stage(_distinct_edges(stars))
     merges: list[Lookup] = []
     while not merges or not edges.isEmpty():
-        merges.append(Lookup.of(_choose_leaders(edges, step=len(merges))))
+        merges.append(Lookup.of(_choose_leaders(edges, len(merges), task_links)))
         edges = stage(_merge_edges(edges, merges[-1]))
 
     leaders = merges.pop()
@@ -53,11 +63,14 @@ def connected_users(links: DataFrame) -> Lookup:
     return leaders.part(leaders.rows.toDF("user_id", "component"))
 
 
-def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(
+    links: DataFrame, sources: DataFrame, task_links: int = TASK_LINKS
+) -> DataFrame:
     """``user_id, hops, source_user_id`` of users whom shared devices connect to ``sources``.
 
     A breadth-first search from all sources at once, in which ties go to the smallest source.
-    Users leave the graph once reached, so each hop reads less than the one before.
+    Users leave the graph once reached. Every few hops, the pieces that the rest has fallen into
+    are searched to the end if they fit into a task, so a long chain does not cost a job per hop.
     """
     starts = sources.select("user_id", F.col("user_id").alias("source_user_id"))
     pending = materialize(shared_links(links).drop("first_user"))
@@ -65,20 +78,22 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     smallest_source = F.min("source_user_id").alias("source_user_id")
     is_reached = F.col("source_user_id").isNotNull()
 
-    reached, levels = starts, []
-    while not levels or not levels[-1].where(is_reached).isEmpty():
+    reached, found = starts, [starts.withColumn("hops", F.lit(0))]
+    for hops in count():
         marked = salted_join(pending, reached, "user_id", "device_id", hot_users, "left")
-        levels.append(stage(marked.withColumn("hops", F.lit(len(levels)))))
-        pending = levels[-1].where(~is_reached).select("user_id", "device_id")
-        devices = levels[-1].where(is_reached).groupBy("device_id").agg(smallest_source)
+        marked = stage(marked.withColumn("hops", F.lit(hops)))
+        if marked.where(is_reached).isEmpty():
+            break
+        if hops:
+            found.append(marked.where(is_reached).drop("device_id").distinct())
+        if (hops + 1) % _HOPS_PER_SPLIT == 0:
+            finished, marked = _search_small_pieces(marked, task_links)
+            found.append(finished)
+        pending = marked.where(~is_reached).select("user_id", "device_id")
+        devices = marked.where(is_reached).groupBy("device_id").agg(smallest_source)
         touched = salted_join(pending, devices, "device_id", "user_id", hot_devices)
         reached = touched.groupBy("user_id").agg(smallest_source)
-
-    visits = reduce(DataFrame.union, levels)
-    further = visits.where(is_reached & (F.col("hops") > 0)).drop("device_id").distinct()
-    return further.unionByName(starts.withColumn("hops", F.lit(0))).select(
-        "user_id", "hops", "source_user_id"
-    )
+    return reduce(DataFrame.unionByName, found).select("user_id", "hops", "source_user_id")
 
 
 def spread_risk(links: DataFrame, own_rates: DataFrame, steps: int) -> DataFrame:
@@ -118,28 +133,47 @@ def spread_risk(links: DataFrame, own_rates: DataFrame, steps: int) -> DataFrame
     return risks
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    both_ways = F.array(
-        F.struct("node", "neighbour"),
-        F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour")),
-    )
-    return edges.where(F.col("node") != F.col("neighbour")).select(F.inline(both_ways)).distinct()
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    ends = ("node", "neighbour")
+    ordered = edges.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
+    return ordered.where(F.col("node") != F.col("neighbour")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
-    def priority(node):
+def _choose_leaders(edges: DataFrame, step: int, task_links: int) -> DataFrame:
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(step), node)
 
-    candidate = F.when(priority("neighbour") < priority("node"), F.col("neighbour"))
-    candidates = edges.select("node", candidate.otherwise(F.col("node")).alias("leader"))
+    batch_rows = int(edges.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+
+    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, max(task_links // max(batch_rows, 1), 1)):
+            held = pa.Table.from_batches(chunk).combine_chunks()
+            yield from map(_local_leaders, held.to_batches(task_links))
+
+    hashed = edges.select("node", "neighbour", priority("node"), priority("neighbour"))
+    candidates = hashed.mapInArrow(nominate, "node bigint, leader bigint")
     return candidates.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))
 
 
+def _local_leaders(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Each node of some edges, with the lowest-hashed node that those edges connect it to."""
+    ends, hashes = np.stack([column.to_numpy() for column in edges.columns]).reshape(2, -1)
+    nodes, first_seen, positions = np.unique(ends, return_index=True, return_inverse=True)
+    by_hash = np.argsort(hashes[first_seen])
+    nodes, pairs = nodes[by_hash], np.argsort(by_hash)[positions].reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[pairs[0]] != root[pairs[1]]).any():
+        np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return pa.record_batch({"node": nodes, "leader": nodes[root]})
+
+
 def _merge_edges(edges: DataFrame, leaders: Lookup) -> DataFrame:
     edges = edges.withColumn("edge", F.xxhash64("node", "neighbour"))
     for end in ("node", "neighbour"):
         edges = _follow(edges, end, leaders, spread_by="edge")
-    return _undirected(edges)
+    return _distinct_edges(edges)
 
 
 def _follow(rows: DataFrame, column: str, leaders: Lookup, spread_by: str) -> DataFrame:
@@ -147,3 +181,49 @@ def _follow(rows: DataFrame, column: str, leaders: Lookup, spread_by: str) -> Da
     lookup = leaders.part(leaders.rows.toDF(column, "_leader"))
     joined = lookup_join(rows, lookup, column, spread_by, "left")
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+
+
+def _search_small_pieces(marked: DataFrame, task_links: int) -> tuple[DataFrame, DataFrame]:
+    """The users found in connected pieces of up to ``task_links``, and the links of larger ones.
+
+    A piece that the search has not entered can never be reached, and is in neither.
+    """
+    pieces = connected_users(marked.select("user_id", "device_id"), task_links)
+    placed = stage(lookup_join(marked, pieces, "user_id", "device_id"))
+    entered = (
+        placed.groupBy("component")
+        .agg((F.count("*") <= task_links).alias("fits"), F.count("source_user_id").alias("entries"))
+        .where(F.col("entries") > 0)
+    )
+    sized = lookup_join(placed, entered, "component", "user_id")
+    finished = sized.where("fits").groupBy("component")
+    return (
+        finished.applyInArrow(_search_piece, "user_id bigint, hops int, source_user_id bigint"),
+        sized.where(~F.col("fits")).select(marked.columns),
+    )
+
+
+def _search_piece(links: pa.Table) -> pa.Table:
+    devices_of, users_of, frontier = defaultdict(list), defaultdict(list), {}
+    for link in links.to_pylist():
+        devices_of[link["user_id"]].append(link["device_id"])
+        users_of[link["device_id"]].append(link["user_id"])
+        if link["source_user_id"] is not None:
+            frontier[link["user_id"]] = (link["hops"], link["source_user_id"])
+
+    # The queue starts in order of source and stays so within each hop, which settles the ties.
+    queue, nearest = sorted(frontier, key=frontier.get), dict(frontier)
+    for user in queue:
+        hops, source = nearest[user]
+        for device in devices_of[user]:
+            arrivals = [other for other in users_of.pop(device, ()) if other not in nearest]
+            nearest |= dict.fromkeys(arrivals, (hops + 1, source))
+            queue += arrivals
+    further = queue[len(frontier) :]
+    return pa.table(
+        {
+            "user_id": pa.array(further, pa.int64()),
+            "hops": pa.array([nearest[user][0] for user in further], pa.int32()),
+            "source_user_id": pa.array([nearest[user][1] for user in further], pa.int64()),
+        }
+    )

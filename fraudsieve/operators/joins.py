@@ -29,7 +29,7 @@ class Lookup:
     def of(cls, rows: DataFrame) -> "Lookup":
         """Store and measure a table once, for any number of joins."""
         stored = materialize(rows)
-        texts = (field.name for field in stored.schema if not isinstance(field.dataType, NumericType))
+        texts = (f.name for f in stored.schema if not isinstance(f.dataType, NumericType))
         row_bytes = [str(8 * (len(stored.columns) + 1))]
         row_bytes += [f"coalesce(octet_length(string(`{name}`)), 0)" for name in texts]
         (size,) = stored.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()

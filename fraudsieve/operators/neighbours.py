@@ -52,7 +52,8 @@ def nearest_neighbours(
 
     placed = materialize(points.withColumn("cell", home_cell("vector")))
     at_home = materialize(queries.select("id", "vector", home_cell("vector").alias("cell")))
-    nearby = materialize(_search(at_home.withColumn("radius", F.lit(math.inf)), placed, wanted, group_rows))
+    unbounded = at_home.withColumn("radius", F.lit(math.inf))
+    nearby = materialize(_search(unbounded, placed, wanted, group_rows))
 
     radii = nearby.groupBy(F.col("query_id").alias("id")).agg(
         F.when(F.count("*") >= wanted, F.max("distance")).alias("radius")
@@ -165,10 +166,11 @@ def _group_search(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             def visit(rows: np.ndarray, leaves: np.ndarray) -> None:
                 for leaf, visitors in _by_leaf(rows, leaves):
                     inside = members.get(leaf, visitors[:0])
+                    candidates = (targets[inside], ids[inside])
                     blocks = len(visitors) * len(inside) // _DISTANCES_AT_ONCE + 1
                     for block in np.array_split(visitors, blocks):
                         best[block], best_ids[block] = _keep_nearest(
-                            best[block], best_ids[block], vectors[block], targets[inside], ids[inside]
+                            best[block], best_ids[block], vectors[block], *candidates
                         )
 
             visit(np.arange(len(vectors)), tree.home(vectors))

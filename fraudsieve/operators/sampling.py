@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.numbers import keyed_bucket, keyed_uniform
+from fraudsieve.sources.workspace import materialize
 
 SEED = 42
 SPLIT_WEIGHTS = (0.8, 0.2)
@@ -28,6 +29,22 @@ def random_records(
     return rows.orderBy(*luck).limit(n)
 
 
+def sample_distinct(
+    rows: DataFrame, n: int, key: str, seed: int = SEED, size_hint: int | None = None
+) -> DataFrame:
+    """The same rows as ``random_records(rows.distinct(), n, seed, key)``, with almost no shuffle.
+
+    Only rows whose draw is below a cutoff leave their task. The cutoff aims at twice ``n`` of
+    ``size_hint`` rows, and rises if copies or a wrong hint leave too few.
+    """
+    cutoff = 2 * n / max(size_hint or rows.count(), 1)
+    while True:
+        lucky = materialize(rows.where(keyed_uniform(key, seed, "sample") < cutoff).distinct())
+        if cutoff >= 1 or lucky.count() >= n:
+            return random_records(lucky, n, seed, key)
+        cutoff *= 8
+
+
 def train_test_split(
     rows: DataFrame,
     weights: tuple[float, float] = SPLIT_WEIGHTS,

@@ -12,7 +12,13 @@ from fraudsieve.operators.sampling import SEED
 from fraudsieve.sources import tables
 from fraudsieve.sources.workspace import materialize
 
-HABITS = ("frequency", "response_time", "access_frequency", "click_rate", "average_session_duration")
+HABITS = (
+    "frequency",
+    "response_time",
+    "access_frequency",
+    "click_rate",
+    "average_session_duration",
+)
 
 
 def cluster_devices(history: DataFrame, clusters: int = 6, seed: int = SEED) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.models.forest_scores import score_latest_deliveries
 from fraudsieve.models.isolation import fit_isolation_forest, isolation_score, load_isolation_forest
-from fraudsieve.operators.features import labelled_rows, usable_inputs, with_inputs
+from fraudsieve.operators.features import labelled_rows, with_inputs
 from fraudsieve.operators.moments import Covariance, covariance_matrix
 from fraudsieve.operators.ordered import running_totals
 from fraudsieve.operators.records import distinct_transactions, latest_deliveries
@@ -43,7 +43,7 @@ def rank_by_isolation(history: DataFrame, feed: DataFrame) -> DataFrame:
 
     The detector never sees a label, so it can surface kinds of fraud that nobody has flagged.
     """
-    forest = load_isolation_forest(fit_isolation_forest(usable_inputs(history, "txn_id").distinct()))
+    forest = load_isolation_forest(fit_isolation_forest(history))
     scored = score_latest_deliveries(feed, "user_id", "device_id", relative_depth=forest).select(
         "txn_id", "user_id", "device_id", isolation_score("relative_depth").alias("isolation_score")
     )
@@ -66,7 +66,8 @@ def _squared_distance(spread: Covariance) -> Column:
         variances, axes = np.linalg.eigh(spread.matrix / np.outer(spread.stddevs, spread.stddevs))
         if variances.min() > _SINGULAR_BELOW:
             whitening = (axes / np.sqrt(variances)).T / spread.stddevs
-            offsets = [F.col(n) - mean for n, mean in zip(BEHAVIOUR, spread.means.tolist(), strict=True)]
+            means = zip(BEHAVIOUR, spread.means.tolist(), strict=True)
+            offsets = [F.col(name) - mean for name, mean in means]
             return sum(
                 sum(offset * weight for offset, weight in zip(offsets, weights, strict=True)) ** 2
                 for weights in whitening.tolist()

@@ -10,6 +10,7 @@ from fraudsieve.operators.sampling import (
     fold_of,
     is_training,
     random_records,
+    sample_distinct,
     train_test_split,
 )
 from fraudsieve.sources import tables
@@ -30,7 +31,7 @@ def assign_sides_and_folds(history: DataFrame, seed: int = SEED) -> DataFrame:
 
 def sample_transactions(history: DataFrame, size: int = 100, seed: int = SEED) -> DataFrame:
     """Distinct transactions for spot checks, each equally likely however many copies it has."""
-    return random_records(distinct_transactions(history, *_SAMPLED_COLUMNS), size, seed, "txn_id")
+    return sample_distinct(history.select("txn_id", *_SAMPLED_COLUMNS), size, "txn_id", seed)
 
 
 def split_and_folds(spark: SparkSession, data_dir: str) -> DataFrame:

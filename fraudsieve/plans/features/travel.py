@@ -13,7 +13,9 @@ from fraudsieve.sources import tables
 def measure_login_distance(history: DataFrame) -> DataFrame:
     """Each transaction's point, its previous login's, and the kilometres between them."""
     here, before = _degrees("location"), _degrees("previous_login_location", "prev_")
-    points = {name: F.when(is_point(*pair), F.col(name)) for pair in (here, before) for name in pair}
+    points = {
+        name: F.when(is_point(*pair), F.col(name)) for pair in (here, before) for name in pair
+    }
     return (
         distinct_transactions(history, **here, **before)
         .withColumns(points)

@@ -34,7 +34,7 @@ def measure_velocity(history: DataFrame) -> DataFrame:
         history, "user_id", "currency", minute=event_minute(), amount=finite("transaction_amount")
     ).dropna(subset=["user_id", "minute"])
     # In a struct, a null currency equals a null currency.
-    txns = txns.withColumn("currency", F.struct("currency"))
+    txns = materialize(txns.withColumn("currency", F.struct("currency")))
     minutes = txns.groupBy("user_id", "currency", "minute").agg(
         F.count("*").alias("txns"), F.sum("amount").alias("amount")
     )
@@ -51,7 +51,7 @@ def measure_velocity(history: DataFrame) -> DataFrame:
 
     spend = F.sum("amount").over(by_currency.rangeBetween(1 - MINUTES_PER_DAY, 0))
     velocities = (
-        _with_lead_in(materialize(minutes), MINUTES_PER_DAY)
+        _with_lead_in(minutes, MINUTES_PER_DAY)
         .withColumns(
             {
                 "txns_1h": txns_in_last(MINUTES_PER_HOUR),
@@ -72,7 +72,8 @@ def compare_amounts_with_history(history: DataFrame) -> DataFrame:
     keys = ["user_id", "currency"]
     txns = distinct_transactions(
         history, *keys, minute=event_minute(), amount=finite("transaction_amount")
-    ).dropna()
+    )
+    txns = materialize(txns.dropna())
     before = moments_before(txns, keys, "minute", "amount", _block_of(F.col("minute")))
     stddev = F.sqrt(F.try_divide("m2", F.col("n") - 1))
     return txns.join(before, [*keys, "minute"]).select(
@@ -106,7 +107,8 @@ def count_known_fraud(history: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
     so_far = {f"all_{name}": name for name in counts}
     standing = running_totals(timeline, ["user_id"], ["minute"], so_far, _block_of(F.col("minute")))
-    own = changes.where(F.col("known_from") <= F.col("minute")).groupBy("txn_id").agg(*sums(*counts))
+    early = changes.where(F.col("known_from") <= F.col("minute"))
+    own = early.groupBy("txn_id").agg(*sums(*counts))
     return (
         timed.join(own, "txn_id", "left")
         .fillna(0, list(counts))

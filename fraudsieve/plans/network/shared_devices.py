@@ -41,7 +41,8 @@ def find_rings(history: DataFrame) -> DataFrame:
 
 def count_hops_to_fraud(history: DataFrame) -> DataFrame:
     """Each user's fewest hops to a user with fraud, and the smallest such user; or nulls."""
-    usage = materialize(history.groupBy("user_id", "device_id").agg(F.max(binary_label()).alias("fraud")))
+    any_fraud = F.max(binary_label()).alias("fraud")
+    usage = materialize(history.groupBy("user_id", "device_id").agg(any_fraud))
     sources = usage.where(F.col("fraud") == 1).select("user_id").dropna().distinct()
     users = usage.select("user_id").dropna().distinct()
     return users.join(nearest_sources(_links(usage), sources), "user_id", "left")

@@ -1,5 +1,6 @@
 """Scoring the whole history with a saved forest, at once or as a resumable backfill."""
 
+import math
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,25 +38,31 @@ def daily_scores(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, _DAILY_SCORES)
 
 
-def backfill(history: DataFrame, forest: Forest, store: DatedTable, dates_per_pass: int = 100) -> None:
-    """Score the dates that the store lacks, newest first.
+def backfill(history: DataFrame, forest: Forest, store: DatedTable, passes: int = 2) -> None:
+    """Score the dates that the store lacks, newest first, in so many passes over the history.
 
     Each pass finishes its dates before the next begins, so a stop loses one pass at most. Rows of
     other dates are dropped as they are read, before the rest of them is parsed.
     """
     dated = computed_once(history, event_date=event_date())
     occurring = {row.event_date for row in dated.select("event_date").dropna().distinct().collect()}
-    for dates in batched(sorted(occurring - store.finished_dates(), reverse=True), dates_per_pass):
-        rows = dated.where(F.col("event_date").isin(*dates))
-        store.replace(classify_transactions(rows, forest, "event_date"), dates)
+    missing = sorted(occurring - store.finished_dates(), reverse=True)
+    for dates in batched(missing, math.ceil(len(missing) / passes) or 1):
+        listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
+        rows = dated.where(f"event_date IN ({listed})")
+        store.replace(classify_transactions(rows, forest, "event_date"))
 
 
 def run_backfill(
-    spark: SparkSession, data_dir: str, store_path: str, model_name: str = CHALLENGER
+    spark: SparkSession,
+    data_dir: str,
+    store_path: str,
+    model_name: str = CHALLENGER,
+    passes: int = 2,
 ) -> DataFrame:
     """Start or resume a backfill of the history, and summarise each date in the store."""
-    store = daily_scores(spark, store_path)
-    backfill(tables.history(spark, data_dir), saved_forest(spark, data_dir, model_name), store)
+    store, forest = daily_scores(spark, store_path), saved_forest(spark, data_dir, model_name)
+    backfill(tables.history(spark, data_dir), forest, store, passes)
     return (
         store.read()
         .groupBy("event_date")

@@ -1,5 +1,6 @@
 """The scoring jobs: load a trained model, classify transactions, and store the reports."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +8,11 @@ from fraudsieve.models.fitting import NotEnoughDataError, fit_forest, training_t
 from fraudsieve.models.predictions import prediction_report, report_every_row, score
 from fraudsieve.operators.features import labelled_rows, usable_inputs
 from fraudsieve.operators.sampling import random_records
-from fraudsieve.plans.training.fraud_model import default_model_path
+from fraudsieve.plans.training.fraud_model import default_registry
 from fraudsieve.schema import RAW_INPUTS
 from fraudsieve.sources import tables
 from fraudsieve.sources.csv_files import read_transactions
-from fraudsieve.sources.model_store import model_exists, model_load, model_save
+from fraudsieve.sources.model_store import model_load, model_save
 from fraudsieve.sources.sinks import prediction_sink
 from fraudsieve.sources.workspace import materialize, scratch_folder, small_frame
 
@@ -62,7 +63,7 @@ def score_feed_job(feed: DataFrame, model_path: str, store_path: str) -> None:
 
 def save_untuned_model(history: DataFrame, model_path: str) -> None:
     """Save a default-sized forest learned from all usable rows."""
-    model_save(fit_forest(training_table(labelled_rows(history))), model_path)
+    model_save(_fit_untuned(history), model_path)
 
 
 def score_random_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +95,14 @@ def score_unlabelled_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trained_or_untuned_model(spark: SparkSession, data_dir: str) -> str | None:
     """The path of the folder's model; None if there is neither a model nor a usable row."""
-    model_path = default_model_path(spark, data_dir)
-    if not model_exists(spark, model_path):
+    registry = default_registry(spark, data_dir)
+    if registry.current() is None:
         try:
-            save_untuned_model(tables.history(spark, data_dir), model_path)
+            registry.promote(registry.register(_fit_untuned(tables.history(spark, data_dir))))
         except NotEnoughDataError:
             return None
-    return model_path
+    return registry.current().model_path
+
+
+def _fit_untuned(history: DataFrame) -> PipelineModel:
+    return fit_forest(training_table(labelled_rows(history)))

@@ -1,4 +1,4 @@
-"""The baseline job: an untuned forest on five measures, for the fraud model to be judged against."""
+"""The baseline job: an untuned forest on five measures, which the fraud model has to beat."""
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession

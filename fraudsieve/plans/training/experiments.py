@@ -7,7 +7,13 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudsieve.models.fitting import fit_forest, holdout_tables, in_parallel, training_table
+from fraudsieve.models.fitting import (
+    fit_forest,
+    holdout_tables,
+    in_parallel,
+    share_cores,
+    training_table,
+)
 from fraudsieve.models.predictions import fraud_probability, roc_auc, score
 from fraudsieve.models.stages import feature_pipeline, feature_slots, fraud_pipeline, random_forest
 from fraudsieve.operators.features import labelled_transactions
@@ -47,6 +53,7 @@ def ablate_supplied_scores(history: DataFrame, trees: int = 20, depth: int = 10)
     """
     train, test = holdout_tables(labelled_transactions(history))
     sizes = (train.count(), test.count())
+    train = share_cores(train, len(_VARIANTS))
 
     def study(variant: str) -> tuple:
         numeric, categorical = _VARIANTS[variant]

@@ -1,6 +1,6 @@
-"""A Parquet table partitioned by date, whose dates are finished and replaced one by one."""
+"""A Parquet table partitioned by date, in which any date can be read or replaced alone."""
 
-from collections.abc import Collection
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,7 +14,12 @@ DATE_COLUMN = "event_date"
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A date is visible only once its folder is marked, so none is ever seen half written."""
+    """Each date is served by the newest complete write that has it.
+
+    A write goes to a new folder and counts once that is marked. Readers therefore never see a
+    half-written date, and keep the old version while a date is being replaced. A table has one
+    writer at a time.
+    """
 
     spark: SparkSession
     path: str
@@ -22,30 +27,31 @@ class DatedTable:
 
     def finished_dates(self) -> set[date]:
         """The dates that are stored in full."""
-        folders = filesystem.marked_folders(self.spark, self.path)
-        return {date.fromisoformat(name.partition("=")[2]) for name in folders}
+        return set(self._current_folders())
 
-    def replace(self, rows: DataFrame, dates: Collection[date]) -> None:
-        """Store ``rows``, which cover exactly ``dates``, and leave all other dates alone.
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of their dates, and leave all other dates alone.
 
         Rebalancing gives a quiet date one file and spreads a busy one over many tasks.
         """
-        (
-            rows.hint("rebalance", DATE_COLUMN)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=DATE_COLUMN)
-        )
-        for day in dates:
-            filesystem.mark(self.spark, self._folder(day))
+        number = len(filesystem.marked_folders(self.spark, self.path))
+        folder = f"{self.path}/write={number:06d}-{uuid.uuid4().hex}"
+        rows.hint("rebalance", DATE_COLUMN).write.parquet(folder, partitionBy=DATE_COLUMN)
+        filesystem.mark(self.spark, folder)
 
     def read(self, *dates: date) -> DataFrame:
-        """The rows of all finished dates, or of those given."""
-        finished = self.finished_dates()
-        wanted = sorted(finished.intersection(dates) if dates else finished)
-        if not wanted:
+        """The rows of all finished dates, or of those given. No other date's files are listed."""
+        current = self._current_folders()
+        folders = [current[day] for day in sorted(set(dates or current)) if day in current]
+        if not folders:
             return small_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, wanted))
-
-    def _folder(self, day: date) -> str:
-        return f"{self.path}/{DATE_COLUMN}={day.isoformat()}"
+        reader = self.spark.read.schema(f"{self.schema}, write string")
+        return reader.option("basePath", self.path).parquet(*folders).drop("write")
+
+    def _current_folders(self) -> dict[date, str]:
+        return {
+            date.fromisoformat(name.partition("=")[2]): f"{self.path}/{write}/{name}"
+            for write in filesystem.marked_folders(self.spark, self.path)
+            for name in filesystem.children(self.spark, f"{self.path}/{write}")
+            if name.startswith(f"{DATE_COLUMN}=")
+        }

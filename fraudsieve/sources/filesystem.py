@@ -5,6 +5,7 @@ marker file; readers ignore folders without one. That also holds on object store
 """
 
 import re
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -17,10 +18,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; a file's own name; or nothing if the path is unused."""
     system, location = _locate(spark, path)
-    return system.exists(location)
+    if not system.exists(location):
+        return []
+    return sorted(found.getPath().getName() for found in system.listStatus(location))
+
+
+def require_replaceable(spark: SparkSession, path: str, *patterns: str) -> None:
+    """Fail unless all names at ``path`` look like an earlier output, so a typo destroys nothing."""
+    for name in children(spark, path):
+        if not any(fnmatchcase(name, pattern) for pattern in patterns):
+            raise FileExistsError(f"Will not replace {path}, which holds the unexpected {name!r}")
 
 
 def mark(spark: SparkSession, folder: str, marker: str = COMMITTED) -> None:

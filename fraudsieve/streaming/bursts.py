@@ -13,6 +13,7 @@ from fraudsieve.streaming.runner import CATCH_UP, Trigger, start_updates, update
 
 WINDOW, SLIDE = "10 minutes", "5 minutes"
 
+_NEEDED = ("device_id", "timestamp", "txn_id", "user_id")
 _KEYS = ("device_id", "window_start")
 
 
@@ -56,6 +57,6 @@ def read_bursts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_device_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts after a replay of the feed."""
     folder = scratch_folder(spark, "bursts")
-    feed = Recording.shuffled(tables.feed(spark, data_dir), "message_id")
-    replay(lambda messages: start_bursts(messages, folder), feed)
+    feed = tables.feed(spark, data_dir).select("message_id", *_NEEDED)
+    replay(lambda messages: start_bursts(messages, folder), Recording.shuffled(feed, "message_id"))
     return read_bursts(spark, folder)

@@ -14,6 +14,7 @@ from fraudsieve.sources.workspace import scratch_folder
 from fraudsieve.streaming.replay import Recording, replay
 from fraudsieve.streaming.runner import CATCH_UP, Trigger, start_updates, updates_table
 
+_PROFILED = ("txn_id", "timestamp", "transaction_amount", "flagged_fraud")
 _PROFILE_KEYS = ("day_of_week", "label")
 _HEALTH_KEYS = ("hour_start",)
 
@@ -75,8 +76,8 @@ def read_feed_health(spark: SparkSession, folder: str) -> DataFrame:
 def stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running profile after a replay of the history."""
     folder = scratch_folder(spark, "live-profile")
-    history = Recording.shuffled(tables.history(spark, data_dir), "txn_id")
-    replay(lambda txns: start_profile(txns, folder), history)
+    history = tables.history(spark, data_dir).select(*_PROFILED)
+    replay(lambda txns: start_profile(txns, folder), Recording.shuffled(history, "txn_id"))
     return read_profile(spark, folder)
 
 

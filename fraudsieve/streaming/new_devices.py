@@ -13,6 +13,7 @@ from fraudsieve.streaming.replay import Recording, replay
 from fraudsieve.streaming.runner import CATCH_UP, Trigger, start
 
 _PAIR = ["user_id", "device_id"]
+_NEEDED = (*_PAIR, "txn_id", *DELIVERY_ORDER)
 
 
 class KnownDevices:
@@ -43,7 +44,7 @@ def start_new_devices(
     def store_batch(messages: DataFrame, batch_id: int) -> None:
         table.upsert(known.first_sightings(messages), batch_id)
 
-    return start(feed.select(*_PAIR, "txn_id", *DELIVERY_ORDER), folder, store_batch, trigger)
+    return start(feed.select(*_NEEDED), folder, store_batch, trigger)
 
 
 def read_new_devices(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +54,9 @@ def read_new_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts after a replay of the feed against the history."""
-    folder, known = scratch_folder(spark, "new-devices"), KnownDevices(tables.history(spark, data_dir))
-    feed = Recording.shuffled(tables.feed(spark, data_dir), "message_id")
+    folder = scratch_folder(spark, "new-devices")
+    known = KnownDevices(tables.history(spark, data_dir))
+    feed = Recording.shuffled(tables.feed(spark, data_dir).select(*_NEEDED), "message_id")
     replay(lambda messages: start_new_devices(messages, known, folder), feed)
     return read_new_devices(spark, folder)
 

@@ -2,7 +2,7 @@
 
 An outer join of two streams needs watermarks, and loses matches when one stream lags behind the
 other. This job keeps both sides in narrow tables instead, and joins only what is new in a batch
-with what the other side has delivered so far.
+with what the other side has delivered for the days around it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudsieve.functions.labels import is_alert
-from fraudsieve.functions.times import MICROS_PER_MINUTE, MINUTES_PER_DAY
+from fraudsieve.functions.times import MICROS_PER_MINUTE, MINUTES_PER_DAY, minute_of
 from fraudsieve.models.forest import Forest
 from fraudsieve.models.forest_scores import saved_forest, score_messages
+from fraudsieve.operators.periods import Periods
 from fraudsieve.operators.records import decided_verdicts, latest
 from fraudsieve.sources import tables
 from fraudsieve.sources.keyed_table import KeyedTable
 from fraudsieve.sources.workspace import materialize, scratch_folder
-from fraudsieve.streaming.replay import Recording, replay
+from fraudsieve.streaming.replay import Recording, arrival_cuts, replay
 from fraudsieve.streaming.runner import CATCH_UP, Trigger, start
 
 _ALERT = ("message_id", "txn_id", "received_at")
@@ -38,20 +39,26 @@ def start_outcomes(
     An alert is stored as undecided at once, and its first match withdraws that row.
     """
     alerts = score_messages(feed, probability=forest).where(is_alert("probability"))
-    events = alerts.select(*_ALERT).unionByName(decided_verdicts(verdicts), allowMissingColumns=True)
+    events = (
+        alerts.select(*_ALERT)
+        .unionByName(decided_verdicts(verdicts), allowMissingColumns=True)
+        .withColumn("minute", minute_of(F.coalesce("received_at", "decided_at")))
+    )
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        alert_log = KeyedTable(spark, f"{folder}/alerts", ["message_id"], ["received_at"])
-        verdict_log = KeyedTable(spark, f"{folder}/verdicts", ["verdict_id"], ["decided_at"])
+        alert_log = _log(spark, f"{folder}/alerts", "message_id")
+        verdict_log = _log(spark, f"{folder}/verdicts", "verdict_id")
         batch = materialize(batch.distinct())
-        new_alerts = batch.where(F.col("message_id").isNotNull()).select(*_ALERT)
-        new_verdicts = batch.where(F.col("verdict_id").isNotNull()).select(*_VERDICT)
+        new_alerts = batch.where(F.col("message_id").isNotNull()).select(*_ALERT, "minute")
+        new_verdicts = batch.where(F.col("verdict_id").isNotNull()).select(*_VERDICT, "minute")
         alert_log.upsert(new_alerts, batch_id)
         verdict_log.upsert(new_verdicts, batch_id)
 
-        matches = _match(new_alerts, verdict_log.read_all_versions(), days).union(
-            _match(alert_log.read_all_versions(), new_verdicts, days)
+        reach = days * MINUTES_PER_DAY
+        is_near = Periods.covering(batch).widened(reach, reach).contain()
+        matches = _match(new_alerts, verdict_log.read_all_versions().where(is_near), days).union(
+            _match(alert_log.read_all_versions().where(is_near), new_verdicts, days)
         )
         _outcomes(spark, folder).upsert(_changes(new_alerts, matches), batch_id)
 
@@ -67,14 +74,20 @@ def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def stream_alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes of the champion's alerts after a replay of the feed and the verdicts."""
     folder, champion = scratch_folder(spark, "outcomes"), saved_forest(spark, data_dir)
+    feed = tables.feed(spark, data_dir)
+    cuts = arrival_cuts(feed)
     replay(
-        lambda feed, verdicts: start_outcomes(feed, verdicts, champion, folder),
-        Recording.shuffled(tables.feed(spark, data_dir), "message_id"),
-        Recording.shuffled(tables.verdicts(spark, data_dir), "verdict_id"),
+        lambda messages, verdicts: start_outcomes(messages, verdicts, champion, folder),
+        Recording.cut_at(feed, "received_at", cuts),
+        Recording.cut_at(tables.verdicts(spark, data_dir), "decided_at", cuts),
     )
     return read_outcomes(spark, folder)
 
 
+def _log(spark: SparkSession, path: str, key: str) -> KeyedTable:
+    return KeyedTable(spark, path, [key], ["minute"], sorted_by="minute")
+
+
 def _outcomes(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/table", _OUTCOME_KEYS, ["withdrawn"])
 

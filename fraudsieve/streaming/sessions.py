@@ -1,7 +1,8 @@
 """Device sessions that stay right when late messages extend or join them.
 
 Spark's own session windows either drop late rows or rewrite every session in every batch. This
-job instead logs device activity, and rebuilds only the sessions that a batch touches.
+job instead logs device activity, and rebuilds only the sessions that a batch touches. It reads
+the log and the stored sessions only around the days that the batch covers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudsieve.functions.times import minute_start
+from fraudsieve.operators.periods import Periods
 from fraudsieve.operators.records import latest
 from fraudsieve.operators.sessions import GAP_MINUTES, device_activity, sessionize, slot_of
 from fraudsieve.sources import tables
 from fraudsieve.sources.keyed_table import KeyedTable
 from fraudsieve.sources.workspace import materialize, scratch_folder
 from fraudsieve.streaming.replay import Recording, replay
-from fraudsieve.streaming.runner import CATCH_UP, Trigger, start, updates_table
+from fraudsieve.streaming.runner import CATCH_UP, Trigger, start
 
+_NEEDED = ("device_id", "timestamp", "txn_id", "fraud_risk_score")
+_ACTIVITY_KEYS = ("device_id", "slot", "minute", "txn_id")
 _SESSION_KEYS = ("device_id", "first_minute")
 
 
@@ -27,27 +31,25 @@ def start_sessions(
 
     def store_batch(messages: DataFrame, batch_id: int) -> None:
         spark = messages.sparkSession
-        sessions = updates_table(spark, folder, _SESSION_KEYS)
+        sessions = _sessions(spark, folder)
         if sessions.has_batch(batch_id):
             return
-        log = KeyedTable(
-            spark, f"{folder}/activity", ["device_id", "slot", "minute", "txn_id"], ["risk"]
-        )
+        log = KeyedTable(spark, f"{folder}/activity", _ACTIVITY_KEYS, ["risk"], sorted_by="minute")
         arrived = materialize(device_activity(messages, gap))
         log.upsert(arrived, batch_id)
         if sessions.exists():
-            changes = _rebuild(arrived, log.read_all_versions(), _current(sessions), gap)
+            changes = _rebuild(arrived, log, sessions, gap)
         else:
             changes = sessionize(arrived, gap).withColumn("is_current", F.lit(True))
         sessions.upsert(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-    needed = feed.select("device_id", "timestamp", "txn_id", "fraud_risk_score")
-    return start(needed, folder, store_batch, trigger)
+    return start(feed.select(*_NEEDED), folder, store_batch, trigger)
 
 
 def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """``device_id, session_start, session_end, txns, max_risk`` so far, open sessions included."""
-    return _current(updates_table(spark, folder, _SESSION_KEYS)).select(
+    current = _sessions(spark, folder).read().where("is_current")
+    return current.select(
         "device_id",
         minute_start("first_minute").alias("session_start"),
         minute_start("last_minute").alias("session_end"),
@@ -59,16 +61,17 @@ def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions after a replay of the feed."""
     folder = scratch_folder(spark, "sessions")
-    feed = Recording.shuffled(tables.feed(spark, data_dir), "message_id")
+    feed = Recording.as_received(tables.feed(spark, data_dir).select("received_at", *_NEEDED))
     replay(lambda messages: start_sessions(messages, folder), feed)
     return read_sessions(spark, folder)
 
 
-def _current(sessions: KeyedTable) -> DataFrame:
-    return sessions.read().where("is_current")
+def _sessions(spark: SparkSession, folder: str) -> KeyedTable:
+    path = f"{folder}/table"
+    return KeyedTable(spark, path, _SESSION_KEYS, ["batch_id"], sorted_by="last_minute")
 
 
-def _rebuild(arrived: DataFrame, activity: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
+def _rebuild(arrived: DataFrame, log: KeyedTable, sessions: KeyedTable, gap: int) -> DataFrame:
     """The sessions around new activity, and a retiring row for each stored one that they absorb.
 
     A message can only reach sessions in its own slot and the two next to it.
@@ -77,13 +80,18 @@ def _rebuild(arrived: DataFrame, activity: DataFrame, stored: DataFrame, gap: in
     spanned = F.explode(F.sequence(slot_of("first_minute", gap), slot_of("last_minute", gap)))
     nearby = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
     reached = arrived.select("device_id", nearby.alias("slot")).distinct()
+    within_reach = Periods.covering(arrived).widened(2 * gap, 2 * gap)
     touched = materialize(
-        stored.withColumn("slot", spanned)
+        sessions.read(where=within_reach.overlap("first_minute", "last_minute"))
+        .where("is_current")
+        .withColumn("slot", spanned)
         .join(reached, by_slot, "left_semi")
         .select(*_SESSION_KEYS, "last_minute")
         .distinct()
     )
     slots = touched.select("device_id", spanned.alias("slot")).union(arrived.select(by_slot))
+    periods = Periods.covering(slots.withColumn("minute", F.col("slot") * gap)).widened(after=gap)
+    activity = log.read_all_versions().where(periods.contain())
     rebuilt = sessionize(materialize(activity.join(slots.distinct(), by_slot, "left_semi")), gap)
     changes = rebuilt.withColumn("is_current", F.lit(True)).unionByName(
         touched.withColumn("is_current", F.lit(False)), allowMissingColumns=True
