@@ -32,3 +32,8 @@ def probability_class(probability: ColumnOrName) -> Column:
     """The class name that a fraud probability predicts; null for a row that was not scored."""
     alert = is_alert(probability)
     return F.when(alert.isNotNull(), prediction_class(alert.cast("int")))
+
+
+def probability_bin(probability: ColumnOrName, bins: int) -> Column:
+    """Which of so many equal bins holds a probability. The last one includes 1."""
+    return F.least(F.floor(as_column(probability) * bins), F.lit(bins - 1)).cast("int")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.columns import sums
+from fraudsieve.functions.labels import probability_bin
 from fraudsieve.models.forest import Forest
 from fraudsieve.models.forest_scores import (
     saved_forest,
@@ -23,10 +24,9 @@ def bin_by_probability(
     history: DataFrame, forests: Mapping[str, Forest], bins: int = 10
 ) -> DataFrame:
     """Mean probability, observed fraud rate and Brier score per model and probability bin."""
-    bin_no = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
     return (
         score_history_by_model(history, forests)
-        .groupBy("model_name", bin_no.alias("bin"))
+        .groupBy("model_name", probability_bin("probability", bins).alias("bin"))
         .agg(
             F.count("*").alias("txns"),
             F.avg("probability").alias("mean_probability"),

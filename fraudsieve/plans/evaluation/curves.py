@@ -1,16 +1,18 @@
-"""ROC and precision-recall curves, for choosing an alert threshold."""
+"""ROC, precision-recall and loss curves, for choosing an alert threshold."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fraudsieve.functions.labels import probability_bin
 from fraudsieve.models.forest import Forest
 from fraudsieve.models.forest_scores import (
     CHAMPION,
     history_score_counts,
     saved_forest,
     saved_forests,
+    score_history,
 )
 from fraudsieve.operators.ordered import with_previous
 from fraudsieve.operators.roc import probability_block, roc_points
@@ -79,6 +81,37 @@ def sketch_roc_curves(history: DataFrame, forests: Mapping[str, Forest]) -> Data
     return thin_roc_curves(history_score_counts(history, forests))
 
 
+def price_thresholds(history: DataFrame, forest: Forest, steps: int = 20) -> DataFrame:
+    """Per currency and threshold: the alerts to work through, and the fraud amount they stop.
+
+    Thresholds are ``0, 1 / steps, ...`` and alert from there upwards. Refunds are no loss.
+    """
+    loss = F.col("label") * F.greatest("transaction_amount", F.lit(0.0))
+    alerted = F.col("bin") >= F.col("step")
+
+    def total(name: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(name)).otherwise(0))
+
+    return (
+        score_history(history, forest, "currency", "transaction_amount")
+        .groupBy("currency", probability_bin("probability", steps).alias("bin"))
+        .agg(F.count("*").alias("txns"), F.sum("label").alias("frauds"), F.sum(loss).alias("loss"))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
+        .groupBy("currency", (F.col("step") / steps).alias("threshold"))
+        .agg(
+            total("txns", alerted).alias("alerts"),
+            total("frauds", alerted).alias("frauds_stopped"),
+            total("loss", alerted).alias("amount_stopped"),
+            total("loss", ~alerted).alias("amount_lost"),
+        )
+    )
+
+
+def threshold_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each alert threshold of the champion would have saved and lost on the history."""
+    return price_thresholds(tables.history(spark, data_dir), saved_forest(spark, data_dir))
+
+
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's full curves on the history."""
     return trace_thresholds(tables.history(spark, data_dir), saved_forest(spark, data_dir))

@@ -1,17 +1,18 @@
-"""Saved models on new traffic, judged by the verdicts that come in later."""
+"""Saved models on new traffic: how their scores move, and what the later verdicts say."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudsieve.functions.labels import is_alert
+from fraudsieve.functions.labels import is_alert, probability_bin
 from fraudsieve.functions.times import event_date, week_start
 from fraudsieve.models.forest import Forest
 from fraudsieve.models.forest_scores import (
     CHALLENGER,
     CHAMPION,
     saved_forests,
+    score_history_by_model,
     score_latest_deliveries,
     score_latest_deliveries_by_model,
 )
@@ -58,6 +59,43 @@ def track_weekly_quality(
     )
 
 
+def compare_score_distributions(
+    history: DataFrame, feed: DataFrame, forests: Mapping[str, Forest], bins: int = 10
+) -> DataFrame:
+    """Per model and week: the population stability index of its probabilities against the history.
+
+    It needs no verdicts, so it warns weeks before the quality metrics can. Under 0.1 is commonly
+    read as stable and over 0.25 as shifted. Half a transaction is added to every bin, which keeps
+    the index finite when one is empty.
+    """
+
+    def bin_shares(name: str) -> Column:
+        counts = (F.count_if(probability_bin("probability", bins) == no) for no in range(bins))
+        return F.array(*((n + 0.5) / (F.count("*") + bins / 2) for n in counts)).alias(name)
+
+    past = score_history_by_model(history, forests).groupBy("model_name").agg(bin_shares("past"))
+    weekly = feed.withColumn("week_start", week_start(event_date()))
+    terms = F.zip_with("now", "past", lambda now, then: (now - then) * F.ln(now / then))
+    return (
+        score_latest_deliveries_by_model(weekly, forests, "week_start")
+        .groupBy("model_name", "week_start")
+        .agg(
+            F.count("*").alias("txns"),
+            F.avg("probability").alias("mean_probability"),
+            bin_shares("now"),
+        )
+        .join(F.broadcast(past), "model_name", "left")
+        .withColumn("stability_index", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b))
+        .drop("now", "past")
+    )
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each saved model's probabilities on the feed have moved from the history."""
+    history, feed = tables.history(spark, data_dir), tables.feed(spark, data_dir)
+    return compare_score_distributions(history, feed, saved_forests(spark, data_dir))
+
+
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions on the feed that switching to the challenger would change."""
     forests = saved_forests(spark, data_dir)

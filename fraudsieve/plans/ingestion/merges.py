@@ -69,15 +69,25 @@ def merge_verdicts(table: KeyedTable, verdicts: DataFrame) -> None:
     table.upsert(table.read("old_label").join(decided, "txn_id"))
 
 
-def merge_feed_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history, merge the feed into it, and read it back."""
-    table = store_history(tables.history(spark, data_dir), scratch_folder(spark, "history"))
+def run_feed_merge(spark: SparkSession, data_dir: str, store_path: str) -> DataFrame:
+    """Merge a data folder's feed into a stored history, which starts as the folder's own."""
+    table = store_history(tables.history(spark, data_dir), store_path)
     merge_feed(table, tables.feed(spark, data_dir))
     return table.read().select(*TRANSACTIONS.names, "message_id", "outcome")
 
 
-def merge_verdicts_into_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history's labels, merge the verdicts into them, and read them back."""
-    table = store_labels(tables.history(spark, data_dir), scratch_folder(spark, "labels"))
+def run_verdict_merge(spark: SparkSession, data_dir: str, store_path: str) -> DataFrame:
+    """Merge a data folder's verdicts into stored labels, which start as its history's."""
+    table = store_labels(tables.history(spark, data_dir), store_path)
     merge_verdicts(table, tables.verdicts(spark, data_dir))
     return table.read()
+
+
+def merge_feed_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history in a new store, after the feed has been merged into it."""
+    return run_feed_merge(spark, data_dir, scratch_folder(spark, "history"))
+
+
+def merge_verdicts_into_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's labels in a new store, after the verdicts have been merged into them."""
+    return run_verdict_merge(spark, data_dir, scratch_folder(spark, "labels"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.operators.features import input_checks, with_inputs
 from fraudsieve.sources import tables
+from fraudsieve.sources.csv_files import read_transactions
 from fraudsieve.sources.workspace import scratch_folder
 
 
@@ -34,6 +35,13 @@ def quarantine_job(rows: DataFrame, usable_path: str, quarantine_path: str) -> D
     )
 
 
+def run_quarantine(
+    spark: SparkSession, input_path: str, usable_path: str, quarantine_path: str
+) -> DataFrame:
+    """Separate the usable and the unusable transactions of CSV or Parquet files."""
+    return quarantine_job(read_transactions(spark, input_path), usable_path, quarantine_path)
+
+
 def quarantine_unusable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's unusable transactions and their faults."""
     folder = scratch_folder(spark, "quarantine")

@@ -61,6 +61,14 @@ def score_feed_job(feed: DataFrame, model_path: str, store_path: str) -> None:
     prediction_sink(report, "parquet", store_path)
 
 
+def run_feed_scoring(
+    spark: SparkSession, data_dir: str, model_path: str, store_path: str
+) -> DataFrame:
+    """Append a trained model's report on a data folder's feed to a store, and return the store."""
+    score_feed_job(tables.feed(spark, data_dir), model_path, store_path)
+    return spark.read.parquet(store_path)
+
+
 def save_untuned_model(history: DataFrame, model_path: str) -> None:
     """Save a default-sized forest learned from all usable rows."""
     model_save(_fit_untuned(history), model_path)
@@ -89,8 +97,7 @@ def score_unlabelled_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the history, save and reload the model, and store its report on the feed."""
     folder = scratch_folder(spark, "feed-scores")
     save_untuned_model(tables.history(spark, data_dir), f"{folder}/model")
-    score_feed_job(tables.feed(spark, data_dir), f"{folder}/model", f"{folder}/predictions")
-    return spark.read.parquet(f"{folder}/predictions")
+    return run_feed_scoring(spark, data_dir, f"{folder}/model", f"{folder}/predictions")
 
 
 def _trained_or_untuned_model(spark: SparkSession, data_dir: str) -> str | None:
