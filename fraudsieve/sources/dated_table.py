@@ -1,6 +1,7 @@
 """A Parquet table partitioned by date, in which any date can be read or replaced alone."""
 
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -29,14 +30,17 @@ class DatedTable:
         """The dates that are stored in full."""
         return set(self._current_folders())
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of their dates, and leave all other dates alone.
+    def replace(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
+        """Make ``rows`` the whole content of their dates and of ``dates``, which may have none.
 
         Rebalancing gives a quiet date one file and spreads a busy one over many tasks.
         """
         number = len(filesystem.marked_folders(self.spark, self.path))
         folder = f"{self.path}/write={number:06d}-{uuid.uuid4().hex}"
         rows.hint("rebalance", DATE_COLUMN).write.parquet(folder, partitionBy=DATE_COLUMN)
+        wanted = {f"{DATE_COLUMN}={day.isoformat()}" for day in dates}
+        for empty in wanted.difference(filesystem.children(self.spark, folder)):
+            filesystem.mark(self.spark, f"{folder}/{empty}")
         filesystem.mark(self.spark, folder)
 
     def read(self, *dates: date) -> DataFrame:

@@ -1,12 +1,19 @@
-"""Comparing a Spark result with the result of SQL in DuckDB, row by row."""
+"""Independent answers to compare Spark's with: SQL in DuckDB, and brute force."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
+from fraudsieve.specifications import with_shared_relations
+
 TABLES = ("device_txns", "txn_feed", "fraud_verdicts", "upload_lines", "forest_nodes")
 
 
@@ -20,6 +27,30 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
+def select(query: str, data_dir: str) -> pd.DataFrame:
+    """The result of a query that may use the shared relations, such as ``txns``."""
+    return run_sql(with_shared_relations(query), data_dir).to_pandas()
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """All rows, or some of their columns, in order and with nulls first."""
+    collected = (rows.select(*columns) if columns else rows).collect()
+    return sorted(map(tuple, collected), key=lambda row: [(x is not None, x) for x in row])
+
+
+def pairwise_auc(labels: ArrayLike, scores: ArrayLike) -> float:
+    """The share of fraud/non-fraud pairs that the fraud wins, from every pair."""
+    labels, scores = np.asarray(labels), np.asarray(scores, float)
+    return (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan in Spark's detailed form, which spells out each scan's columns and filters."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, query: str, data_dir: str) -> None:
     """The same columns and rows in any order, with doubles equal to nine digits."""
     assert_same_table(result.toArrow(), run_sql(query, data_dir))
