@@ -76,6 +76,7 @@ _OPTIONS: dict[str, tuple[str, str, dict]] = {
     "n": ("--rows", "how many random rows to score", {"type": int}),
     "seed": ("--seed", "makes the draw repeatable", {"type": int}),
     "run_no": ("--run-no", "number stored with this run's predictions", {"type": int}),
+    "chunked": ("--chunked", "each file is a folder of chunks", {"action": "store_true"}),
     "passes": ("--passes", "passes over the history; a stop loses one at most", {"type": int}),
 }
 

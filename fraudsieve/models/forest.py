@@ -22,7 +22,7 @@ MAX_NODES = 8_000_000
 PROBABILITY_DECIMALS = 9
 
 # Walks, one for each row and tree, that advance together and still fit the processor's cache.
-_WALKS_AT_ONCE = 1 << 15
+_WALKS_AT_ONCE = 1 << 14
 
 # Some of those walks, as the tree and the row of each.
 Paths = tuple[np.ndarray, np.ndarray]
@@ -108,7 +108,7 @@ class Forest:
 
     def leaves(self, inputs: np.ndarray, paths: Paths | None = None) -> np.ndarray:
         """The leaf reached in each tree (first axis) by each row (second axis), or on ``paths``."""
-        reached, _ = self._starts(inputs, paths)
+        reached, _ = np.broadcast_arrays(*self._starts(inputs, paths))
         for _, _, children in self._steps(inputs, paths):
             reached = children
         return reached
@@ -123,7 +123,7 @@ class Forest:
 
     def _starts(self, inputs: np.ndarray, paths: Paths | None) -> tuple[np.ndarray, np.ndarray]:
         """The root of each path, and the first cell of its row in ``inputs``."""
-        trees, rows = paths or np.indices((len(self.roots), len(inputs)))
+        trees, rows = paths or np.indices((len(self.roots), len(inputs)), sparse=True)
         return self.roots.take(trees), rows * inputs.shape[1]
 
     def _steps(

@@ -39,6 +39,12 @@ class Lookup:
         """A selection or renaming of ``self.rows``, which cannot be any larger."""
         return Lookup(rows, self.is_small)
 
+    def narrowed_to(self, batch: "Lookup", *keys: str) -> "Lookup":
+        """At least the rows that match ``batch``, found without a shuffle if that is small."""
+        if self.is_small or not batch.is_small:
+            return self
+        return Lookup.of(self.rows.join(F.broadcast(batch.rows), list(keys), "left_semi"))
+
 
 def lookup_join(
     rows: DataFrame,
@@ -62,10 +68,9 @@ def lookup_join(
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list:
-    """The non-null values of ``key`` with too many rows for one task."""
+    """The values of ``key``, null included, with too many rows for one task."""
     heaviest = (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key)
+        rows.groupBy(key)
         .agg(F.count("*").alias("key_rows"))
         .where(F.col("key_rows") >= int(rows.sparkSession.conf.get(*HOT_KEY_ROWS)))
         .orderBy(F.desc("key_rows"))
@@ -89,7 +94,7 @@ def salted_join(
     if not hot_keys:
         return rows.join(lookup, key, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(key).isin(list(hot_keys)), partitions).otherwise(1)
+    salts = F.when(F.col(key).isNull() | F.col(key).isin(list(hot_keys)), partitions).otherwise(1)
     scattered = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -1,11 +1,12 @@
 """Resolving copies, redeliveries and overturned verdicts to one row per transaction.
 
-All of these are aggregations. Each task reduces its own rows before the shuffle, so a
-transaction repeated any number of times reaches its reducer once per task.
+Each task reduces its own rows before the shuffle, so a transaction repeated any number of times
+reaches its reducer once per task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,20 @@ def distinct_transactions(history: DataFrame, *columns: str, **derived: Column)
     return computed_once(history, **derived).select("txn_id", *columns, *derived).distinct()
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each task's batches of rows, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no such step, and would send all copies of a row to one task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema.toNullable())
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that comes last by ``order``. Nulls come first."""
     return _choose(rows, keys, order, F.max_by)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fraudsieve.functions.numbers import keyed_bucket, keyed_uniform
 from fraudsieve.sources.workspace import materialize
 
+# The seed, the training and holdout shares, and the number of folds that all jobs use.
 SEED = 42
 SPLIT_WEIGHTS = (0.8, 0.2)
 FOLDS = 3

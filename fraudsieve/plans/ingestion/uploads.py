@@ -80,10 +80,12 @@ class UploadStore:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{x}/{table}" for x in loads))
 
 
-def run_upload_ingestion(spark: SparkSession, input_path: str, store_path: str) -> DataFrame:
-    """Load the new CSV files at ``input_path``, and return all transactions in the store."""
+def run_upload_ingestion(
+    spark: SparkSession, input_path: str, store_path: str, chunked: bool = False
+) -> DataFrame:
+    """Load the CSV files that are new to a store, and return all transactions in it."""
     store = UploadStore(spark, store_path)
-    store.load(stage(number_lines(scan_lines(spark.read, input_path))))
+    store.load(stage(number_lines(scan_lines(spark.read, input_path, chunked))))
     return store.transactions()
 
 

@@ -7,9 +7,9 @@ from fraudsieve.functions.labels import binary_label, class_name
 from fraudsieve.functions.numbers import finite
 from fraudsieve.functions.times import day_of_week
 from fraudsieve.operators.distributions import histogram
-from fraudsieve.sources import tables
-from fraudsieve.sources.csv_files import read_transactions
-from fraudsieve.sources.workspace import scratch_folder
+from fraudsieve.sources import filesystem, tables
+from fraudsieve.sources.csv_files import is_parquet, read_transactions
+from fraudsieve.sources.workspace import scratch_folder, stage
 
 PROFILED_COLUMNS = ("flagged_fraud", "timestamp", "transaction_amount", "anomaly_score")
 
@@ -47,10 +47,15 @@ def run_profile(spark: SparkSession, input_path: str, output_path: str) -> DataF
     Returns what was saved, stacked as ``series, bucket, label, lower_edge, upper_edge, value``.
     """
     rows = read_transactions(spark, input_path, PROFILED_COLUMNS)
+    if not is_parquet(spark, input_path):
+        # Each series would otherwise parse the whole text again.
+        rows = stage(rows.select(*PROFILED_COLUMNS))
     saved = {}
     for name, series in profile_job(rows).items():
-        series.write.parquet(f"{output_path}/{name}", mode="overwrite")
-        stored = spark.read.schema(series.schema).parquet(f"{output_path}/{name}")
+        path = f"{output_path}/{name}"
+        filesystem.require_replaceable(spark, path, "part-*.parquet", "_SUCCESS", "_temporary")
+        series.write.parquet(path, mode="overwrite")
+        stored = spark.read.schema(series.schema).parquet(path)
         saved[name] = stored.select(F.lit(name).alias("series"), "*")
 
     classes = saved["class_counts"].toDF("series", "bucket", "label", "value")

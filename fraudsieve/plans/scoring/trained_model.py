@@ -18,6 +18,7 @@ from fraudsieve.sources.workspace import materialize, scratch_folder, small_fram
 
 SCORING_COLUMNS = ("user_id", "device_id", *RAW_INPUTS)
 
+_SPARE_ROWS = 50
 _IDS = ("txn_id", "user_id", "device_id")
 _REPORT = (
     "txn_id bigint, user_id bigint, device_id string, "
@@ -26,9 +27,16 @@ _REPORT = (
 
 
 def score_job(rows: DataFrame, model_path: str, n: int = 1, seed: int | None = None) -> DataFrame:
-    """The prediction report on ``n`` usable rows drawn at random. They need no label."""
+    """The prediction report on ``n`` usable rows drawn at random. They need no label.
+
+    Only a random shortlist is parsed, unless too little of it is usable. The draw is stored before
+    it is scored, so the model is not sent to the tasks that scan the input.
+    """
     ids = [name for name in _IDS if name in rows.columns]
-    drawn = random_records(usable_inputs(rows, *ids), n, seed)
+    shortlist = random_records(rows, 2 * n + _SPARE_ROWS, seed)
+    drawn = materialize(random_records(usable_inputs(shortlist, *ids), n, seed))
+    if drawn.count() < n:
+        drawn = materialize(random_records(usable_inputs(rows, *ids), n, seed))
     return prediction_report(score(model_load(model_path), drawn), ids)
 
 
@@ -48,7 +56,7 @@ def run_scoring_into_store(
     n: int = 1,
     store_format: str = "parquet",
 ) -> DataFrame:
-    """The scoring job, with its report appended to a store under ``run_no``."""
+    """The scoring job, with its report appended to a store under the run's number."""
     report = run_scoring(spark, input_path, model_path, n)
     report = materialize(report.select(F.lit(run_no).alias("run_no"), "*"))
     prediction_sink(report, store_format, store_path)

@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+# The numeric and the categorical model inputs, each in the order of the feature vector.
 SUPPLIED_SCORES = ("anomaly_score", "fraud_risk_score")
 MEASURES = (
     "transaction_amount",

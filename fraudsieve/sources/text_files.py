@@ -7,12 +7,18 @@ from pyspark.sql.streaming import DataStreamReader
 from fraudsieve.operators.joins import lookup_join
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Each line with its file's name and the offset of the split that holds it."""
-    encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return reader.text(path, lineSep="\n").select(
-        F.url_decode(encoded_name).alias("file_name"),
-        F.col("_metadata.file_path").alias("file_path"),
+def scan_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, chunked: bool = False
+) -> DataFrame:
+    """Each line with its file's path, and the place of the split that holds it.
+
+    With ``chunked``, each file is a folder of chunks that hold its lines in order of their names.
+    """
+    chunk_path = F.col("_metadata.file_path")
+    file_path = F.regexp_replace(chunk_path, "/[^/]*+$", "") if chunked else chunk_path
+    return reader.text(path, lineSep="\n", recursiveFileLookup=chunked).select(
+        file_path.alias("file_path"),
+        F.col("_metadata.file_name").alias("chunk"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )
@@ -27,16 +33,19 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     lines = scanned.withColumns(
         {
             "position": F.monotonically_increasing_id(),
-            "split": F.concat_ws("@", "file_path", "split_start"),
+            "split": F.concat_ws("/", "file_path", "chunk", "split_start"),
         }
     )
-    by_name = Window.partitionBy("file_name").orderBy("file_path", "split_start")
+    encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
+    by_name = Window.partitionBy("file_name").orderBy("file_path", "chunk", "split_start")
     lines_before = F.sum("lines").over(by_name) - F.col("lines")
     offsets = (
-        lines.groupBy("split", "file_name", "file_path", "split_start")
+        lines.groupBy("split", "file_path", "chunk", "split_start")
         .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
+        .withColumn("file_name", F.url_decode(encoded_name))
         .select(
             "split",
+            "file_name",
             (lines_before - F.col("first_position") + 1).alias("offset"),
             (F.col("file_path") == F.first("file_path").over(by_name)).alias("counts"),
         )

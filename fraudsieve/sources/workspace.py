@@ -26,7 +26,7 @@ def application_folder(spark: SparkSession) -> str:
         if not (current or "").startswith(filesystem.qualified(spark, shared).rstrip("/") + "/"):
             context.setCheckpointDir(shared)
     elif current is None:
-        if context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] not in ("local", "local-cluster"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="fraudsieve-"))
     return context.getCheckpointDir()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudsieve.functions.times import event_time
+from fraudsieve.operators.records import thin_copies
 from fraudsieve.operators.reshape import computed_once
 from fraudsieve.sources import tables
 from fraudsieve.sources.workspace import scratch_folder
@@ -30,13 +31,15 @@ def start_bursts(
     grows with a burst. A ``max_lateness`` such as ``"7 days"`` lets Spark forget older windows,
     and ignore messages that still come for them.
     """
-    timed = computed_once(feed, sent_at=event_time()).dropna(subset=["device_id", "sent_at"])
+    sightings = thin_copies(
+        computed_once(feed, sent_at=event_time())
+        .unpivot(["device_id", "sent_at"], ["txn_id", "user_id"], "kind", "id")
+        .dropna()
+    )
     if max_lateness:
-        timed = timed.withWatermark("sent_at", max_lateness)
+        sightings = sightings.withWatermark("sent_at", max_lateness)
     bursts = (
-        timed.select("device_id", F.window("sent_at", WINDOW, SLIDE), "txn_id", "user_id")
-        .unpivot(["device_id", "window"], ["txn_id", "user_id"], "kind", "id")
-        .where(F.col("id").isNotNull())
+        sightings.select("device_id", F.window("sent_at", WINDOW, SLIDE), "kind", "id")
         .dropDuplicates()
         .groupBy("device_id", "window")
         .agg(

@@ -9,6 +9,7 @@ from fraudsieve.functions.numbers import finite
 from fraudsieve.functions.times import MICROS_PER_MINUTE, day_of_week, event_time
 from fraudsieve.models.forest import Forest
 from fraudsieve.models.forest_scores import saved_forest, score_messages
+from fraudsieve.operators.records import thin_copies
 from fraudsieve.sources import tables
 from fraudsieve.sources.workspace import scratch_folder
 from fraudsieve.streaming.replay import Recording, replay
@@ -24,13 +25,14 @@ def start_profile(txns: DataFrame, folder: str, trigger: Trigger = CATCH_UP) ->
 
     The state remembers each ``txn_id``, so a copy is ignored however late it comes.
     """
+    parsed = txns.select(
+        "txn_id",
+        day_of_week().alias("day_of_week"),
+        class_name(binary_label()).alias("label"),
+        finite("transaction_amount").alias("amount"),
+    )
     summary = (
-        txns.select(
-            "txn_id",
-            day_of_week().alias("day_of_week"),
-            class_name(binary_label()).alias("label"),
-            finite("transaction_amount").alias("amount"),
-        )
+        thin_copies(parsed)
         .dropDuplicates(["txn_id"])
         .groupBy(*_PROFILE_KEYS)
         .agg(F.count("*").alias("txns"), F.avg("amount").alias("avg_amount"))

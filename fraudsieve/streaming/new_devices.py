@@ -8,7 +8,7 @@ from fraudsieve.operators.joins import Lookup, lookup_join
 from fraudsieve.operators.records import DELIVERY_ORDER, earliest
 from fraudsieve.sources import tables
 from fraudsieve.sources.keyed_table import KeyedTable
-from fraudsieve.sources.workspace import scratch_folder, stage
+from fraudsieve.sources.workspace import scratch_folder
 from fraudsieve.streaming.replay import Recording, replay
 from fraudsieve.streaming.runner import CATCH_UP, Trigger, start
 
@@ -20,18 +20,23 @@ class KnownDevices:
     """Who has used which device. The history is reduced to this once, not in every batch."""
 
     def __init__(self, history: DataFrame):
-        self._pairs = stage(history.select(_PAIR).dropna(subset="user_id").distinct())
-        self._users = Lookup.of(self._pairs.select("user_id").distinct())
+        self._pairs = Lookup.of(history.select(_PAIR).dropna(subset="user_id").distinct())
+        pairs = self._pairs.rows
+        self._users = Lookup.of(pairs.select("user_id").distinct())
         self._devices = Lookup.of(
-            self._pairs.dropna().groupBy("device_id").agg(F.count("*").alias("other_users"))
+            pairs.dropna().groupBy("device_id").agg(F.count("*").alias("other_users"))
         )
 
     def first_sightings(self, messages: DataFrame) -> DataFrame:
         """The first message of each known user on each new device, and its ``other_users``."""
-        firsts = earliest(messages.dropna(subset=_PAIR), _PAIR, DELIVERY_ORDER)
-        unknown = firsts.join(self._pairs, _PAIR, "left_anti")
-        of_known_users = lookup_join(unknown, self._users, "user_id", "device_id", "left_semi")
-        alerts = lookup_join(of_known_users, self._devices, "device_id", "user_id", "left")
+        firsts = Lookup.of(earliest(messages.dropna(subset=_PAIR), _PAIR, DELIVERY_ORDER))
+        pairs = self._pairs.narrowed_to(firsts, *_PAIR)
+        users = self._users.narrowed_to(firsts, "user_id")
+        devices = self._devices.narrowed_to(firsts, "device_id")
+
+        unknown = firsts.rows.join(pairs.rows, _PAIR, "left_anti")
+        of_known_users = lookup_join(unknown, users, "user_id", "device_id", "left_semi")
+        alerts = lookup_join(of_known_users, devices, "device_id", "user_id", "left")
         return alerts.fillna(0, "other_users")
 
 

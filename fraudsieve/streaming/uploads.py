@@ -10,17 +10,25 @@ from fraudsieve.streaming.runner import CATCH_UP, Trigger, start
 
 
 def start_upload_ingestion(
-    spark: SparkSession, input_path: str, folder: str, trigger: Trigger = CATCH_UP, **options
+    spark: SparkSession,
+    input_path: str,
+    folder: str,
+    trigger: Trigger = CATCH_UP,
+    chunked: bool = False,
+    **options,
 ) -> StreamingQuery:
     """Watch ``input_path`` for whole files, and load those whose names are new to the ledger.
 
-    ``options`` go to the file source, such as ``maxBytesPerTrigger`` to bound a batch.
+    ``options`` go to the file source, such as ``maxBytesPerTrigger`` to bound a batch. Files
+    that land as folders of chunks take none, because a bounded batch could end inside one.
     """
+    if chunked and options:
+        raise ValueError("Chunked uploads take no source options")
 
     def store_batch(scanned: DataFrame, _batch_id: int) -> None:
         upload_store(scanned.sparkSession, folder).load(stage(number_lines(scanned)))
 
-    scanned = scan_lines(spark.readStream.options(**options), input_path)
+    scanned = scan_lines(spark.readStream.options(**options), input_path, chunked)
     return start(scanned, folder, store_batch, trigger)
 
 

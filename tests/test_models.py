@@ -13,6 +13,7 @@ from fraudsieve.models.predictions import accuracy, fraud_probability, roc_auc,
 from fraudsieve.models.stages import fraud_pipeline, index_categories, one_hot, random_forest
 from fraudsieve.models.tuning import nested_probabilities
 from fraudsieve.operators.features import labelled_transactions
+from fraudsieve.plans.scoring.trained_model import score_job
 from fraudsieve.schema import CATEGORIES, INPUTS
 from fraudsieve.sources import tables
 from fraudsieve.sources.model_store import model_load, model_save
@@ -67,6 +68,12 @@ def test_a_model_scores_alike_once_saved_and_once_exported(
     assert dict(tuples(exported)) == pytest.approx(dict(fitted), abs=1e-9)
 
 
+def test_the_only_usable_row_is_drawn_among_many_unusable(spark, odd_model, tmp_path):
+    model_save(odd_model, str(tmp_path))
+    rows = frame(spark, [txn(0, device_id=None), *(txn(no, location="") for no in range(1, 5000))])
+    assert tuples(score_job(rows, str(tmp_path), seed=1), "txn_id", "device_id") == [(0, None)]
+
+
 def test_a_model_never_replaces_other_files(odd_model, tmp_path):
     (tmp_path / "ledger.csv").write_text("keep")
     with pytest.raises(FileExistsError):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fraudsieve.operators import bootstrap, distributions, joins, moments, ordered, roc, sampling
 from fraudsieve.operators.neighbours import nearest_neighbours
 from fraudsieve.operators.periods import Periods
+from fraudsieve.operators.records import thin_copies
 from fraudsieve.sources.workspace import small_frame
 from tests.comparison import pairwise_auc, physical_plan, tuples
 
@@ -42,10 +43,18 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(skewed, how):
     assert "Broadcast" not in physical_plan(joined)
 
 
-def test_a_hot_key_is_spread_over_tasks(skewed):
-    joined = joins.lookup_join(skewed, skewed.select("key").distinct(), "key", "no")
-    tasks = joined.select("key", F.spark_partition_id()).collect()
-    assert len({task for key, task in tasks if key == 0}) > 1
+def test_hot_keys_and_nulls_are_spread_over_tasks(skewed):
+    joined = joins.lookup_join(skewed, skewed.groupBy("key").count(), "key", "no", "left")
+    tasks = joined.select("key", "count", F.spark_partition_id()).collect()
+    for hot_key in (0, None):
+        assert len({task for key, _, task in tasks if key == hot_key}) > 1
+
+
+def test_copies_are_thinned_without_a_shuffle(spark):
+    rows = spark.range(0, 9000, numPartitions=2).selectExpr("if(id % 3 = 0, NULL, id) AS id")
+    thinned = thin_copies(rows)
+    assert tuples(thinned) == [(None,), *tuples(rows.distinct())]
+    assert "Exchange" not in physical_plan(thinned)
 
 
 def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark):
@@ -55,6 +64,11 @@ def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark):
     assert joins.Lookup.of(short).is_small
     assert not joins.Lookup.of(long).is_small
 
+    narrowed = joins.Lookup.of(session.range(500).toDF("key")).narrowed_to(
+        joins.Lookup.of(short), "key"
+    )
+    assert (tuples(narrowed.rows), narrowed.is_small) == ([(1,)], True)
+
 
 @pytest.mark.parametrize(
     "values", [[no / 100 for no in range(101)], [-3.7, 0.1, 1e9], [2.5] * 3, []], ids=len

@@ -57,6 +57,14 @@ def test_lines_are_numbered_across_the_splits_of_a_file(strained_spark, tmp_path
     assert tuples(number_lines(scanned)) == expected
 
 
+def test_lines_are_numbered_across_the_chunks_of_a_file(spark, tmp_path):
+    for chunk, text in (("a.csv/02", "z\n"), ("a.csv/01", "x\ny\n"), ("b.csv/01", "w\n")):
+        (tmp_path / chunk).parent.mkdir(exist_ok=True)
+        (tmp_path / chunk).write_text(text)
+    found = tuples(number_lines(scan_lines(spark.read, str(tmp_path), chunked=True)))
+    assert found == [("a.csv", 1, "x"), ("a.csv", 2, "y"), ("a.csv", 3, "z"), ("b.csv", 1, "w")]
+
+
 def test_metrics_replace_earlier_metrics_and_nothing_else(spark, tmp_path):
     for auc in (0.5, 0.75):
         metrics_sink(spark, auc, 12.5, f"{tmp_path}/metrics")

@@ -11,7 +11,7 @@ from fraudsieve.sources import tables
 from fraudsieve.specifications import specification
 from fraudsieve.streaming import bursts, monitoring, new_devices, outcomes, scoring, sessions
 from fraudsieve.streaming.launch import run_stream
-from fraudsieve.streaming.refresh import ModelRefresh
+from fraudsieve.streaming.refresh import ModelRefresh, read_versioned_predictions
 from fraudsieve.streaming.replay import parquet_stream
 from tests.builders import clock, frame, message, verdict
 from tests.comparison import assert_matches_sql, pairwise_auc, select, tuples
@@ -124,7 +124,8 @@ def test_each_message_is_scored_once_while_the_model_changes(spark, sample_dir,
     first, second = (v.table(spark, "metrics").first().train_txns for v in job.registry.versions())
     assert first < second
     known = select("FROM messages LEFT JOIN final_verdicts USING (txn_id)", sample_dir)
-    found = job.predictions().toPandas().merge(known, on="message_id", validate="1:1")
+    predictions = read_versioned_predictions(spark, f"{tmp_path}/job").toPandas()
+    found = predictions.merge(known, on="message_id", validate="1:1")
     assert len(found) == len(known)
     assert (found.fraud_probability.notna() == found.usable).all()
     assert found.model_version.value_counts().tolist() == pytest.approx([len(known) / 2] * 2, abs=1)
