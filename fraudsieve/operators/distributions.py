@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from fraudsieve.functions.columns import named
 from fraudsieve.functions.numbers import finite, is_finite
-from fraudsieve.operators.ordered import BLOCK, range_blocks, running_totals
-from fraudsieve.sources.workspace import materialize, small_frame
+from fraudsieve.operators.ordered import running_totals, stored_blocks
+from fraudsieve.sources.workspace import small_frame
 
 
 def value_positions(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -19,10 +19,10 @@ def value_positions(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     quantile is a filter. There must be few groups; they may be of any size.
     """
     counts = values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
-    counts = materialize(range_blocks(counts, keys, ["value"]))
+    counts = stored_blocks(counts, keys, ["value"])
     sizes = counts.groupBy(*keys).agg(F.sum("copies").alias("group_rows"))
     return (
-        running_totals(counts, keys, ["value"], {"last_position": "copies"}, F.col(BLOCK))
+        running_totals(counts, keys, ["value"], {"last_position": "copies"})
         .withColumn("first_position", F.col("last_position") - F.col("copies") + 1)
         .join(F.broadcast(sizes), list(keys))
         .select(*keys, "value", "first_position", "last_position", "group_rows")

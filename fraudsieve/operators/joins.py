@@ -1,9 +1,9 @@
-"""Many-to-one joins that stay balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -16,6 +16,10 @@ HOT_KEY_ROWS = ("spark.fraudsieve.hotKeyRows", "100000")
 
 # Any key outside the heaviest thousand holds under a thousandth of the rows, and joins unsalted.
 MAX_HOT_KEYS = 1000
+_SIGHTINGS_PER_HOT_KEY = 100
+
+# The column, or the columns, that a join matches.
+Key = str | list[str]
 
 
 @dataclass(frozen=True)
@@ -52,49 +56,65 @@ def lookup_join(
     key: str,
     spread_by: str,
     how: str = "inner",
-    hot_keys: Sequence | None = None,
+    hot_keys: Sequence[int] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per ``key``, by an inner or any left join.
 
     The lookup is stored and measured first. A small one is broadcast. A large one is shuffled,
-    with the hot keys of ``rows`` salted; they are searched for unless the caller knows them.
+    with the hot keys of ``rows`` salted.
     """
     lookup = lookup if isinstance(lookup, Lookup) else Lookup.of(lookup)
     if lookup.is_small:
         return rows.join(F.broadcast(lookup.rows), key, how)
-    if hot_keys is None:
-        hot_keys = find_hot_keys(rows, key)
     return salted_join(rows, lookup.rows.hint("merge"), key, spread_by, hot_keys, how)
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key``, null included, with too many rows for one task."""
+def find_hot_keys(rows: DataFrame, key: Key) -> list[int]:
+    """Hashes of the values of ``key``, null included, that have too many rows for one task.
+
+    Such keys stand out in a sample. They decide only how a join is balanced, never what it returns.
+    """
+    hot_rows = int(rows.sparkSession.conf.get(*HOT_KEY_ROWS))
+    sightings = min(hot_rows, _SIGHTINGS_PER_HOT_KEY)
     heaviest = (
-        rows.groupBy(key)
+        rows.sample(sightings / hot_rows, seed=0)
+        .groupBy(_hash_of(key).alias("key_hash"))
         .agg(F.count("*").alias("key_rows"))
-        .where(F.col("key_rows") >= int(rows.sparkSession.conf.get(*HOT_KEY_ROWS)))
+        .where(F.col("key_rows") >= sightings)
         .orderBy(F.desc("key_rows"))
         .limit(MAX_HOT_KEYS)
     )
-    return [row[key] for row in heaviest.collect()]
+    return [row.key_hash for row in heaviest.collect()]
 
 
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: Key,
     spread_by: str,
-    hot_keys: Sequence,
+    hot_keys: Sequence[int] | None = None,
     how: str = "inner",
 ) -> DataFrame:
     """Join on ``key``, scattering the rows of each hot key by a hash of ``spread_by``.
 
-    Only the lookup rows of hot keys are repeated, once for each shuffle partition.
+    Only the lookup rows of hot keys are repeated, once for each shuffle partition. Hot keys are
+    searched for unless the caller knows them.
     """
+    if hot_keys is None:
+        hot_keys = find_hot_keys(rows, key)
     if not hot_keys:
         return rows.join(lookup, key, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(key).isNull() | F.col(key).isin(list(hot_keys)), partitions).otherwise(1)
+    salts = F.when(_hash_of(key).isin(list(hot_keys)), partitions).otherwise(1)
     scattered = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(repeated, [key, "_salt"], how).drop("_salt")
+    return scattered.join(repeated, [*_columns_of(key), "_salt"], how).drop("_salt")
+
+
+def _columns_of(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else key
+
+
+def _hash_of(key: Key) -> Column:
+    """Hashed as text, so that both sides agree even if their integers differ in width."""
+    return F.xxhash64(*(F.col(name).cast("string") for name in _columns_of(key)))

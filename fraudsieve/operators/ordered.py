@@ -5,7 +5,8 @@ are sorted in parallel. Each block starts from an opening row that sums up all e
 like the balance brought forward on a page of a ledger.
 
 A caller that knows a column which rises with the order and bounds the rows that share a value
-passes it as ``block``. Otherwise blocks are Spark's range partitions, which suit any data.
+passes it as ``block``. Otherwise blocks are Spark's range partitions, which suit any data. A
+caller that has other uses for the stored blocks passes rows from ``stored_blocks``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -47,10 +48,15 @@ def with_previous(
 
 
 def range_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add evenly filled blocks. Their bounds are sampled, so materialize them to read twice."""
+    """Add evenly filled blocks. Their bounds are sampled, so they must be read only once."""
     return rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
 
 
+def stored_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """``range_blocks`` that can be read any number of times."""
+    return materialize(range_blocks(rows, keys, order))
+
+
 def across_blocks(keys: Sequence[str]) -> WindowSpec:
     """A window over a table with one row per block, covering each group's earlier blocks."""
     return Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -79,7 +85,8 @@ def _scan(
     block: Column | None,
 ) -> DataFrame:
     if block is None:
-        blocked = materialize(range_blocks(rows, keys, order)).withColumns(terms)
+        rows = rows if BLOCK in rows.columns else stored_blocks(rows, keys, order)
+        blocked = rows.withColumns(terms)
     else:
         blocked = rows.withColumns({BLOCK: block} | terms)
     openings = (
@@ -88,9 +95,9 @@ def _scan(
         .withColumns({name: combine(name).over(across_blocks(keys)) for name in terms})
         .dropna("all", subset=list(terms))
     )
-    return (
-        with_openings(blocked, openings)
-        .withColumns({name: combine(name).over(within_block(keys, order, end)) for name in terms})
-        .where(~F.col(IS_OPENING))
-        .drop(BLOCK, IS_OPENING)
-    )
+    pages = with_openings(blocked, openings)
+    if block is None:
+        # Each of these blocks fills a task, and hashing would give some tasks several.
+        pages = pages.repartitionById(max(rows.rdd.getNumPartitions(), 1), BLOCK)
+    running = {name: combine(name).over(within_block(keys, order, end)) for name in terms}
+    return pages.withColumns(running).where(~F.col(IS_OPENING)).drop(BLOCK, IS_OPENING)

@@ -58,7 +58,8 @@ def area_under_roc(
     also_sum = dict(also_sum or {})
     totals = ("frauds", "non_frauds", "wins", *also_sum)
     if block is None:
-        blocked = range_blocks(counts, keys, ["score"])
+        tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocked = range_blocks(counts, keys, ["score"]).repartitionById(tasks, BLOCK)
     else:
         blocked = counts.withColumn(BLOCK, block)
 

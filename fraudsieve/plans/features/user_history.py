@@ -2,7 +2,8 @@
 
 Clocks tick in minutes, so all of these first reduce a user's rows to one per minute. The minutes
 are then ordered in blocks of four weeks. However busy a user is, a task sorts at most one block
-of their minutes, and the results are joined back to the transactions by user and minute.
+of their minutes. The results are joined back to the transactions by user and minute, with salt
+for the minutes that a stuck clock has filled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from fraudsieve.functions.columns import sums
 from fraudsieve.functions.numbers import finite
 from fraudsieve.functions.times import MINUTES_PER_DAY, MINUTES_PER_HOUR, event_minute, minute_of
+from fraudsieve.operators.joins import salted_join
 from fraudsieve.operators.moments import moments_before
 from fraudsieve.operators.ordered import BLOCK, running_totals, with_previous
 from fraudsieve.operators.records import (
@@ -62,7 +64,7 @@ def measure_velocity(history: DataFrame) -> DataFrame:
         .withColumn("amount_24h", F.round(F.coalesce(spend, F.lit(0.0)), 2))
         .where(F.col(BLOCK) == _block_of(F.col("minute")))
     )
-    return txns.join(velocities, ["user_id", "currency", "minute"]).select(
+    return salted_join(txns, velocities, ["user_id", "currency", "minute"], "txn_id").select(
         "txn_id", "user_id", "txns_1h", "txns_24h", "amount_24h", "idle_minutes"
     )
 
@@ -76,7 +78,7 @@ def compare_amounts_with_history(history: DataFrame) -> DataFrame:
     txns = materialize(txns.dropna())
     before = moments_before(txns, keys, "minute", "amount", _block_of(F.col("minute")))
     stddev = F.sqrt(F.try_divide("m2", F.col("n") - 1))
-    return txns.join(before, [*keys, "minute"]).select(
+    return salted_join(txns, before, [*keys, "minute"], "txn_id").select(
         "txn_id",
         F.coalesce("n", F.lit(0)).alias("prior_txns"),
         F.col("mean").alias("prior_mean"),
@@ -110,9 +112,9 @@ def count_known_fraud(history: DataFrame, verdicts: DataFrame) -> DataFrame:
     early = changes.where(F.col("known_from") <= F.col("minute"))
     own = early.groupBy("txn_id").agg(*sums(*counts))
     return (
-        timed.join(own, "txn_id", "left")
+        salted_join(timed, standing.drop(*counts), ["user_id", "minute"], "txn_id")
+        .join(own, "txn_id", "left")
         .fillna(0, list(counts))
-        .join(standing.drop(*counts), ["user_id", "minute"])
         .select(
             "txn_id",
             "user_id",

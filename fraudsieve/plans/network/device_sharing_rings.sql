@@ -1,8 +1,10 @@
 WITH RECURSIVE
 links AS (SELECT DISTINCT user_id, device_id FROM txns WHERE user_id IS NOT NULL),
-neighbours AS (
-    SELECT DISTINCT a.user_id, b.user_id AS other FROM links a JOIN links b USING (device_id)
+stars AS (
+    SELECT user_id, min(user_id) OVER (PARTITION BY device_id) AS other
+    FROM links WHERE device_id IS NOT NULL
 ),
+neighbours AS (SELECT user_id, other FROM stars UNION SELECT other, user_id FROM stars),
 reach AS (
     SELECT DISTINCT user_id, user_id AS origin FROM links
     UNION

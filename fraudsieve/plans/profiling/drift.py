@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudsieve.operators.ordered import BLOCK, range_blocks, running_totals
+from fraudsieve.operators.ordered import running_totals, stored_blocks
 from fraudsieve.operators.records import distinct_transactions, latest_deliveries
 from fraudsieve.operators.reshape import category_values, finite_values
 from fraudsieve.schema import CATEGORIES, MEASURES
@@ -19,7 +19,7 @@ def compare_measures(history: DataFrame, feed: DataFrame) -> DataFrame:
     """Per measure: each side's count and mean, and their exact Kolmogorov-Smirnov distance."""
     values = finite_values(_both_sides(history, feed, MEASURES), MEASURES, "measure", "side")
     counts = values.groupBy("measure", "value").agg(*_side_counts())
-    counts = materialize(range_blocks(counts, ["measure"], ["value"]))
+    counts = stored_blocks(counts, ["measure"], ["value"])
 
     def mean(side: str) -> Column:
         return F.try_divide(F.sum(F.col("value") * F.col(f"{side}_txns")), F.sum(f"{side}_txns"))
@@ -30,7 +30,7 @@ def compare_measures(history: DataFrame, feed: DataFrame) -> DataFrame:
     up_to_value = {f"{side}_so_far": f"{side}_txns" for side in _SIDES}
     history_share, feed_share = (F.try_divide(f"{s}_so_far", f"{s}_values") for s in _SIDES)
     gaps = (
-        running_totals(counts, ["measure"], ["value"], up_to_value, F.col(BLOCK))
+        running_totals(counts, ["measure"], ["value"], up_to_value)
         .join(F.broadcast(totals), "measure")
         .groupBy(totals.columns)
         .agg(F.max(F.abs(history_share - feed_share)).alias("max_cdf_gap"))

@@ -13,6 +13,7 @@ from fraudsieve.functions.labels import is_alert
 from fraudsieve.functions.times import MICROS_PER_MINUTE, MINUTES_PER_DAY, minute_of
 from fraudsieve.models.forest import Forest
 from fraudsieve.models.forest_scores import saved_forest, score_messages
+from fraudsieve.operators.joins import salted_join
 from fraudsieve.operators.periods import Periods
 from fraudsieve.operators.records import decided_verdicts, latest
 from fraudsieve.sources import tables
@@ -57,8 +58,10 @@ def start_outcomes(
 
         reach = days * MINUTES_PER_DAY
         is_near = Periods.covering(batch).widened(reach, reach).contain()
-        matches = _match(new_alerts, verdict_log.read_all_versions().where(is_near), days).union(
-            _match(alert_log.read_all_versions().where(is_near), new_verdicts, days)
+        near_alerts = alert_log.read_all_versions().where(is_near)
+        near_verdicts = verdict_log.read_all_versions().where(is_near)
+        matches = _match(new_alerts, near_verdicts, days).union(
+            _match(near_alerts, new_verdicts, days)
         )
         _outcomes(spark, folder).upsert(_changes(new_alerts, matches), batch_id)
 
@@ -100,9 +103,10 @@ def _match(alerts: DataFrame, verdicts: DataFrame, days: int) -> DataFrame:
         return F.floor(F.unix_micros(instant) / span)
 
     reachable = F.explode(F.array(span_of("received_at"), span_of("received_at") + 1))
+    alerts = alerts.withColumn("span_no", reachable)
+    verdicts = verdicts.withColumn("span_no", span_of("decided_at"))
     return (
-        alerts.withColumn("span_no", reachable)
-        .join(verdicts.withColumn("span_no", span_of("decided_at")), ["txn_id", "span_no"])
+        salted_join(alerts, verdicts, ["txn_id", "span_no"], "message_id")
         .where((F.unix_micros("decided_at") - F.unix_micros("received_at")).between(0, span))
         .select("message_id", *_VERDICT)
     )

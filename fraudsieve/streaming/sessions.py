@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudsieve.functions.times import minute_start
+from fraudsieve.operators.joins import find_hot_keys, salted_join
 from fraudsieve.operators.periods import Periods
 from fraudsieve.operators.records import latest
-from fraudsieve.operators.sessions import GAP_MINUTES, device_activity, sessionize, slot_of
+from fraudsieve.operators.sessions import (
+    GAP_MINUTES,
+    SLOT_KEY,
+    device_activity,
+    sessionize,
+    slot_of,
+)
 from fraudsieve.sources import tables
 from fraudsieve.sources.keyed_table import KeyedTable
 from fraudsieve.sources.workspace import materialize, scratch_folder
@@ -76,7 +83,6 @@ def _rebuild(arrived: DataFrame, log: KeyedTable, sessions: KeyedTable, gap: int
 
     A message can only reach sessions in its own slot and the two next to it.
     """
-    by_slot = ["device_id", "slot"]
     spanned = F.explode(F.sequence(slot_of("first_minute", gap), slot_of("last_minute", gap)))
     nearby = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
     reached = arrived.select("device_id", nearby.alias("slot")).distinct()
@@ -85,14 +91,16 @@ def _rebuild(arrived: DataFrame, log: KeyedTable, sessions: KeyedTable, gap: int
         sessions.read(where=within_reach.overlap("first_minute", "last_minute"))
         .where("is_current")
         .withColumn("slot", spanned)
-        .join(reached, by_slot, "left_semi")
+        .join(reached, SLOT_KEY, "left_semi")
         .select(*_SESSION_KEYS, "last_minute")
         .distinct()
     )
-    slots = touched.select("device_id", spanned.alias("slot")).union(arrived.select(by_slot))
+    slots = touched.select("device_id", spanned.alias("slot")).union(arrived.select(SLOT_KEY))
     periods = Periods.covering(slots.withColumn("minute", F.col("slot") * gap)).widened(after=gap)
     activity = log.read_all_versions().where(periods.contain())
-    rebuilt = sessionize(materialize(activity.join(slots.distinct(), by_slot, "left_semi")), gap)
+    hot_slots = find_hot_keys(activity, SLOT_KEY)
+    involved = salted_join(activity, slots.distinct(), SLOT_KEY, "txn_id", hot_slots, "left_semi")
+    rebuilt = sessionize(materialize(involved), gap, hot_slots)
     changes = rebuilt.withColumn("is_current", F.lit(True)).unionByName(
         touched.withColumn("is_current", F.lit(False)), allowMissingColumns=True
     )
