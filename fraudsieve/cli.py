@@ -13,13 +13,14 @@ from fraudsieve.plans.ingestion.uploads import run_upload_ingestion
 from fraudsieve.plans.profiling.charts import run_profile
 from fraudsieve.plans.scoring.saved_forests import run_backfill
 from fraudsieve.plans.scoring.trained_model import (
+    run_bulk_scoring,
     run_feed_scoring,
     run_scoring,
     run_scoring_into_store,
 )
 from fraudsieve.plans.training.baseline import run_baseline
 from fraudsieve.plans.training.fraud_model import run_training
-from fraudsieve.plans.training.promotion import run_retraining
+from fraudsieve.plans.training.promotion import run_export, run_retraining
 from fraudsieve.reports import BY_SUBJECT, REPORTS
 from fraudsieve.sources.tables import MissingColumnsError
 from fraudsieve.streaming.launch import JOBS, run_stream
@@ -40,8 +41,10 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "train": run_training,
     "baseline": run_baseline,
     "retrain": run_retraining,
+    "export": run_export,
     "score": run_scoring,
     "score-and-store": run_scoring_into_store,
+    "score-all": run_bulk_scoring,
     "score-feed": run_feed_scoring,
     "backfill": run_backfill,
     "profile": run_profile,
@@ -70,13 +73,14 @@ _OPTIONS: dict[str, tuple[str, str, dict]] = {
     "quarantine_path": ("--quarantine", "new table for the other rows", {}),
     "folder": ("--folder", "folder for the job's tables and checkpoint", {}),
     "every": ("--every", "keep running with a batch at this interval, such as '1 minute'", {}),
-    "model_name": ("--model-name", "which of the saved forests to use", {}),
+    "model_name": ("--model-name", "name of the saved forest", {}),
     "num_trees": ("--trees", "numbers of trees to try", {"type": int, "nargs": "+"}),
     "max_depth": ("--depths", "tree depths to try", {"type": int, "nargs": "+"}),
     "n": ("--rows", "how many random rows to score", {"type": int}),
     "seed": ("--seed", "makes the draw repeatable", {"type": int}),
     "run_no": ("--run-no", "number stored with this run's predictions", {"type": int}),
     "chunked": ("--chunked", "each file is a folder of chunks", {"action": "store_true"}),
+    "text_ids": ("--text-ids", "keep ids that are not integers", {"action": "store_true"}),
     "passes": ("--passes", "passes over the history; a stop loses one at most", {"type": int}),
 }
 
@@ -117,7 +121,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _add_option(parser: ArgumentParser, parameter: inspect.Parameter) -> None:
     spelling, meaning, parsing = _OPTIONS[parameter.name]
     required = parameter.default is parameter.empty
-    if not required and parameter.default is not None:
+    if not required and parameter.default:
         meaning = f"{meaning}; by default {parameter.default}"
     if spelling.startswith("--"):
         parsing = parsing | {"dest": parameter.name, "required": required, "default": SUPPRESS}

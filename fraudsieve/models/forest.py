@@ -19,7 +19,6 @@ from fraudsieve.schema import CATEGORIES, INPUTS, NUMERIC_FEATURES
 
 # Room for a hundred full trees of depth 15, in about 400 MB.
 MAX_NODES = 8_000_000
-PROBABILITY_DECIMALS = 9
 
 # Walks, one for each row and tree, that advance together and still fit the processor's cache.
 _WALKS_AT_ONCE = 1 << 14
@@ -72,7 +71,7 @@ class Forest:
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
         """The rounded mean leaf value of each row of inputs."""
         totals = [self.value.take(self.leaves(part)).sum(axis=0) for part in self.parts(inputs)]
-        return np.round(np.concatenate(totals) / len(self.roots), PROBABILITY_DECIMALS)
+        return to_nine_decimals(np.concatenate(totals) / len(self.roots))
 
     def what_if(self, inputs: np.ndarray, changes: Sequence[tuple[int, ArrayLike]]) -> np.ndarray:
         """Each row's probability after each change, which gives one input other values.
@@ -92,7 +91,7 @@ class Forest:
                 changed[:, input_no] = np.broadcast_to(values, len(inputs))[rows]
                 outcome[paths[input_no]] = self.value.take(self.leaves(changed, paths[input_no]))
                 totals[rows, change_no] = outcome.sum(axis=0)
-        return np.round(totals / len(self.roots), PROBABILITY_DECIMALS)
+        return to_nine_decimals(totals / len(self.roots))
 
     def contributions(self, inputs: np.ndarray) -> np.ndarray:
         """How far each input moved each row's value; NaN for an input that no path tested."""
@@ -140,6 +139,11 @@ class Forest:
             nodes = children
 
 
+def to_nine_decimals(probabilities: np.ndarray) -> np.ndarray:
+    """Halves go up, as in SQL. Sums that differ only by their order then count as ties."""
+    return np.floor(probabilities * 1e9 + 0.5) / 1e9
+
+
 def load_forests(nodes: DataFrame, value: Column | None = None) -> dict[str, Forest]:
     """Every model in a table of nodes. A node's value is its fraud share unless one is given."""
     value = F.col("seen_frauds") / F.col("seen_rows") if value is None else value

@@ -14,6 +14,7 @@ from fraudsieve.operators.ordered import (
     with_openings,
     within_block,
 )
+from fraudsieve.operators.reshape import finite_values
 
 
 class Scale(NamedTuple):
@@ -45,14 +46,14 @@ class Covariance(NamedTuple):
 
 
 def column_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
-    """The scale of each column, from one scan."""
-    summary = rows.agg(
-        *(
-            F.struct(F.avg(name), zero_if_constant(name, F.stddev_pop(name))).alias(name)
-            for name in columns
-        )
-    ).first()
-    return {name: Scale(*summary[name]) for name in columns}
+    """The scale of each column, from one scan. A group per column keeps the aggregation narrow."""
+    summaries = (
+        finite_values(rows, columns, "name")
+        .groupBy("name")
+        .agg(F.struct(F.avg("value"), zero_if_constant("value", F.stddev_pop("value"))))
+    )
+    found = dict(summaries.collect())
+    return {name: Scale(*found.get(name, (None, None))) for name in columns}
 
 
 def exact_if_constant(name: str) -> Column:

@@ -11,7 +11,7 @@ from fraudsieve.operators.sampling import random_records
 from fraudsieve.plans.training.fraud_model import default_registry
 from fraudsieve.schema import RAW_INPUTS
 from fraudsieve.sources import tables
-from fraudsieve.sources.csv_files import read_transactions
+from fraudsieve.sources.csv_files import read_for_model
 from fraudsieve.sources.model_store import model_load, model_save
 from fraudsieve.sources.sinks import prediction_sink
 from fraudsieve.sources.workspace import materialize, scratch_folder, small_frame
@@ -41,10 +41,16 @@ def score_job(rows: DataFrame, model_path: str, n: int = 1, seed: int | None = N
 
 
 def run_scoring(
-    spark: SparkSession, input_path: str, model_path: str, n: int = 1, seed: int | None = None
+    spark: SparkSession,
+    input_path: str,
+    model_path: str,
+    n: int = 1,
+    seed: int | None = None,
+    text_ids: bool = False,
 ) -> DataFrame:
     """The scoring job on transactions in CSV or Parquet files."""
-    return score_job(read_transactions(spark, input_path, SCORING_COLUMNS), model_path, n, seed)
+    rows = read_for_model(spark, input_path, SCORING_COLUMNS, text_ids)
+    return score_job(rows, model_path, n, seed)
 
 
 def run_scoring_into_store(
@@ -55,14 +61,24 @@ def run_scoring_into_store(
     run_no: int,
     n: int = 1,
     store_format: str = "parquet",
+    text_ids: bool = False,
 ) -> DataFrame:
     """The scoring job, with its report appended to a store under the run's number."""
-    report = run_scoring(spark, input_path, model_path, n)
+    report = run_scoring(spark, input_path, model_path, n, text_ids=text_ids)
     report = materialize(report.select(F.lit(run_no).alias("run_no"), "*"))
     prediction_sink(report, store_format, store_path)
     return report
 
 
+def run_bulk_scoring(
+    spark: SparkSession, input_path: str, model_path: str, output_path: str, text_ids: bool = False
+) -> DataFrame:
+    """Write a report on every row of CSV or Parquet files to a new table, unusable rows too."""
+    rows = read_for_model(spark, input_path, SCORING_COLUMNS, text_ids)
+    report_every_row(model_load(model_path), rows, _IDS).write.parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def score_feed_job(feed: DataFrame, model_path: str, store_path: str) -> None:
     """Append a report on every message to a Parquet store, with nulls for unusable ones."""
     report = report_every_row(model_load(model_path), feed, ["message_id", *_IDS])

@@ -11,7 +11,7 @@ from fraudsieve.models.predictions import accuracy
 from fraudsieve.models.stages import assemble_features, index_label, random_forest
 from fraudsieve.operators.sampling import train_test_split
 from fraudsieve.sources import tables
-from fraudsieve.sources.csv_files import read_transactions
+from fraudsieve.sources.csv_files import read_for_model
 from fraudsieve.sources.model_store import model_save
 from fraudsieve.sources.workspace import materialize, scratch_folder, small_frame
 
@@ -61,7 +61,7 @@ def baseline_job(rows: DataFrame, model_path: str) -> DataFrame:
 
 def run_baseline(spark: SparkSession, input_path: str, model_path: str) -> DataFrame:
     """The baseline job on transactions in CSV or Parquet files."""
-    return baseline_job(read_transactions(spark, input_path, _COLUMNS), model_path)
+    return baseline_job(read_for_model(spark, input_path, _COLUMNS), model_path)
 
 
 def train_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Retraining on reviewed labels, and promoting the new model only if it is better."""
+"""Putting models into use: publishing one, or retraining and promoting only a better one."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from fraudsieve.models.forest_scores import CHAMPION, score_latest_deliveries_by
 from fraudsieve.operators.features import labelled_transactions
 from fraudsieve.operators.records import final_verdicts, relabel
 from fraudsieve.operators.roc import area_under_roc, probability_block, score_counts
-from fraudsieve.sources import tables
-from fraudsieve.sources.model_store import ModelRegistry
+from fraudsieve.sources import filesystem, tables
+from fraudsieve.sources.model_store import ModelRegistry, model_load
 from fraudsieve.sources.workspace import scratch_folder, small_frame, stage
 
 CANDIDATE = "candidate"
@@ -22,6 +22,16 @@ _REPORT = (
 )
 
 
+def run_export(spark: SparkSession, model_path: str, model_name: str, store_path: str) -> DataFrame:
+    """Add a trained model to a table of saved forests, and count each model's trees and nodes."""
+    if filesystem.children(spark, store_path):
+        if not spark.read.parquet(store_path).where(F.col("model_name") == model_name).isEmpty():
+            raise FileExistsError(f"{store_path} already has a model named {model_name!r}")
+    export_nodes(spark, model_load(model_path), model_name).write.parquet(store_path, mode="append")
+    sizes = (F.count_distinct("tree_no").alias("trees"), F.count("*").alias("nodes"))
+    return spark.read.parquet(store_path).groupBy("model_name").agg(*sizes)
+
+
 def open_registry(path: str, forest_nodes: DataFrame) -> ModelRegistry:
     """The registry at ``path``. If it has no current model yet, the saved champion becomes that."""
     registry = ModelRegistry(forest_nodes.sparkSession, path)

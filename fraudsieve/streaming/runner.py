@@ -16,11 +16,13 @@ Trigger = Mapping[str, object]
 CATCH_UP: Trigger = {"availableNow": True}
 
 # State lives in RocksDB, where it may outgrow the heap, and a batch uploads only its changes.
+# Counting its rows for the progress report would cost a lookup before every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

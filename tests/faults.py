@@ -1,11 +1,14 @@
-"""Stopping a job at the worst moment: after it has written files and before they count."""
+"""Faults that jobs must survive: a stop around a commit, and the loss of an executor's data."""
 
+import threading
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 from fraudsieve.sources import filesystem
 
@@ -27,3 +30,24 @@ def stopped_at_commit(number: int = 1, just_after: bool = False) -> Iterator[Non
         pytest.raises(Exception, match="stopped by the test"),
     ):
         yield
+
+
+@contextmanager
+def losing_executor_data(spark: SparkSession, seconds: float) -> Iterator[None]:
+    """Every so many seconds, make Spark forget all shuffle output and cached partitions."""
+    context, ended = spark.sparkContext._jsc, threading.Event()
+
+    def keep_losing() -> None:
+        while not ended.wait(seconds):
+            environment = context.env()
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in list(context.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(rdd_id, False)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(keep_losing)
+        try:
+            yield
+        finally:
+            ended.set()
+    losses.result()

@@ -14,6 +14,7 @@ from fraudsieve.plans.profiling.devices import estimate_active_counts, find_heav
 from fraudsieve.plans.scoring import trained_model
 from fraudsieve.plans.training.baseline import train_baseline_model
 from fraudsieve.plans.training.fraud_model import train_fraud_model
+from fraudsieve.plans.training.promotion import retrain_and_promote
 from fraudsieve.reports import REPORTS
 from fraudsieve.schema import INPUTS, MEASURES, NUMERIC_FEATURES
 from fraudsieve.sources import tables
@@ -23,6 +24,7 @@ from tests.comparison import pairwise_auc, run_sql, select, tuples
 JOBS = (
     train_fraud_model,
     train_baseline_model,
+    retrain_and_promote,
     trained_model.score_and_append_prediction,
     trained_model.score_unlabelled_feed,
 )
@@ -62,7 +64,8 @@ def usable(rows) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def deliveries(sample_dir) -> pd.DataFrame:
-    return select("FROM deliveries LEFT JOIN final_verdicts USING (txn_id) WHERE usable", sample_dir)
+    query = "FROM deliveries LEFT JOIN final_verdicts USING (txn_id) WHERE usable"
+    return select(query, sample_dir)
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +80,7 @@ def probabilities(sample_dir):
             return node.seen_frauds / node.seen_rows
         x = columns[node.feature]
         right = x > node.threshold if node.node_kind == "number" else x == node.category
-        return np.where(right, walk(columns, tree, node.right_no), walk(columns, tree, node.left_no))
+        return np.where(right, *(walk(columns, tree, no) for no in (node.right_no, node.left_no)))
 
     def of(txns: pd.DataFrame, model: str = "champion") -> np.ndarray:
         columns = {name: txns[name].to_numpy() for name in INPUTS}
@@ -129,6 +132,14 @@ def test_the_baseline_learns_each_spelling_of_the_flag(result, rows):
     assert outcome.accuracy >= (kept.flagged_fraud == "no").mean() - 0.03
 
 
+@report("retrain_and_promote")
+def test_a_retrained_model_beats_the_supplied_score_on_later_traffic(result, rows, deliveries):
+    (outcome,) = result.itertuples()
+    later = deliveries[deliveries.verdict_label.notna() & ~deliveries.txn_id.isin(rows.txn_id)]
+    assert outcome.test_txns == len(later)
+    assert outcome.candidate_auc > pairwise_auc(later.verdict_label, later.fraud_risk_score)
+
+
 @report("score_and_append_prediction")
 def test_each_scoring_run_stores_one_usable_transaction(result, usable):
     assert sorted(result.run_no) == [1, 2]
@@ -277,7 +288,8 @@ def test_drops_are_close_to_those_of_true_shuffles(result, usable, probabilities
     assert sorted(result.feature) == sorted(INPUTS)
     for row in result.itertuples():
         shuffles = (random.permutation(usable[row.feature]) for _ in range(5))
-        areas = [rank_auc(labels, probabilities(usable.assign(**{row.feature: x}))) for x in shuffles]
+        copies = (usable.assign(**{row.feature: values}) for values in shuffles)
+        areas = [rank_auc(labels, probabilities(copy)) for copy in copies]
         assert row.base_auc == pytest.approx(base)
         assert row.auc_drop == pytest.approx(base - np.mean(areas), abs=0.5 / labels.sum() ** 0.5)
 

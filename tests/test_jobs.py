@@ -7,11 +7,14 @@ import pytest
 
 from fraudsieve import cli
 from fraudsieve.models.forest import load_forests
+from fraudsieve.plans.scoring.saved_forests import classify_transactions
+from fraudsieve.plans.scoring.trained_model import save_untuned_model
 from fraudsieve.plans.training.promotion import run_retraining
 from fraudsieve.reports import REPORTS
 from fraudsieve.sources import tables
 from fraudsieve.sources.csv_files import write_csv
 from fraudsieve.sources.model_store import ModelRegistry, model_load
+from tests.builders import csv_line, frame, txn
 from tests.comparison import pairwise_auc, select, tuples
 from tests.faults import stopped_at_commit
 
@@ -39,11 +42,28 @@ def test_a_trained_model_scores_unlabelled_files_into_a_store(spark, export, tmp
     assert header == "ROC_AUC,Training_Time"
     assert values.split(",")[0] in capsys.readouterr().out
 
-    for run_no in (1, 2):
-        run("score-and-store", input=unlabelled, model=model, store=store, run_no=run_no, rows=run_no)
+    for no in (1, 2):
+        run("score-and-store", input=unlabelled, model=model, store=store, run_no=no, rows=no)
     assert tuples(spark.read.parquet(str(store)), "run_no") == [(1,), (2,), (2,)]
 
 
+def test_a_model_and_its_export_agree_on_a_row_with_text_ids(spark, odd_dir, tmp_path):
+    model, nodes, scores = (tmp_path / name for name in ("model", "nodes", "scores"))
+    save_untuned_model(tables.history(spark, odd_dir), str(model))
+    row = txn(1, user_id="u-7", frequency="1.0", currency="never seen")
+    (tmp_path / "row.csv").write_text(f"{csv_line(row)}\n{csv_line(row.values())}\n")
+    run("score-all", "--text-ids", input=tmp_path / "row.csv", model=model, output=scores)
+    run("export", model=model, model_name="champion", store=nodes)
+    with pytest.raises(SystemExit, match="already has"):
+        run("export", model=model, model_name="champion", store=nodes)
+
+    (forest,) = load_forests(spark.read.parquet(str(nodes))).values()
+    exported = classify_transactions(frame(spark, [txn(1, currency="never seen")]), forest).first()
+    (scored,) = spark.read.parquet(str(scores)).collect()
+    assert scored.user_id == "u-7"
+    assert scored.probability[1] == pytest.approx(exported.fraud_probability, abs=1e-9)
+
+
 @pytest.mark.parametrize(
     ("without", "where", "complaint"),
     [("currency", "true", "lacks the columns currency"), ("", "flagged_fraud = 'no'", "both")],

@@ -37,7 +37,7 @@ def test_running_totals_and_predecessors_carry_across_blocks(skewed, block):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(skewed, how):
-    lookup = small_frame(skewed.sparkSession, [(0, "a"), (2, "b"), (9, "c")], "key bigint, y string")
+    lookup = small_frame(skewed.sparkSession, [(0, "a"), (2, "b"), (9, "c")], "key int, y string")
     joined = joins.lookup_join(skewed, lookup, "key", "no", how)
     assert tuples(joined) == tuples(skewed.join(lookup, "key", how))
     assert "Broadcast" not in physical_plan(joined)

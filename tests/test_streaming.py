@@ -88,7 +88,8 @@ def test_a_verdict_counts_for_exactly_seven_days(spark, tmp_path, catch_up, land
     land([message(no, no, anomaly_score=0.9) for no in (1, 2, 3)])
     land([verdict(1, 1, -0.01, "yes"), verdict(2, 2, 0, None)], "fraud_verdicts", "verdicts")
     catch_up("outcomes")
-    land([verdict(3, 2, week, "No"), verdict(4, 3, week + 0.01, "yes")], "fraud_verdicts", "verdicts")
+    last_moment, too_late = verdict(3, 2, week, "No"), verdict(4, 3, week + 0.01, "yes")
+    land([last_moment, too_late], "fraud_verdicts", "verdicts")
     catch_up("outcomes")
     found = tuples(outcomes.read_outcomes(spark, f"{tmp_path}/job"), "txn_id", "outcome")
     assert found == [(1, "undecided"), (2, "cleared"), (3, "undecided")]
