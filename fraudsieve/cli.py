@@ -23,6 +23,7 @@ from fraudsieve.plans.training.fraud_model import run_training
 from fraudsieve.plans.training.promotion import run_export, run_retraining
 from fraudsieve.reports import BY_SUBJECT, REPORTS
 from fraudsieve.sources.tables import MissingColumnsError
+from fraudsieve.sources.workspace import discarding_scratch
 from fraudsieve.streaming.launch import JOBS, run_stream
 
 
@@ -108,14 +109,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
     options = parse_command(arguments)
     command = options.pop("command")
-    builder = SparkSession.builder.appName(f"fraudsieve {command}")
-    spark = builder.config("spark.ui.enabled", options.pop("spark_ui")).getOrCreate()
-    try:
-        result = COMMANDS[command](spark, **options)
-    except (FileExistsError, MissingColumnsError, NotEnoughDataError) as error:
-        raise SystemExit(f"fraudsieve {command}: {error}") from error
-    if result is not None:
-        result.show(truncate=False)
+    spark = (
+        SparkSession.builder.appName(f"fraudsieve {command}")
+        .config("spark.ui.enabled", options.pop("spark_ui"))
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+        .getOrCreate()
+    )
+    with discarding_scratch(spark):
+        try:
+            result = COMMANDS[command](spark, **options)
+        except (FileExistsError, MissingColumnsError, NotEnoughDataError) as error:
+            raise SystemExit(f"fraudsieve {command}: {error}") from error
+        if result is not None:
+            result.show(truncate=False)
 
 
 def _add_option(parser: ArgumentParser, parameter: inspect.Parameter) -> None:

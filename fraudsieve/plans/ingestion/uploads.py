@@ -24,7 +24,7 @@ from fraudsieve.operators.uploads import (
 from fraudsieve.schema import TRANSACTIONS, UPLOAD_LINES
 from fraudsieve.sources import filesystem, tables
 from fraudsieve.sources.text_files import number_lines, scan_lines
-from fraudsieve.sources.workspace import stage
+from fraudsieve.sources.workspace import discarding_scratch, stage
 
 _PARSED_LINES = StructType([*UPLOAD_LINES, *TRANSACTIONS]).add("status", "string")
 _LEDGER = (
@@ -60,6 +60,11 @@ class UploadStore:
         ).write.parquet(f"{folder}/ledger")
         filesystem.mark(self.spark, folder)
 
+    def load_scanned(self, scanned: DataFrame) -> None:
+        """The same for files as ``scan_lines`` reads them."""
+        with discarding_scratch(self.spark):
+            self.load(stage(number_lines(scanned)))
+
     def transactions(self) -> DataFrame:
         """The accepted lines: ``file_name, line_no`` and the typed transaction columns."""
         accepted = self._read("lines", _PARSED_LINES).where(F.col("status") == ACCEPTED)
@@ -85,7 +90,7 @@ def run_upload_ingestion(
 ) -> DataFrame:
     """Load the CSV files that are new to a store, and return all transactions in it."""
     store = UploadStore(spark, store_path)
-    store.load(stage(number_lines(scan_lines(spark.read, input_path, chunked))))
+    store.load_scanned(scan_lines(spark.read, input_path, chunked))
     return store.transactions()
 
 

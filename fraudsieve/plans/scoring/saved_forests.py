@@ -60,7 +60,10 @@ def run_backfill(
     model_name: str = CHALLENGER,
     passes: int = 2,
 ) -> DataFrame:
-    """Start or resume a backfill of the history, and summarise each date in the store."""
+    """Start or resume a backfill of the history, and summarise each date in the store.
+
+    Finished dates are never scored again, so each model needs a store of its own.
+    """
     store, forest = daily_scores(spark, store_path), saved_forest(spark, data_dir, model_name)
     backfill(tables.history(spark, data_dir), forest, store, passes)
     return (

@@ -11,7 +11,7 @@ from fraudsieve.plans.ingestion import uploads
 from fraudsieve.plans.network import shared_devices
 from fraudsieve.plans.profiling import charts, devices, drift, measures, segments, verdicts
 from fraudsieve.plans.scoring import review, saved_forests
-from fraudsieve.plans.training import experiments, holdout, scorecard, validation
+from fraudsieve.plans.training import experiments, holdout, scorecard, trial_outputs, validation
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -100,6 +100,12 @@ BY_SUBJECT: dict[str, tuple[Report, ...]] = {
         holdout.small_forest_sizes,
         holdout.small_forest_grid,
     ),
+    "trial outputs": (
+        trial_outputs.saved_model_nodes,
+        trial_outputs.loaded_model_report,
+        trial_outputs.stored_metrics,
+        trial_outputs.stored_predictions,
+    ),
     "model studies": (
         experiments.forest_feature_importance,
         experiments.supplied_score_ablation,

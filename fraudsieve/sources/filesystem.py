@@ -7,6 +7,7 @@ marker file; readers ignore folders without one. That also holds on object store
 import re
 from fnmatch import fnmatchcase
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 COMMITTED = "_COMMITTED"
@@ -14,13 +15,13 @@ COMMITTED = "_COMMITTED"
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; a file's own name; or nothing if the path is unused."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return []
     return sorted(found.getPath().getName() for found in system.listStatus(location))
@@ -35,13 +36,13 @@ def require_replaceable(spark: SparkSession, path: str, *patterns: str) -> None:
 
 def mark(spark: SparkSession, folder: str, marker: str = COMMITTED) -> None:
     """Put a marker into a folder whose content is complete."""
-    system, location = _locate(spark, f"{folder}/{marker}")
+    system, location = locate(spark, f"{folder}/{marker}")
     system.create(location).close()
 
 
 def marked_folders(spark: SparkSession, parent: str, marker: str = COMMITTED) -> list[str]:
     """The sorted names of the folders in ``parent`` that hold the marker."""
-    system, pattern = _locate(spark, f"{escape_glob(parent)}/*/{marker}")
+    system, pattern = locate(spark, f"{escape_glob(parent)}/*/{marker}")
     return sorted(found.getPath().getParent().getName() for found in system.globStatus(pattern))
 
 
@@ -50,6 +51,7 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

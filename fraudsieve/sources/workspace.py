@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,13 @@ from fraudsieve.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's executors run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
 
 def application_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -26,7 +35,7 @@ def application_folder(spark: SparkSession) -> str:
         if not (current or "").startswith(filesystem.qualified(spark, shared).rstrip("/") + "/"):
             context.setCheckpointDir(shared)
     elif current is None:
-        if context.master.partition("[")[0] not in ("local", "local-cluster"):
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="fraudsieve-"))
     return context.getCheckpointDir()
@@ -34,7 +43,26 @@ def application_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the application's folder."""
-    return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _made_in_block.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def discarding_scratch(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the scratch folders that it made itself, and only those.
+
+    Checkpoints are left to Spark's ``spark.cleaner.referenceTracking.cleanCheckpoints``.
+    """
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            system, location = filesystem.locate(spark, folder)
+            system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

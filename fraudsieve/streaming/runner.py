@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudsieve.sources.keyed_table import KeyedTable
+from fraudsieve.sources.workspace import discarding_scratch, is_single_machine
 
 # The arguments of ``DataStreamWriter.trigger``, such as ``{"processingTime": "1 minute"}``.
 Trigger = Mapping[str, object]
@@ -34,15 +35,22 @@ def start(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Run ``store_batch`` on each batch. It sees a batch again if the job stopped during it."""
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with discarding_scratch(batch.sparkSession):
+            store_batch(batch, batch_id)
+
     writer = (
-        stream.writeStream.foreachBatch(store_batch)
+        stream.writeStream.foreachBatch(run_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
     )
-    spark = stream.sparkSession
-    one_store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    with _where_unset(spark, _STATE_SETTINGS | one_store_per_core):
+    spark, settings = stream.sparkSession, dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # The number of state stores is fixed for good, so only here is it safe to go by the cores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _where_unset(spark, settings):
         return writer.start()
 
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudsieve.plans.ingestion.uploads import UploadStore
-from fraudsieve.sources.text_files import number_lines, scan_lines
-from fraudsieve.sources.workspace import stage
+from fraudsieve.sources.text_files import scan_lines
 from fraudsieve.streaming.runner import CATCH_UP, Trigger, start
 
 
@@ -26,7 +25,7 @@ def start_upload_ingestion(
         raise ValueError("Chunked uploads take no source options")
 
     def store_batch(scanned: DataFrame, _batch_id: int) -> None:
-        upload_store(scanned.sparkSession, folder).load(stage(number_lines(scanned)))
+        upload_store(scanned.sparkSession, folder).load_scanned(scanned)
 
     scanned = scan_lines(spark.readStream.options(**options), input_path, chunked)
     return start(scanned, folder, store_batch, trigger)

@@ -1,4 +1,8 @@
-"""Reports that learn, sample or estimate: exact where they can be, and within bounds elsewhere."""
+"""Reports that learn, sample or estimate: exact where they can be, and within bounds elsewhere.
+
+Each runs on the sample data and on odd rows. The odd rows have random labels, so how well a model
+predicts is asked only of the sample data.
+"""
 
 import math
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +22,7 @@ from fraudsieve.plans.training.promotion import retrain_and_promote
 from fraudsieve.reports import REPORTS
 from fraudsieve.schema import INPUTS, MEASURES, NUMERIC_FEATURES
 from fraudsieve.sources import tables
+from fraudsieve.streaming.refresh import stream_model_refresh
 from tests.builders import frame, message, txn
 from tests.comparison import pairwise_auc, run_sql, select, tuples
 
@@ -27,22 +32,33 @@ JOBS = (
     retrain_and_promote,
     trained_model.score_and_append_prediction,
     trained_model.score_unlabelled_feed,
+    stream_model_refresh,
 )
 RUNNABLE = REPORTS | {job.__name__: job for job in JOBS}
 
 report = pytest.mark.report
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def learnable(data_dir, sample_dir) -> bool:
+    return data_dir == sample_dir
+
+
 @pytest.fixture(scope="module")
-def results(request, spark, sample_dir):
-    """The reports of the selected tests, run a few at a time on the sample data."""
+def results(request, spark, data_dir):
+    """The reports of the selected tests, run a few at a time."""
 
     def run(name: str) -> pd.DataFrame:
-        return RUNNABLE[name](spark, sample_dir).toArrow().to_pandas()
+        return RUNNABLE[name](spark, data_dir).toArrow().to_pandas()
 
     marks = (mark for item in request.session.items for mark in item.iter_markers("report"))
     pool = ThreadPoolExecutor(4)
-    yield {mark.args[0]: pool.submit(run, *mark.args) for mark in marks}
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(mark.args[0] for mark in marks)}
     pool.shutdown(cancel_futures=True)
 
 
@@ -52,8 +68,8 @@ def result(request, results) -> pd.DataFrame:
 
 
 @pytest.fixture(scope="module")
-def rows(sample_dir) -> pd.DataFrame:
-    return select("FROM history_rows ORDER BY txn_id", sample_dir)
+def rows(data_dir) -> pd.DataFrame:
+    return select("FROM history_rows ORDER BY txn_id", data_dir)
 
 
 @pytest.fixture(scope="module")
@@ -63,15 +79,15 @@ def usable(rows) -> pd.DataFrame:
 
 
 @pytest.fixture(scope="module")
-def deliveries(sample_dir) -> pd.DataFrame:
+def deliveries(data_dir) -> pd.DataFrame:
     query = "FROM deliveries LEFT JOIN final_verdicts USING (txn_id) WHERE usable"
-    return select(query, sample_dir)
+    return select(query, data_dir)
 
 
 @pytest.fixture(scope="module")
-def probabilities(sample_dir):
+def probabilities(data_dir):
     """A scorer of pandas frames that follows the saved trees by plain recursion."""
-    saved = run_sql("FROM forest_nodes", sample_dir).to_pandas().itertuples()
+    saved = run_sql("FROM forest_nodes", data_dir).to_pandas().itertuples()
     nodes = {(node.model_name, node.tree_no, node.node_no): node for node in saved}
 
     def walk(columns: dict, tree: tuple, node_no: int):
@@ -108,7 +124,7 @@ def assert_valid_predictions(predictions: pd.DataFrame) -> None:
 
 
 @report("train_fraud_model")
-def test_the_best_of_nine_candidates_beats_the_supplied_score(result, rows):
+def test_the_best_of_nine_candidates_beats_the_supplied_score(result, rows, learnable):
     sizes = list(zip(result.num_trees, result.max_depth, strict=True))
     assert sizes == [(trees, depth) for trees in (20, 50, 100) for depth in (5, 10, 15)]
     (best,) = result[result.is_best].itertuples()
@@ -118,26 +134,29 @@ def test_the_best_of_nine_candidates_beats_the_supplied_score(result, rows):
     kept = rows[rows.usable]
     assert (best.train_rows + best.test_rows, best.skipped_rows) == (len(kept), sum(~rows.usable))
     assert is_plausible(best.test_rows, len(kept), 0.2)
-    assert best.roc_auc > pairwise_auc(kept.label, kept.fraud_risk_score)
+    if learnable:
+        assert best.roc_auc > pairwise_auc(kept.label, kept.fraud_risk_score)
 
 
 @report("train_baseline_model")
-def test_the_baseline_learns_each_spelling_of_the_flag(result, rows):
+def test_the_baseline_learns_each_spelling_of_the_flag(result, rows, learnable):
     (outcome,) = result.itertuples()
     measures = ["transaction_amount", "frequency", "response_time", *MEASURES[-2:]]
     kept = rows[np.isfinite(rows[measures]).all(axis=1) & rows.flagged_fraud.notna()]
     assert outcome.train_rows + outcome.test_rows == len(kept) == len(rows) - outcome.skipped_rows
     assert list(outcome.class_labels[:2]) == ["no", "yes"]
     assert {"no", "yes"} < set(outcome.class_labels) <= set(kept.flagged_fraud)
-    assert outcome.accuracy >= (kept.flagged_fraud == "no").mean() - 0.03
+    if learnable:
+        assert outcome.accuracy >= (kept.flagged_fraud == "no").mean() - 0.03
 
 
 @report("retrain_and_promote")
-def test_a_retrained_model_beats_the_supplied_score_on_later_traffic(result, rows, deliveries):
+def test_a_retrained_model_is_tested_on_later_traffic(result, rows, deliveries, learnable):
     (outcome,) = result.itertuples()
     later = deliveries[deliveries.verdict_label.notna() & ~deliveries.txn_id.isin(rows.txn_id)]
     assert outcome.test_txns == len(later)
-    assert outcome.candidate_auc > pairwise_auc(later.verdict_label, later.fraud_risk_score)
+    if learnable:
+        assert outcome.candidate_auc > pairwise_auc(later.verdict_label, later.fraud_risk_score)
 
 
 @report("score_and_append_prediction")
@@ -148,8 +167,8 @@ def test_each_scoring_run_stores_one_usable_transaction(result, usable):
 
 
 @report("score_unlabelled_feed")
-def test_every_message_is_reported_and_the_usable_ones_are_scored(result, sample_dir):
-    messages = select("FROM messages LEFT JOIN final_verdicts USING (txn_id)", sample_dir)
+def test_every_message_is_reported_and_the_usable_ones_are_scored(result, data_dir, learnable):
+    messages = select("FROM messages LEFT JOIN final_verdicts USING (txn_id)", data_dir)
     found = result.merge(messages, on="message_id", validate="1:1")
     assert len(found) == len(messages)
     assert (found.scored == found.usable).all()
@@ -157,11 +176,21 @@ def test_every_message_is_reported_and_the_usable_ones_are_scored(result, sample
     assert_valid_predictions(found[found.scored])
     judged = found[found.scored & found.verdict_label.notna()]
     model_auc = pairwise_auc(judged.verdict_label, np.stack(judged.probability)[:, 1])
-    assert model_auc > pairwise_auc(judged.verdict_label, judged.fraud_risk_score)
+    if learnable:
+        assert model_auc > pairwise_auc(judged.verdict_label, judged.fraud_risk_score)
+
+
+@report("stream_model_refresh")
+def test_later_messages_are_scored_by_later_models(result, data_dir):
+    messages = select("FROM messages", data_dir)
+    assert sorted(result.message_id) == sorted(messages.message_id)
+    assert result.fraud_probability.count() == messages.usable.sum()
+    assert result.sort_values("received_at").model_version.is_monotonic_increasing
+    assert set(result.model_version) == {1, 2, 3}
 
 
 @report("monthly_backtest")
-def test_each_month_is_tested_on_the_months_before_it(result, usable):
+def test_each_month_is_tested_on_the_months_before_it(result, usable, learnable):
     months = usable.event_date.map(lambda day: day.replace(day=1))
     testable = [m for m in sorted(set(months)) if usable.label[months < m].sum() >= 20]
     assert list(result.test_month) == testable
@@ -172,54 +201,60 @@ def test_each_month_is_tested_on_the_months_before_it(result, usable):
         supplied = pairwise_auc(tested.label, tested.fraud_risk_score)
         assert row.risk_score_auc == pytest.approx(supplied)
     mature = result[result.train_txns >= 3000]
-    assert mature.roc_auc.mean() > mature.risk_score_auc.mean()
+    if learnable:
+        assert mature.roc_auc.mean() > mature.risk_score_auc.mean()
 
 
 @report("compare_classifiers")
-def test_classifiers_share_a_holdout_and_weights_catch_more_fraud(result, usable):
+def test_classifiers_share_a_holdout_and_weights_catch_more_fraud(result, usable, learnable):
     by_name = result.set_index("classifier")
     assert set(by_name.index) == {"forest", "weighted_forest", "boosted_trees", "logistic"}
     (frauds,) = set(result.true_pos + result.false_neg)
     (non_frauds,) = set(result.false_pos + result.true_neg)
     assert is_plausible(frauds + non_frauds, len(usable), 0.2)
-    assert result.roc_auc.min() > 0.75
-    assert by_name.true_pos["weighted_forest"] > by_name.true_pos["forest"]
+    if learnable:
+        assert result.roc_auc.min() > 0.75
+        assert by_name.true_pos["weighted_forest"] > by_name.true_pos["forest"]
 
 
 @report("supplied_score_ablation")
-def test_the_model_does_not_rest_on_the_supplied_scores_alone(result, usable):
+def test_the_model_does_not_rest_on_the_supplied_scores_alone(result, usable, learnable):
     by_name = result.set_index("variant")
     assert dict(by_name.input_count) == {"all": 20, "without_scores": 18, "scores_only": 2}
     assert set(result.train_txns + result.test_txns) == {len(usable)}
-    assert by_name.roc_auc["all"] > by_name.roc_auc["scores_only"]
-    assert by_name.roc_auc["without_scores"] > 0.75
+    if learnable:
+        assert by_name.roc_auc["all"] > by_name.roc_auc["scores_only"]
+        assert by_name.roc_auc["without_scores"] > 0.75
 
 
 @report("user_grouped_validation")
-def test_users_are_held_out_whole(result, usable):
+def test_users_are_held_out_whole(result, usable, learnable):
     found = result.merge(usable, on=["txn_id", "user_id", "label"], validate="1:1")
     assert len(found) == len(result) == usable.user_id.notna().sum()
     users = found[["user_id", "fold"]].drop_duplicates()
     assert users.user_id.is_unique
     assert all(is_plausible((users.fold == fold).sum(), len(users), 1 / 3) for fold in range(3))
     model_auc = pairwise_auc(found.label, found.fraud_probability)
-    assert model_auc > pairwise_auc(found.label, found.fraud_risk_score)
+    if learnable:
+        assert model_auc > pairwise_auc(found.label, found.fraud_risk_score)
 
 
 @report("forest_feature_importance")
-def test_importances_are_shares_of_the_twenty_inputs(result):
+def test_importances_are_shares_of_the_twenty_inputs(result, learnable):
     rank = dict(zip(result.feature, result.rank_no, strict=True))
     assert sorted(rank) == sorted(INPUTS)
     assert result.sort_values("rank_no").importance.is_monotonic_decreasing
     assert result.importance.sum() == pytest.approx(1)
-    assert max(rank["anomaly_score"], rank["fraud_risk_score"]) < rank["day_of_week"]
+    if learnable:
+        assert max(rank["anomaly_score"], rank["fraud_risk_score"]) < rank["day_of_week"]
 
 
 @report("small_forest_grid")
-def test_the_general_cross_validator_picks_the_highest_mean(result):
+def test_the_general_cross_validator_picks_the_highest_mean(result, learnable):
     assert len(result) == 4
     assert list(result[result.is_best].cv_auc) == [result.cv_auc.max()]
-    assert result.cv_auc.max() > 0.8
+    if learnable:
+        assert result.cv_auc.max() > 0.8
 
 
 @report("logistic_scorecard")
@@ -257,17 +292,20 @@ def test_distances_equal_those_from_the_inverse_covariance(result, usable, deliv
     offsets = (found[list(BEHAVIOUR)] - normal.mean()).to_numpy()
     expected = (offsets @ np.linalg.inv(normal.cov()) * offsets).sum(axis=1)
     assert len(found) == len(result) == len(deliveries)
-    assert found.squared_distance.to_numpy() == pytest.approx(expected, rel=1e-8)
+    # Inverting a matrix in doubles loses digits in proportion to its condition number.
+    precision = 1e-10 + 10 * np.finfo(float).eps * np.linalg.cond(normal.corr())
+    assert found.squared_distance.to_numpy() == pytest.approx(expected, rel=precision)
     assert (found.is_outlier == (expected > 22.458)).all()
 
 
 @report("isolation_anomaly_scores")
-def test_isolation_ranks_fraud_higher_without_seeing_labels(result, deliveries):
+def test_isolation_ranks_fraud_higher_without_seeing_labels(result, deliveries, learnable):
     found = result.merge(deliveries, on="txn_id", validate="1:1").sort_values("rank_no")
     assert list(found.rank_no) == list(range(1, len(deliveries) + 1))
     assert found.isolation_score.is_monotonic_decreasing
     judged = found.dropna(subset="verdict_label")
-    assert pairwise_auc(judged.verdict_label, judged.isolation_score) > 0.65
+    if learnable:
+        assert pairwise_auc(judged.verdict_label, judged.isolation_score) > 0.65
 
 
 @report("partial_dependence")
@@ -315,7 +353,7 @@ def test_thinned_curves_keep_exact_points_and_nearly_the_area(result, usable, pr
     for name, curve in result.sort_values("point_no").groupby("model_name"):
         scores = probabilities(usable, name)
         alerted = scores >= curve.threshold.to_numpy()[:, None]
-        assert 500 <= len(curve) <= 2000
+        assert min(500, len(set(scores))) <= len(curve) <= 2000
         assert curve.threshold.is_monotonic_decreasing and curve.threshold.min() == scores.min()
         assert list(curve.recall) == pytest.approx(alerted[:, usable.label == 1].mean(axis=1))
         area = np.trapezoid([0, *curve.recall], [0, *curve.false_alarm_rate])
@@ -333,23 +371,50 @@ def test_cut_points_are_within_a_thousandth_of_their_rank(result, rows):
         assert (values <= cut.cut_value).sum() >= (share - 0.001) * len(values) - 1
 
 
+@report("approx_active_counts")
+def test_active_counts_are_exact_while_the_sketches_have_room(result, rows):
+    days = pd.to_datetime(rows.event_date)
+    assert sorted(result.event_date) == sorted(rows.event_date.dropna().unique())
+    for day in result.itertuples():
+        age = (pd.Timestamp(day.event_date) - days).dt.days
+        spans = (rows[age == 0], rows[age.between(0, 29)])
+        distinct = [span[ids].nunique() for span in spans for ids in ("user_id", "device_id")]
+        assert [day.users, day.devices, day.users_30d, day.devices_30d] == distinct
+        assert day.row_count == len(spans[0])
+
+
+@report("approx_heavy_devices")
+def test_every_flooding_device_is_found_and_no_quiet_one(result, data_dir):
+    counts = select("FROM messages", data_dir).device_id.value_counts()
+    heavy, allowed = (set(counts.index[counts >= share * counts.sum()]) for share in (0.005, 0.004))
+    assert heavy <= set(result.device_id) <= allowed
+    expected = pytest.approx(list(counts[result.device_id]), abs=0.001 * counts.sum())
+    assert list(result.estimated_messages) == expected
+
+
+@report("split_rows")
+def test_every_row_is_on_one_side(result, rows):
+    assert sorted(result.txn_id) == list(rows.txn_id)
+    assert is_plausible((result.side == "test").sum(), len(rows), 0.2)
+
+
 @report("split_and_folds")
-def test_sides_and_folds_are_even_and_ignore_the_layout(result, spark, sample_dir, rows):
+def test_sides_and_folds_are_even_and_ignore_the_layout(result, spark, data_dir, rows):
     assert sorted(result.txn_id) == sorted(set(rows.txn_id))
     assert (result.fold.isna() == (result.side == "test")).all()
     for _, group in result.groupby("label"):
         assert is_plausible((group.side == "test").sum(), len(group), 0.2)
         assert all(is_plausible((group.fold == no).sum(), len(group), 0.8 / 3) for no in range(3))
-    again = assign_sides_and_folds(tables.history(spark, sample_dir).repartition(5)).toPandas()
+    again = assign_sides_and_folds(tables.history(spark, data_dir).repartition(5)).toPandas()
     assert len(result.merge(again)) == len(result)
 
 
 @report("random_review_sample")
-def test_the_sample_is_spread_over_the_ids_and_ignores_the_layout(result, spark, sample_dir, rows):
+def test_the_sample_is_spread_over_the_ids_and_ignores_the_layout(result, spark, data_dir, rows):
     ids = np.unique(rows.txn_id)
     assert result.txn_id.nunique() == len(result) == 100
     assert np.bincount(np.searchsorted(ids, result.txn_id) * 4 // len(ids), minlength=4).min() >= 5
-    again = sample_transactions(tables.history(spark, sample_dir).repartition(5))
+    again = sample_transactions(tables.history(spark, data_dir).repartition(5))
     assert tuples(again, "txn_id") == sorted(zip(result.txn_id))
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudsieve.schema import TRANSACTIONS
-from fraudsieve.sources import tables, workspace
+from fraudsieve.sources import filesystem, tables, workspace
 from fraudsieve.sources.csv_files import csv_scan, read_transactions, write_csv
 from fraudsieve.sources.dated_table import DatedTable
 from fraudsieve.sources.keyed_table import KeyedTable
@@ -148,6 +148,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert len(set(shared.rglob("part-*")) - before) == 2
 
 
+def test_only_scratch_made_inside_the_block_is_discarded(spark):
+    kept = workspace.stage(spark.range(1))
+    with workspace.discarding_scratch(spark):
+        discarded = workspace.stage(spark.range(1))
+    assert all(filesystem.children(spark, file) for file in kept.inputFiles())
+    assert not any(filesystem.children(spark, file) for file in discarded.inputFiles())
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
