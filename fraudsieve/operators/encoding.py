@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.operators.joins import Lookup, lookup_join
+from fraudsieve.operators.joins import Lookup, find_hot_keys, lookup_join
 from fraudsieve.operators.ordered import running_totals
 from fraudsieve.operators.reshape import category_values
 from fraudsieve.schema import CATEGORIES, NUMERIC_FEATURES
@@ -41,12 +41,13 @@ def encode(rows: DataFrame, vocabularies: DataFrame, row_id: str, drop_last: boo
     known = Lookup.of(vocabularies)
     sizes = dict(known.rows.groupBy("column_name").count().collect())
     indexes = [f"{name}_index" for name in CATEGORIES]
+    hot = {name: () if known.is_small else find_hot_keys(rows, name) for name in CATEGORIES}
     blocks = []
     for name, index in zip(CATEGORIES, indexes, strict=True):
         vocabulary = known.rows.where(F.col("column_name") == name).select(
             F.col("category").alias(name), F.col("category_index").alias(index)
         )
-        rows = lookup_join(rows, known.part(vocabulary), name, row_id, "left")
+        rows = lookup_join(rows, known.part(vocabulary), name, row_id, "left", hot[name])
         blocks.append(_one_hot(F.col(index), max(sizes.get(name, 0) - drop_last, 0)))
     numbers = F.array(*(F.col(name).cast("double") for name in NUMERIC_FEATURES))
     unknown = sum(F.col(index).isNull().cast("int") for index in indexes)

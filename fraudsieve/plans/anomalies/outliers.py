@@ -62,7 +62,7 @@ def isolation_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _squared_distance(spread: Covariance) -> Column:
     """Worked out on correlations, so that neither it nor the singularity test depends on units."""
-    if spread.stddevs.all():
+    if spread.stddevs.all() and np.isfinite(spread.matrix).all():
         variances, axes = np.linalg.eigh(spread.matrix / np.outer(spread.stddevs, spread.stddevs))
         if variances.min() > _SINGULAR_BELOW:
             whitening = (axes / np.sqrt(variances)).T / spread.stddevs
