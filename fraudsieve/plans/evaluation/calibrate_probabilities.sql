@@ -1,6 +1,6 @@
 -- The steps are the edges of the lower convex hull of cumulative frauds over cumulative rows.
 WITH RECURSIVE
-cumulative AS (
+cumulative AS MATERIALIZED (
     SELECT probability, sum(count(*)) OVER rising::BIGINT AS n,
         sum(sum(label)) OVER rising::BIGINT AS f
     FROM scored_txns WHERE model_name = 'champion' GROUP BY probability
