@@ -60,7 +60,9 @@ def unpack(packed: DataFrame, **added: ColumnOrName) -> DataFrame:
     """The columns that ``pack`` put away, then the ``added`` ones, which replace namesakes."""
     replaced = {name.lower() for name in added}
     kept = (name for name in packed.schema["row"].dataType.names if name.lower() not in replaced)
-    return packed.select(*(F.col("row")[name].alias(name) for name in kept), *named(added))
+    # Computed apart, or Spark could resolve their inputs to restored columns of the same name.
+    both = packed.select("row", F.struct(*named(added)).alias("added"))
+    return both.select(*(F.col("row")[name].alias(name) for name in kept), "added.*")
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
