@@ -37,8 +37,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the later occurrences of three-line windows, and what was cut."""
-    return remove_repeated_lines(_texts(spark, data_dir))
+    """Every text without the later occurrences of three-line windows, and the lines it lost."""
+    return remove_repeated_lines(_texts(spark, data_dir)).drop("removed_spans")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
