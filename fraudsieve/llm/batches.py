@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def sliced_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     return (batch[part] for batch in batches for part in text_slices(batch["text"]))
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
+def offsets_of(lengths: ArrayLike) -> np.ndarray:
     """Where each of some consecutive runs starts, and at last where they all end."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
@@ -65,7 +66,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def lists_of(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+def lists_of(values: pa.Array | np.ndarray, lengths: ArrayLike) -> pa.ListArray:
     """Consecutive values gathered into lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 

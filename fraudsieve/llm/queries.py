@@ -130,7 +130,7 @@ def store_and_digest(
     By default the shards go to a new scratch folder, and the tokenizer is in ``$TOKENIZER_DIR``.
     """
     tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    encoder = TextEncoder.from_file(os.path.join(tokenizer_dir, TOKENIZER_FILE))
+    encoder = TextEncoder(os.path.join(tokenizer_dir, TOKENIZER_FILE))
     path = path or scratch_folder(docs.sparkSession, "tokens")
     stored = write_token_shards(docs, path, encoder, END_ID).documents()
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

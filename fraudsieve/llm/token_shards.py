@@ -31,6 +31,7 @@ SHARD_SCHEMA = (
     "doc_ids array<long>, doc_tokens array<long>"
 )
 
+_FILE_OPTIONS = {"maxRecordsPerFile": 1, "compression": "zstd", "parquet.enable.dictionary": False}
 _MATRIX_ARRAYS = ("alphabet", "planes", "ranks")
 _ID_BYTES = 4
 
@@ -54,8 +55,9 @@ def write_token_shards(
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_shard = TaskContext.get().partitionId() << 32
         for number, rows in enumerate(_regroup(batches, shard_text_bytes), first_shard):
-            ids = fetch_encoder().encode(rows["text"].combine_chunks())
-            yield _shard_row(number, rows["doc_id"].combine_chunks(), ids, end_id)
+            tokens, lengths = _ended(fetch_encoder().encode(rows["text"]), end_id)
+            pa.default_memory_pool().release_unused()
+            yield _shard_row(number, WaveletMatrix.of(tokens), rows["doc_id"], lengths)
 
     ordered = (
         docs.select(document_key().alias("document"), "text")
@@ -64,7 +66,7 @@ def write_token_shards(
         .select(F.col("document.doc_id").cast("long").alias("doc_id"), "text")
     )
     shards = ordered.mapInArrow(build, SHARD_SCHEMA)
-    shards.write.option("maxRecordsPerFile", 1).parquet(path, compression="zstd")
+    shards.write.options(**_FILE_OPTIONS).parquet(path)
     return TokenShards(docs.sparkSession, path)
 
 
@@ -178,15 +180,25 @@ def _regroup(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.T
         yield pa.Table.from_batches(rest)
 
 
-def _shard_row(number: int, doc_ids: pa.Array, ids: pa.ListArray, end_id: int) -> pa.RecordBatch:
-    bounds = ids.offsets.to_numpy().astype(np.int64)
-    matrix = WaveletMatrix.of(np.insert(ids.values.to_numpy(), bounds[1:], end_id))
+def _ended(encoded: Iterator[pa.ListArray], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids with an end id after each text's, in the narrowest type; and each text's count."""
+    tokens, lengths = [], []
+    for ids in encoded:
+        ended = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id)
+        tokens.append(ended.astype(np.min_scalar_type(ended.max())))
+        lengths.append(ids.value_lengths().to_numpy() + 1)
+    return np.concatenate(tokens), np.concatenate(lengths, dtype=np.int64)
+
+
+def _shard_row(
+    number: int, matrix: WaveletMatrix, doc_ids: pa.ChunkedArray, lengths: np.ndarray
+) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "shard": [number],
             "n_tokens": [matrix.length],
             **{name: [getattr(matrix, name).tobytes()] for name in _MATRIX_ARRAYS},
-            "doc_ids": lists_of(doc_ids, np.array([len(ids)])),
-            "doc_tokens": lists_of(np.diff(bounds) + 1, np.array([len(ids)])),
+            "doc_ids": lists_of(doc_ids.combine_chunks(), [len(lengths)]),
+            "doc_tokens": lists_of(lengths, [len(lengths)]),
         }
     )

@@ -7,6 +7,7 @@ up. The upper planes are mostly zeros, and the lower ones have long runs, so the
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
@@ -16,10 +17,13 @@ BLOCK_BITS = 512
 _WORD_BITS = 64
 _BLOCK_WORDS = BLOCK_BITS // _WORD_BITS
 
+# Whole planes are built and decoded in parts that fit the processor's cache.
+_PART_TOKENS = 1 << 15
+
 
 @dataclass(frozen=True)
 class WaveletMatrix:
-    """``length`` tokens: ``alphabet[code]``, ``planes[level, block, word]``, ``ranks[level, block]``."""
+    """Tokens as ``alphabet[code]``, ``planes[level, block, word]`` and ``ranks[level, block]``."""
 
     length: int
     alphabet: np.ndarray
@@ -29,25 +33,33 @@ class WaveletMatrix:
     @classmethod
     def of(cls, tokens: np.ndarray) -> "WaveletMatrix":
         """Build the matrix of a sequence of token ids."""
-        frequency = np.bincount(tokens)
+        size = int(tokens.max(initial=0)) + 1
+        frequency = sum(np.bincount(part, minlength=size) for part in _parts(tokens))
         alphabet = np.argsort(-frequency, kind="stable")[: np.count_nonzero(frequency)]
-        code_of = np.zeros(len(frequency), np.min_scalar_type(len(alphabet)))
+        code_of = np.zeros(size, np.min_scalar_type(len(alphabet)))
         code_of[alphabet] = np.arange(len(alphabet))
-        codes = code_of[tokens]
+        codes = np.concatenate([code_of.take(part) for part in _parts(tokens)])
 
         levels, blocks = max(len(alphabet) - 1, 1).bit_length(), len(tokens) // BLOCK_BITS + 1
         packed = np.zeros((levels, blocks * BLOCK_BITS // 8), np.uint8)
         for level in range(levels):
-            bits = codes & (1 << (levels - 1 - level)) != 0
-            packed[level, : -(-len(bits) // 8)] = np.packbits(bits, bitorder="little")
-            codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
+            zeros, ones = [], []
+            for part, first in zip(_parts(codes), count(0, _PART_TOKENS // 8)):
+                bits = part & (1 << (levels - 1 - level)) != 0
+                octets = np.packbits(bits, bitorder="little")
+                packed[level, first : first + len(octets)] = octets
+                zeros.append(part.compress(~bits))
+                ones.append(part.compress(bits))
+            np.concatenate(zeros + ones, out=codes)
         planes = packed.view("<u8").reshape(levels, blocks, _BLOCK_WORDS)
-        ones = np.bitwise_count(planes).sum(axis=2)
-        ranks = (ones.cumsum(axis=1) - ones).astype("<u4")
+        per_block = np.bitwise_count(planes).sum(axis=2)
+        ranks = (per_block.cumsum(axis=1) - per_block).astype("<u4")
         return cls(len(tokens), alphabet.astype("<u4"), planes, ranks)
 
     @classmethod
-    def from_bytes(cls, length: int, alphabet: bytes, planes: bytes, ranks: bytes) -> "WaveletMatrix":
+    def from_bytes(
+        cls, length: int, alphabet: bytes, planes: bytes, ranks: bytes
+    ) -> "WaveletMatrix":
         """The matrix whose three little-endian arrays have these bytes. Nothing is decoded."""
         blocks = length // BLOCK_BITS + 1
         return cls(
@@ -84,13 +96,20 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All tokens in order, by undoing the regroupings from the last to the first."""
-        codes = np.zeros(self.length, np.min_scalar_type(len(self.alphabet)))
-        for shift, plane in enumerate(self.planes[::-1]):
-            bits = np.unpackbits(plane.view(np.uint8), count=self.length, bitorder="little")
-            zeros, ones = np.flatnonzero(bits == 0), np.flatnonzero(bits.view(bool))
-            grouped, codes = codes, np.empty_like(codes)
-            codes[zeros], codes[ones] = grouped[: len(zeros)], grouped[len(zeros) :] | 1 << shift
-        return self.alphabet[codes]
+        codes, grouped = np.zeros((2, self.length), np.min_scalar_type(len(self.alphabet)))
+        for shift, level in enumerate(reversed(range(len(self.planes)))):
+            codes, grouped, octets = grouped, codes, self.planes[level].reshape(-1).view(np.uint8)
+            zeros, ones = np.split(grouped, [self._zeros(level)])
+            ones |= 1 << shift
+            for part, first in zip(_parts(codes), count(0, _PART_TOKENS // 8)):
+                bits = np.unpackbits(octets[first:], count=len(part), bitorder="little").view(bool)
+                unset, raised = np.flatnonzero(~bits), np.flatnonzero(bits)
+                part[unset], zeros = zeros[: len(unset)], zeros[len(unset) :]
+                part[raised], ones = ones[: len(raised)], ones[len(raised) :]
+        tokens = np.empty(self.length, self.alphabet.dtype)
+        for coded, plain in zip(_parts(codes), _parts(tokens), strict=True):
+            self.alphabet.take(coded, out=plain)
+        return tokens
 
     def _bits_of(self, token: int) -> list[int]:
         """The bits of a token's code from the highest; none if the token does not occur."""
@@ -130,3 +149,7 @@ class WaveletMatrix:
             is_within = of_kind(further, self._ones_before(level, further)) <= numbers
             found = np.where(is_within, further, found)
         return found
+
+
+def _parts(values: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, range(_PART_TOKENS, len(values), _PART_TOKENS))

@@ -25,6 +25,11 @@ def plain_ids(texts: list[str | None], name: str = TOKENIZER_FILE) -> list[list[
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def encoded(encoder: TextEncoder, texts: list[str | None]) -> list[list[int]]:
+    chunks = pa.chunked_array([["skipped", *texts[:99]], texts[99:]], pa.string())[1:]
+    return [ids for some in encoder.encode(chunks) for ids in some.to_pylist()]
+
+
 @pytest.mark.parametrize(
     ("length", "kinds"),
     [(0, 1), (1, 1), (511, 2), (512, 3), (513, 9), (4096, 256), (5000, 257), (300_000, 70_000)],
@@ -53,14 +58,23 @@ def test_the_matrix_answers_like_a_plain_array(length, kinds):
 @given(seed=st.integers(0, 2**32), more=st.lists(st.text(), max_size=20))
 def test_cutting_texts_into_pieces_changes_no_id(name, seed, more):
     tricky = map("".join, np.random.default_rng(seed).choice(TRICKY_PIECES, (500, 9)))
-    texts = ["skipped", *ODD_TEXTS, *tricky, *more]
-    encoded = TextEncoder.from_file(tokenizer_path(name)).encode(pa.array(texts)[1:])
-    assert encoded.to_pylist() == plain_ids(texts[1:], name)
+    texts = [*ODD_TEXTS, *tricky, *more]
+    assert encoded(TextEncoder(tokenizer_path(name)), texts) == plain_ids(texts, name)
+
+
+@pytest.mark.parametrize("texts", [[], [None], ["", None], [" ", "a", "\n", "\n", "b"]], ids=str)
+def test_batches_of_tiny_texts_are_encoded_too(texts):
+    assert encoded(TextEncoder(tokenizer_path()), texts) == plain_ids(texts)
+
+
+def test_megabytes_of_text_are_encoded_whole():
+    texts = [prose(1, 200_000), None, "x" * 70_000, prose(2, 9)]
+    assert encoded(TextEncoder(tokenizer_path()), texts) == plain_ids(texts)
 
 
 def test_special_tokens_can_be_read_as_text():
-    encoder = TextEncoder.from_file(tokenizer_path(), special_tokens_as_text=True)
-    assert len(encoder.encode(pa.array(["<|endoftext|>"]))[0]) > 1
+    encoder = TextEncoder(tokenizer_path(), special_tokens_as_text=True)
+    assert len(encoded(encoder, ["<|endoftext|>"])[0]) > 1
 
 
 def test_files_give_back_every_id_and_answer_lookups(strained_spark, tmp_path):
@@ -69,7 +83,7 @@ def test_files_give_back_every_id_and_answer_lookups(strained_spark, tmp_path):
     ids = [[*plain, END_ID] for plain in plain_ids([text for _, text in rows])]
     places = [(token, no, at) for (no, _), own in zip(rows, ids) for at, token in enumerate(own)]
     located = [(token, position, no, at) for position, (token, no, at) in enumerate(places)]
-    encoder, path = TextEncoder.from_file(tokenizer_path()), tmp_path / "shards"
+    encoder, path = TextEncoder(tokenizer_path()), tmp_path / "shards"
 
     store = write_token_shards(documents(strained_spark, rows), str(path), encoder, END_ID, 2000)
 
