@@ -73,7 +73,8 @@ class TextEncoder:
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Calls are costly, so pieces are encoded in runs and told apart by their tokens' bytes."""
         data, bounds = _bytes_and_bounds(pieces)
-        opens_run = ~self._may_cut(data)[bounds[:-1]] | (np.diff(bounds // _BYTES_PER_CALL) > 0)
+        may_follow = self._may_cut(data)[bounds[:-1]] & (np.diff(bounds) > 1)
+        opens_run = ~may_follow | (np.diff(bounds // _BYTES_PER_CALL) > 0)
         opens_run[:1] = True
         runs = self._encode_whole(_strings(data, bounds[np.append(opens_run, True)]))
         token_ends = pc.cumulative_sum(pc.take(self._token_bytes, runs.values)).to_numpy()

@@ -62,7 +62,7 @@ def test_cutting_texts_into_pieces_changes_no_id(name, seed, more):
     assert encoded(TextEncoder(tokenizer_path(name)), texts) == plain_ids(texts, name)
 
 
-@pytest.mark.parametrize("texts", [[], [None], ["", None], [" ", "a", "\n", "\n", "b"]], ids=str)
+@pytest.mark.parametrize("texts", [[], [None], ["", None], [" ", "a\n", "\n", "b"]], ids=str)
 def test_batches_of_tiny_texts_are_encoded_too(texts):
     assert encoded(TextEncoder(tokenizer_path()), texts) == plain_ids(texts)
 
