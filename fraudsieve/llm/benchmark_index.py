@@ -125,8 +125,8 @@ class BenchmarkIndex:
 
         found = []
         for (text, item), expected in self._candidates(words, bounds).items():
-            pattern, own = self.items[item].values.to_numpy(), words[bounds[text] : bounds[text + 1]]
-            found += [(text, *match, item) for match in self._verify(pattern.tolist(), own, expected)]
+            pattern, own = self.items[item].as_py(), words[bounds[text] : bounds[text + 1]]
+            found += [(text, *match, item) for match in self._verify(pattern, own, expected)]
         text, start, end, edits, item = np.array(sorted(found), np.int64).reshape(-1, 5).T
         fields = [self.item_ids.take(item), edits, start, end]
         matches = pa.StructArray.from_arrays(fields, fields=list(MATCH_TYPE))
@@ -147,7 +147,7 @@ class BenchmarkIndex:
 
     def _verify(
         self, pattern: list[int], words: np.ndarray, expected: set[int]
-    ) -> Iterator[tuple[int, int, int]]:
+    ) -> set[tuple[int, int, int]]:
         """``start, end, edits`` of the best copy in each stretch around the expected starts."""
         allowed, stretches = self.settings.allowed_edits(len(pattern)), []
         for start in sorted(expected):
@@ -160,7 +160,7 @@ class BenchmarkIndex:
             edits, start, end = closest_span(pattern, words[low:high].tolist())
             if edits <= allowed:
                 found.add((low + start, low + end, edits))
-        return iter(found)
+        return found
 
     def _pair_slots(self, words: np.ndarray) -> np.ndarray:
         pairs = (words[:-1] << 32 | words[1:]).view(np.uint64)

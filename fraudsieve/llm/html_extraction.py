@@ -66,16 +66,29 @@ def main_text(html: str) -> str:
     furniture = _furniture(elements)
     blocks = [block for block in blocks if block.element not in furniture]
     scores = _Scores(elements, blocks)
-    best = scores.widened(max(elements, key=scores.of))
-    if not scores.of(best):
+    top = max(elements, key=scores.of)
+    if not scores.of(top):
         return ""
+    article = _enclosing_article(top)
+    best = scores.with_wrappers(article or top)
+    enough = max(_SIBLING_SHARE * scores.of(top), _SIBLING_POINTS)
+
+    def continues(sibling: Element) -> bool:
+        """A declared article is complete, unless another just like it stands beside it."""
+        style = best.attributes.get("class")
+        is_alike = (sibling.tag, sibling.attributes.get("class")) == (best.tag, style)
+        if article or best.tag == "main":
+            return is_alike and scores.of(sibling) >= enough
+        is_part = sibling.tag in _PARTS_OF_PROSE or is_alike and (style or best.tag == "section")
+        is_prose = is_part and scores.link_share(sibling) < _PROSE_LINK_SHARE
+        return is_prose or scores.of(sibling) >= enough
 
     kept = {best}
     for element in elements:
         if element.parent in kept:
             if element.tag in _PARAGRAPHS or scores.link_share(element) < _MENU_LINK_SHARE:
                 kept.add(element)
-        elif element.parent is best.parent and scores.continues(best, element):
+        elif element.parent is best.parent and continues(element):
             kept.add(element)
     return "\n".join(block.text for block in blocks if block.element in kept)
 
@@ -103,26 +116,11 @@ class _Scores:
         """The share of the text below an element that lies in links."""
         return self._link_chars[element] / max(self._chars[element], 1)
 
-    def widened(self, best: Element) -> Element:
-        """The article around the best container, if any, with all wrappers that add no text."""
-        widest = best
-        while widest and widest.tag != "article":
-            widest = widest.parent
-        widest = widest or best
-        while widest.parent and self._chars[widest.parent] == self._chars[widest]:
-            widest = widest.parent
-        self._points[widest] = max(self._points[widest], self._points[best])
-        return widest
-
-    def continues(self, best: Element, sibling: Element) -> bool:
-        """Whether a sibling of the best container is more of its article."""
-        if self.of(sibling) >= max(_SIBLING_SHARE * self.of(best), _SIBLING_POINTS):
-            return True
-        style = best.attributes.get("class")
-        is_alike = bool(style) and (best.tag, style) == (sibling.tag, sibling.attributes.get("class"))
-        is_loose_prose = sibling.tag in _PARTS_OF_PROSE and best.tag not in ("article", "main")
-        is_part = is_alike or is_loose_prose or sibling.tag == best.tag == "section"
-        return is_part and self.link_share(sibling) < _PROSE_LINK_SHARE
+    def with_wrappers(self, element: Element) -> Element:
+        """The outermost ancestor that holds no more text than the element."""
+        while element.parent and self._chars[element.parent] == self._chars[element]:
+            element = element.parent
+        return element
 
     def _pass_up(self, element: Element, points: float) -> None:
         container = element.parent if element.tag in _PARAGRAPHS else element
@@ -133,6 +131,12 @@ class _Scores:
             container = container.parent
 
 
+def _enclosing_article(element: Element | None) -> Element | None:
+    while element and element.tag != "article":
+        element = element.parent
+    return element
+
+
 def _furniture(elements: list[Element]) -> set[Element]:
     """The elements that are marked as furniture or lie in such a one.
 

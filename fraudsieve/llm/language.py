@@ -167,10 +167,9 @@ def _lettered_words(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced_by_text(batches):
         numbered, distinct = _lettered_words(batch["text"])
-        found = pa.table(
-            {"lang": batch["lang"].take(owners(numbered)), "feature": distinct.take(numbered.values)}
-        )
-        counts = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
+        langs, words = batch["lang"].take(owners(numbered)), distinct.take(numbered.values)
+        found = pa.table({"lang": langs, "feature": words})
+        counts = found.group_by(["lang", "feature"]).aggregate([([], "count_all")])
         yield from counts.rename_columns({"count_all": "count"}).to_batches()
 
 

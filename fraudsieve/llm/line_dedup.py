@@ -85,7 +85,8 @@ def _merge_windows(starts: Column, width: int) -> Column:
 
 
 def _covered(spans: Column) -> Column:
-    return F.flatten(F.transform(spans, lambda span: F.sequence(span.start_line, span.end_line - 1)))
+    runs = F.transform(spans, lambda span: F.sequence(span.start_line, span.end_line - 1))
+    return F.flatten(runs)
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

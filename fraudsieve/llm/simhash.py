@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fraudsieve.llm.batches import offsets_of, owners, ranges, slices
 from fraudsieve.llm.columns import document_key, let, pack, unpack, windows, words
@@ -74,7 +73,7 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
     lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
     hashes = F.transform(let(words(lowered), shingles), lambda shingle: F.xxhash64(shingle))
     hashed = docs.select(document_key().alias("document"), hashes)
-    return hashed.mapInArrow(vote, StructType([hashed.schema["document"]]).add("fingerprint", "long"))
+    return hashed.mapInArrow(vote, hashed.schema[:1].add("fingerprint", "long"))
 
 
 def group_near_duplicates(
@@ -97,7 +96,7 @@ def drop_near_duplicates(
     """One unchanged row for each group of ``group_near_duplicates``: that with the smallest id.
 
     Null ids come last, and a hash of the text settles equal ids. Of rows equal in id and text, any
-    one stays. Apart from those, texts are shuffled only if the ids to drop are too many to broadcast.
+    one stays. Other texts are shuffled only if the ids to drop are too many to broadcast.
     """
     exceptions = Lookup.of(
         _with_first_documents(docs, settings)
@@ -164,7 +163,7 @@ def _with_first_documents(docs: DataFrame, settings: SimHashSettings) -> DataFra
         .withColumn("component", F.coalesce("component", "fingerprint"))
     )
     firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
-    led = lookup_join(grouped.select("fingerprint", "component"), firsts, "component", "fingerprint")
+    led = lookup_join(grouped.drop("first", "rows"), firsts, "component", "fingerprint")
     labelled = lookup_join(prints, led.drop("component"), "fingerprint", "document", "left")
     return labelled.withColumn("first", F.coalesce("first", "document"))
 
@@ -186,7 +185,8 @@ def _majority_bits(hashes: pa.ListArray) -> np.ndarray:
     starts, half = offsets_of(counts)[voting], counts[voting] // 2
     prints = np.zeros(len(counts), np.int64)
     for bit in range(BITS):
-        prints[voting] |= (np.add.reduceat(values >> bit & 1, starts) > half).astype(np.int64) << bit
+        is_set = np.add.reduceat(values >> bit & 1, starts) > half
+        prints[voting] |= is_set.astype(np.int64) << bit
     return prints
 
 

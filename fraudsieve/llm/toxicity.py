@@ -52,12 +52,12 @@ class ToxicitySettings:
     The examples are a seeded sample of ``sample_bytes`` of labelled text, plus at most one whole
     text, which bounds the vocabulary and the index. A term is kept if the odds that an example
     with it is toxic are ``min_odds_ratio`` times the overall odds, with a margin of ``confidence``
-    standard deviations. A ratio of 0 keeps every term.
+    standard deviations. A ratio of 0 keeps every term that the examples have.
     """
 
     neighbours: int = 10
     sample_bytes: int = 128 << 20
-    min_odds_ratio: float = 3.0
+    min_odds_ratio: float = 2.0
     confidence: float = 3.0
     seed: int = 42
 
@@ -97,8 +97,9 @@ class ToxicityModel:
         found, bounds = [(np.empty(0, int), np.empty(0, int), np.empty(0))], vectors.bounds()
         for text in np.flatnonzero(np.diff(bounds)):
             cells = slice(bounds[text], bounds[text + 1])
-            nearest = self.index.nearest(vectors.term[cells], vectors.weight[cells], self.neighbours)
-            found.append((np.full(len(nearest[0]), text), *nearest))
+            terms, weights = vectors.term[cells], vectors.weight[cells]
+            examples, cosines = self.index.nearest(terms, weights, self.neighbours)
+            found.append((np.full(len(examples), text), examples, cosines))
         return map(np.concatenate, zip(*found, strict=True))
 
 
@@ -158,8 +159,8 @@ def _terms_of(words: pa.Array) -> pa.ListArray:
         sources.append(np.flatnonzero(letters >= length))
         stems = pc.utf8_slice_codeunits(words.take(sources[-1]), 0, length)
         terms.append(pc.binary_join_element_wise(stems, "*", ""))
-    word = np.concatenate(sources)
-    return lists_of(pa.concat_arrays(terms).take(np.argsort(word, kind="stable")), np.bincount(word))
+    word, flat = np.concatenate(sources), pa.concat_arrays(terms)
+    return lists_of(flat.take(np.argsort(word, kind="stable")), np.bincount(word))
 
 
 def _draw_examples(labelled: DataFrame, settings: ToxicitySettings) -> DataFrame:
@@ -229,8 +230,9 @@ def _with_term_counts(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
 
     def counted(texts: pa.Array) -> pa.StructArray:
         counts, _ = count_terms(texts, vocabulary)
-        lists = (lists_of(cells, np.diff(counts.bounds())) for cells in (counts.term, counts.weight))
-        return pa.StructArray.from_arrays(list(lists), ["terms", "counts"])
+        lengths = np.diff(counts.bounds())
+        lists = [lists_of(counts.term, lengths), lists_of(counts.weight, lengths)]
+        return pa.StructArray.from_arrays(lists, ["terms", "counts"])
 
     schema = "terms array<long>, counts array<long>"
     return with_fields(docs, map_texts(docs.sparkSession, counted, schema))
@@ -241,8 +243,8 @@ def _inverse_document_frequencies(corpus: DataFrame, vocabulary: pa.Array) -> np
     # Every document also gets a term beyond the vocabulary, so that one pass counts them too.
     terms = F.explode(F.array_append("terms", F.lit(len(vocabulary)).cast("long")))
     held = _with_term_counts(corpus.select("text"), vocabulary).select(terms.alias("term"))
-    counts = held.groupBy("term").count().toArrow()
-    holders = np.bincount(counts["term"].to_numpy(), counts["count"].to_numpy(), len(vocabulary) + 1)
+    term, count = map(np.asarray, held.groupBy("term").count().toArrow().columns)
+    holders = np.bincount(term, count, len(vocabulary) + 1)
     return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
 
 
@@ -255,5 +257,5 @@ def _index_examples(
     terms, counts, ids = (rows[name].combine_chunks() for name in ("terms", "counts", "doc_id"))
     cells = (owners(terms), terms.flatten().to_numpy(), counts.flatten().to_numpy())
     index = BlockMaxIndex.of(SparseRows(len(rows), *cells).tf_idf(idf), len(vocabulary))
-    is_toxic = rows["toxic"].to_numpy()
-    return ToxicityModel(vocabulary, idf, index, ids, is_toxic, settings.neighbours, Sigmoid.fit([]))
+    is_toxic, uncalibrated = rows["toxic"].to_numpy(), Sigmoid.fit([])
+    return ToxicityModel(vocabulary, idf, index, ids, is_toxic, settings.neighbours, uncalibrated)

@@ -15,7 +15,7 @@ from tests.comparison import physical_plan, tuples
 ONE = "The river rose in the night, and by morning, as all had feared, the lower fields were gone."
 TWO = "Nobody was hurt, though the mill, the bridge and two barns will need months of repair."
 TALK = "<p>" + "What a story, truly, I remember the last flood, and the one before, so well. " * 9
-MENU = "".join(f'<li><a href="/{no}">Section {no}, with news, views and more</a>' for no in range(9))
+MENU = "".join(f'<li><a href="/{no}">Section {no}, with news and views</a>' for no in range(9))
 STORY = f"<p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
 
 LAYOUTS = {
@@ -29,12 +29,14 @@ LAYOUTS = {
     f'<div class="part"><p>{TWO}</div>',
     "sections": f"<article><section><div><p>{ONE}</div></section><h2>Yes.</h2>"
     f"<section><ul><li>{TWO}</ul></section></article>",
-    "intruders": f'<article><p>{ONE}<script>var t="</p>";</script><div class="share-bar">Share</div>'
+    "intruders": f'<article><p>{ONE}<script>var t="</p>";</script><div class="share">Share</div>'
     f"<ul>{MENU}</ul><p hidden>Hush<p>Yes.<button>Like</button><form>{TALK}</form><!-- x -->"
     f'<style>p{{}}</style><p>{TWO}<span style="display: none">a <span>b</span> c</span></article>',
     "line breaks": f"<div>{ONE}<br><br>Yes.<br>{TWO}</div>",
     "unclosed": f"<html><head><title>T</title><body><div><p><b>{ONE}<p>Yes.</i></span><p>{TWO}",
+    "unnamed comments": f"<article>{STORY}</article><div><div>{TALK[:160]}</div></div><p>{ONE}",
 }
+TAGS = re.findall("<[^>]*>", " ".join(LAYOUTS.values()))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -57,7 +59,7 @@ def test_the_headline_stays(page):
 
 
 def test_references_are_decoded_and_white_space_is_tidied():
-    page = f'<p>\n a&amp;b &lt;p&gt;\t&#233;&#x1F600;&nbsp; <a href="/">li</a>nk &#{"9" * 5000}; </p>'
+    page = f'<p>\n a&amp;b &lt;p&gt;\t&#233;&#x1F600;&nbsp; <a href="/">li</a>nk &#{"9" * 5000}; '
     assert main_text(page) == "a&b <p> é😀 link �"
 
 
@@ -69,7 +71,7 @@ def test_long_and_deep_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + f"<p>{ONE}" * 20_000) == "\n".join([ONE] * 20_000)
 
 
-@given(st.lists(st.sampled_from(re.findall("<[^>]*>", " ".join(LAYOUTS.values()))) | st.text("<![&#;a ")))
+@given(st.lists(st.sampled_from(TAGS) | st.text("<![&#;a ")))
 def test_any_markup_gives_tidy_lines(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

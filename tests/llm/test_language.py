@@ -36,7 +36,8 @@ def word_gains(word: str) -> list[float]:
         for _, text, lang in LESSONS:
             counts[lang].update(part for known in text.split() for part in features(known, length))
         unseen = 0.1 / max(seen.total() for seen in counts.values())
-        if known := [part for part in features(word, length) if sum(counts.values(), Counter())[part]]:
+        anywhere = set().union(*counts.values())
+        if known := [part for part in features(word, length) if part in anywhere]:
             return [
                 fmean(math.log(max(seen[part] / seen.total(), unseen) / unseen) for part in known)
                 for seen in counts.values()
@@ -77,7 +78,8 @@ def test_texts_without_letters_are_undetermined_and_ties_go_first(spark, model):
 
 def test_a_model_of_nothing_determines_nothing(spark):
     docs = documents(spark, [(1, "words", None)], "lang string")
-    assert tuples(identify_language(docs, fit_language_model(docs))) == [(1, "words", None, "und", 0)]
+    found = identify_language(docs, fit_language_model(docs))
+    assert tuples(found) == [(1, "words", None, "und", 0)]
 
 
 def test_the_query_is_right_on_held_out_documents(spark, sample_dir):

@@ -66,7 +66,8 @@ def test_the_mix_follows_the_plan_and_the_seed_but_not_the_layout(spark, rows):
         planned[doc_id] += copies
 
     def mixed(rows, seed):
-        return Counter(row.doc_id for row in mix_sources(rows, weights, MixBudget(seed=seed)).collect())
+        mix = mix_sources(rows, weights, MixBudget(seed=seed))
+        return Counter(row.doc_id for row in mix.collect())
 
     assert mixed(docs.repartition(7), MixBudget.seed) == planned
     assert mixed(docs, 1) != planned

@@ -18,7 +18,8 @@ def base_counts(text: str) -> dict[str, int]:
     lines = [line for line in text.split("\n") if re.search(WORD, line)]
     phrases = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     times = Counter(phrases)
-    repeated = {at + no for at, phrase in enumerate(phrases) if times[phrase] > 1 for no in range(5)}
+    starts = [at for at, phrase in enumerate(phrases) if times[phrase] > 1]
+    repeated = {at + no for at in starts for no in range(5)}
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),

@@ -37,7 +37,8 @@ def term_counts(text: str) -> Counter:
 @pytest.mark.parametrize(("block_rows", "k"), [(1, 1), (4, 3), (64, 10), (8, 5000)])
 def test_the_index_finds_the_exact_neighbours(block_rows, k):
     random = np.random.default_rng(6)
-    counts = random.integers(1, 3, (2000, 40)) * (random.random((2000, 40)) < 0.4 / np.arange(1, 41))
+    has_term = random.random((2000, 40)) < 0.4 / np.arange(1, 41)
+    counts = random.integers(1, 3, has_term.shape) * has_term
     vectors = counts / np.linalg.norm(counts, axis=1, keepdims=True).clip(1)
     index = index_of(vectors[200:], block_rows)
     for query in vectors[:200]:
@@ -62,20 +63,23 @@ def test_calibration_recovers_a_curve_and_never_falls():
     fitted = Sigmoid.fit(zip(votes, shares * 10**6, [10**6] * 11, strict=True))
     assert fitted(votes) == pytest.approx(shares, abs=1e-4)
     assert Sigmoid.fit([(0.0, 90, 100), (1.0, 10, 100)])(votes) == pytest.approx(0.5)
-    assert Sigmoid.fit([(0.0, 0, 10**6), (1.0, 50, 50)])(np.array([0, 1])).round(2).tolist() == [0, 1]
+    separated = Sigmoid.fit([(0.0, 0, 10**6), (1.0, 50, 50)])
+    assert separated(np.array([0, 1])).round(2).tolist() == [0, 1]
 
 
 def test_evidence_is_the_nearest_examples_by_tf_idf(strained_spark):
     texts = [prose(seed, 30) for seed in range(90)]
-    docs = documents(strained_spark, [(no, text, no % 2) for no, text in enumerate(texts)], "toxic int")
+    rows = [(no, text, no % 2) for no, text in enumerate(texts)]
+    docs = documents(strained_spark, rows, "toxic int")
     settings = ToxicitySettings(neighbours=3, min_odds_ratio=0)
-    found = by_id(score_toxicity(docs, fit_toxicity_model(docs.where("doc_id < 70"), docs, settings)))
+    model = fit_toxicity_model(docs.where("doc_id < 70"), docs, settings)
+    found = by_id(score_toxicity(docs, model))
 
     counts = list(map(term_counts, texts))
     holders = Counter(term for own in counts for term in own)
     vocabulary = set().union(*counts[:70])
     idf = {term: 1 + math.log((1 + len(texts)) / (1 + holders[term])) for term in vocabulary}
-    vectors = np.array([[own[t] and (1 + math.log(own[t])) * idf[t] for t in idf] for own in counts])
+    vectors = np.array([[tf[t] and (1 + math.log(tf[t])) * idf[t] for t in idf] for tf in counts])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     for doc_id, cosines in enumerate(vectors @ vectors[:70].T):
         best, evidence = np.argsort(-cosines)[:3], found[doc_id].evidence
