@@ -1,15 +1,17 @@
 """Token ids for a batch of texts, from a vocabulary file of the ``tokenizers`` library.
 
-A plain byte-level tokenizer starts afresh at the last white space before a word. Texts are cut
-there and each distinct piece is encoded once, which gives the same ids in a third of the time.
-Any other tokenizer gets the texts whole.
+A plain byte-level tokenizer starts afresh at the last white space before a word, and at a full stop
+or comma after a letter. Texts are cut there and each distinct piece is encoded once, which gives
+the same ids in a quarter of the time. Any other tokenizer gets the texts whole.
 """
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from fraudsieve.llm.batches import lists_of, offsets_of, substitute, text_slices
 # First bytes of UTF-8 characters that may be white space: ASCII controls and the space itself,
 # U+0085 and U+00A0, U+1680, U+2000 to U+205F, and U+3000.
 _MAY_START_WHITE_SPACE = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 
 _BYTES_PER_CALL = 1 << 16
 _BYTES_PER_SCAN = 1 << 20
@@ -97,26 +100,28 @@ class TextEncoder:
         return list(map(lists_of, numbers, counts)), coded.dictionary
 
     def _may_cut(self, data: np.ndarray) -> np.ndarray:
-        """For each byte and the end, whether it is a space or line break just before a word."""
+        """For each byte and the end, whether the tokenizer is sure to start afresh there."""
         gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
         may_cut = np.zeros(len(data) + 1, bool)
         may_cut[gaps] = self._starts_word[data[gaps + 1]]
+        may_cut[stops] = _IS_LETTER[data[stops - 1]]
         return may_cut
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
-    """Whether the tokens spell out a text's bytes, and none reaches over the gap before a word."""
+    """Whether the tokens spell out a text's bytes, and none reaches over a cut."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
-    takes_white_space = (
-        token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+    spans_a_cut = (
+        token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
         for token in settings["added_tokens"]
     )
     return (
         (splitter.get("type"), model.get("type", "BPE")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not (settings["normalizer"] or splitter["add_prefix_space"])
-        and not (any(map(model.get, extras)) or any(takes_white_space))
+        and not (any(map(model.get, extras)) or any(spans_a_cut))
         and model["vocab"].keys() >= set(ByteLevel.alphabet())
     )
 

@@ -17,7 +17,7 @@ from fraudsieve.llm.wavelet import WaveletMatrix
 from tests.comparison import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tokenizer_path
 
-TRICKY_PIECES = [" ", "  ", "\n", "\xa0", "　", "\x85", "'s", "'", "a", "é", "1", "<|endoftext|>"]
+TRICKY_PIECES = [*" \n\xa0\u3000\x85'.,aé1", "  ", "'s", "<|endoftext|>"]
 
 
 def plain_ids(texts: list[str | None], name: str = TOKENIZER_FILE) -> list[list[int]]:
