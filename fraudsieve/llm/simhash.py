@@ -27,6 +27,7 @@ from fraudsieve.sources.workspace import stage
 
 BITS = 64
 
+_EDGES = "node long, neighbour long"
 _HASHES_AT_ONCE = 1 << 15
 _COMPARISONS_AT_ONCE = 1 << 20
 
@@ -146,7 +147,8 @@ def link_fingerprints(fingerprints: DataFrame, settings: SimHashSettings) -> Dat
             for part in slices(seekers.astype(np.int64) * members, _COMPARISONS_AT_ONCE):
                 yield _spanning_links(*batch[part].columns, settings.max_distance)
 
-    return fetched.select("seekers", "members").mapInArrow(verify, "node long, neighbour long")
+    # A repeated task may choose another forest, and a shuffle could mix parts of the two.
+    return stage(fetched.select("seekers", "members").mapInArrow(verify, _EDGES))
 
 
 def _with_first_documents(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
