@@ -20,8 +20,8 @@ ODD_TEXTS = (
     "one",
     "Two WORDS",
     "12 345 !?",
-    "no\xa0break here \x85 \x1c and\x00nul",
-    "İstanbul ΟΔΟΣ Straße é ́",
+    "no\xa0break\u2003here \x85 \x1c and\x00nul",
+    "İstanbul ΟΔΟΣ Straße e\u0301 \u0301",
     "漢字かな交じり文 😀😀 𝒳",
 )
 

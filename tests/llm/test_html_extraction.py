@@ -60,7 +60,7 @@ def test_the_headline_stays(page):
 
 def test_references_are_decoded_and_white_space_is_tidied():
     page = f'<p>\n a&amp;b &lt;p&gt;\t&#233;&#x1F600;&nbsp; <a href="/">li</a>nk &#{"9" * 5000}; '
-    assert main_text(page) == "a&b <p> é😀 link �"
+    assert main_text(page) == "a&b <p> é😀 link \ufffd"
 
 
 def test_the_first_of_equal_containers_wins():

@@ -46,7 +46,7 @@ def assert_meets_targets(rows: list) -> None:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     draw = random.Random(3)
-    sources = ["hot"] * 6 + ["Zed", "a", "é", "￿", "😀", "", None]
+    sources = ["hot"] * 6 + ["Zed", "a", "é", "\uffff", "😀", "", None]
     made = [(no, "w " * draw.randint(0, 50), draw.choice(sources)) for no in range(400)]
     return [*made, (400, None, "mute"), (None, "w w", "a"), (401, "w " * 3000, "long")]
 
