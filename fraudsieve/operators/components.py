@@ -1,6 +1,6 @@
 """Connected components of a graph whose nodes are 64-bit integers."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -37,8 +37,22 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Look
     return leaders.part(leaders.rows.toDF("node", "component"))
 
 
+def map_in_chunks(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, max_rows: int
+) -> DataFrame:
+    """Apply ``work`` to each task's consecutive rows, as many at a time as ``max_rows`` allows."""
+    batch_rows = int(rows.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+
+    def worked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, max(max_rows // max(batch_rows, 1), 1)):
+            held = pa.Table.from_batches(chunk).combine_chunks()
+            yield from map(work, held.to_batches(max_rows))
+
+    return rows.mapInArrow(worked, schema)
+
+
 def lowest_connected(pairs: np.ndarray, nodes: int) -> np.ndarray:
-    """For each of the nodes ``0 .. nodes - 1``, the lowest one that ``pairs`` (2 x n) link it to."""
+    """For each node from 0 to ``nodes - 1``, the lowest that ``pairs`` (2 x n) connect it to."""
     root = np.arange(nodes)
     while (root[pairs[0]] != root[pairs[1]]).any():
         np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
@@ -57,15 +71,8 @@ def _choose_leaders(edges: DataFrame, step: int, task_edges: int) -> DataFrame:
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(step), node)
 
-    batch_rows = int(edges.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
-
-    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, max(task_edges // max(batch_rows, 1), 1)):
-            held = pa.Table.from_batches(chunk).combine_chunks()
-            yield from map(_local_leaders, held.to_batches(task_edges))
-
     hashed = edges.select("node", "neighbour", priority("node"), priority("neighbour"))
-    candidates = hashed.mapInArrow(nominate, "node bigint, leader bigint")
+    candidates = map_in_chunks(hashed, _local_leaders, "node bigint, leader bigint", task_edges)
     return candidates.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))
 
 

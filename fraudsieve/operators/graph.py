@@ -5,22 +5,13 @@ paired with each other, so a device with a million users costs a million rows. S
 to shared storage: a lost executor repeats only the current one, and plans stay short.
 """
 
-from collections import defaultdict
-from functools import reduce
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.operators.components import connected_components
+from fraudsieve.operators.components import TASK_EDGES, connected_components
 from fraudsieve.operators.joins import Lookup, find_hot_keys, lookup_join, salted_join
 from fraudsieve.sources.workspace import materialize, stage
 
-# The most links or edges that a task holds in memory at once.
-TASK_LINKS = 500_000
-
-_HOPS_PER_SPLIT = 4
 _SPREAD_STEPS_PER_WRITE = 5
 
 
@@ -38,7 +29,7 @@ def shared_links(links: DataFrame) -> DataFrame:
     return lookup_join(links, shared, "device_id", spread_by="user_id")
 
 
-def connected_users(links: DataFrame, task_links: int = TASK_LINKS) -> Lookup:
+def connected_users(links: DataFrame, task_links: int = TASK_EDGES) -> Lookup:
     """``user_id, component`` of users who share a device. A component is named by some member."""
     stars = shared_links(links).select(
         F.col("user_id").alias("node"), F.col("first_user").alias("neighbour")
@@ -47,39 +38,6 @@ def connected_users(links: DataFrame, task_links: int = TASK_LINKS) -> Lookup:
     return components.part(components.rows.toDF("user_id", "component"))
 
 
-def nearest_sources(
-    links: DataFrame, sources: DataFrame, task_links: int = TASK_LINKS
-) -> DataFrame:
-    """``user_id, hops, source_user_id`` of users whom shared devices connect to ``sources``.
-
-    A breadth-first search from all sources at once, in which ties go to the smallest source.
-    Users leave the graph once reached. Every few hops, the pieces that the rest has fallen into
-    are searched to the end if they fit into a task, so a long chain does not cost a job per hop.
-    """
-    starts = sources.select("user_id", F.col("user_id").alias("source_user_id"))
-    pending = materialize(shared_links(links).drop("first_user"))
-    hot_users, hot_devices = find_hot_keys(pending, "user_id"), find_hot_keys(pending, "device_id")
-    smallest_source = F.min("source_user_id").alias("source_user_id")
-    is_reached = F.col("source_user_id").isNotNull()
-
-    reached, found = starts, [starts.withColumn("hops", F.lit(0))]
-    for hops in count():
-        marked = salted_join(pending, reached, "user_id", "device_id", hot_users, "left")
-        marked = stage(marked.withColumn("hops", F.lit(hops)))
-        if marked.where(is_reached).isEmpty():
-            break
-        if hops:
-            found.append(marked.where(is_reached).drop("device_id").distinct())
-        if (hops + 1) % _HOPS_PER_SPLIT == 0:
-            finished, marked = _search_small_pieces(marked, task_links)
-            found.append(finished)
-        pending = marked.where(~is_reached).select("user_id", "device_id")
-        devices = marked.where(is_reached).groupBy("device_id").agg(smallest_source)
-        touched = salted_join(pending, devices, "device_id", "user_id", hot_devices)
-        reached = touched.groupBy("user_id").agg(smallest_source)
-    return reduce(DataFrame.unionByName, found).select("user_id", "hops", "source_user_id")
-
-
 def spread_risk(links: DataFrame, own_rates: DataFrame, steps: int) -> DataFrame:
     """``user_id, risk`` of users who share a device, after ``steps`` of averaging.
 
@@ -115,49 +73,3 @@ def spread_risk(links: DataFrame, own_rates: DataFrame, steps: int) -> DataFrame
         if step % _SPREAD_STEPS_PER_WRITE == 0:
             risks = stage(risks)
     return risks
-
-
-def _search_small_pieces(marked: DataFrame, task_links: int) -> tuple[DataFrame, DataFrame]:
-    """The users found in connected pieces of up to ``task_links``, and the links of larger ones.
-
-    A piece that the search has not entered can never be reached, and is in neither.
-    """
-    pieces = connected_users(marked.select("user_id", "device_id"), task_links)
-    placed = stage(lookup_join(marked, pieces, "user_id", "device_id"))
-    entered = (
-        placed.groupBy("component")
-        .agg((F.count("*") <= task_links).alias("fits"), F.count("source_user_id").alias("entries"))
-        .where(F.col("entries") > 0)
-    )
-    sized = lookup_join(placed, entered, "component", "user_id")
-    finished = sized.where("fits").groupBy("component")
-    return (
-        finished.applyInArrow(_search_piece, "user_id bigint, hops int, source_user_id bigint"),
-        sized.where(~F.col("fits")).select(marked.columns),
-    )
-
-
-def _search_piece(links: pa.Table) -> pa.Table:
-    devices_of, users_of, frontier = defaultdict(list), defaultdict(list), {}
-    for link in links.to_pylist():
-        devices_of[link["user_id"]].append(link["device_id"])
-        users_of[link["device_id"]].append(link["user_id"])
-        if link["source_user_id"] is not None:
-            frontier[link["user_id"]] = (link["hops"], link["source_user_id"])
-
-    # The queue starts in order of source and stays so within each hop, which settles the ties.
-    queue, nearest = sorted(frontier, key=frontier.get), dict(frontier)
-    for user in queue:
-        hops, source = nearest[user]
-        for device in devices_of[user]:
-            arrivals = [other for other in users_of.pop(device, ()) if other not in nearest]
-            nearest |= dict.fromkeys(arrivals, (hops + 1, source))
-            queue += arrivals
-    further = queue[len(frontier) :]
-    return pa.table(
-        {
-            "user_id": pa.array(further, pa.int64()),
-            "hops": pa.array([nearest[user][0] for user in further], pa.int32()),
-            "source_user_id": pa.array([nearest[user][1] for user in further], pa.int64()),
-        }
-    )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fraudsieve.functions.columns import sums
 from fraudsieve.functions.labels import binary_label
-from fraudsieve.operators.graph import connected_users, nearest_sources, spread_risk
+from fraudsieve.operators.graph import connected_users, spread_risk
+from fraudsieve.operators.hops import nearest_sources
 from fraudsieve.operators.joins import lookup_join
 from fraudsieve.operators.records import distinct_transactions
 from fraudsieve.sources import tables

@@ -2,10 +2,12 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
 import pytest
 
-from fraudsieve.operators.graph import connected_users, nearest_sources
+from fraudsieve.operators import hops
+from fraudsieve.operators.graph import connected_users
 from fraudsieve.sources.workspace import small_frame
 from tests.comparison import tuples
 
@@ -16,6 +18,8 @@ def chain(users: list[int]) -> list[tuple[int, str]]:
 
 LONG_CHAIN = random.Random(3).sample(range(1000, 2000), 301)
 CROWD = [(user, "kiosk") for user in range(3000, 3700)] + chain([3000, *range(4000, 4006)])
+CROWD += [(user, "mall") for user in (3001, *range(10_000, 13_000))]
+CROWD += chain([10_000, *random.Random(4).sample(range(5000, 6000), 200)])
 LINKS = [*chain(LONG_CHAIN), *CROWD, *chain([-1, -2, -3]), (9, "private")]
 SOURCES = [LONG_CHAIN[0], LONG_CHAIN[-1], 4005, 9]
 
@@ -31,8 +35,8 @@ def search(sources: list[int]) -> dict[int, tuple[int, int]]:
         offers = [(min(devices[d]), u) for u, d in LINKS if u not in nearest and d in devices]
         if not offers:
             return nearest
-        for (hops, source), user in sorted(offers):
-            nearest.setdefault(user, (hops + 1, source))
+        for (distance, source), user in sorted(offers):
+            nearest.setdefault(user, (distance + 1, source))
 
 
 @pytest.fixture
@@ -48,8 +52,11 @@ def test_components_are_whole(links):
     assert sorted(members.values(), key=min) == expected
 
 
-def test_hops_are_exact_in_pieces_that_fit_a_task_and_in_those_that_do_not(spark, links):
+def test_a_long_chain_on_a_crowd_is_searched_exactly_in_few_steps(spark, links):
     sources = small_frame(spark, zip(SOURCES), "user_id bigint")
     expected = sorted((user, *found) for user, found in search(SOURCES).items())
-    assert max(hops for _, hops, _ in expected) == 150
-    assert tuples(nearest_sources(links, sources, task_links=650)) == expected
+    assert max(distance for _, distance, _ in expected) == 208
+    scattered = links.repartition(8)
+    with patch.object(hops, "_offers", side_effect=hops._offers) as steps:
+        assert tuples(hops.nearest_sources(scattered, sources, task_links=650)) == expected
+    assert steps.call_count < 20
