@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.labels import binary_label
+from fraudsieve.operators.joins import Lookup
 from fraudsieve.operators.records import (
     DELIVERY_ORDER,
     VERDICT_ORDER,
@@ -37,7 +38,8 @@ def store_history(history: DataFrame, path: str) -> KeyedTable:
 
 def merge_feed(table: KeyedTable, feed: DataFrame) -> None:
     """Upsert the latest deliveries. They replace every column but a known label."""
-    stored = table.read("flagged_fraud", "outcome")
+    delivered = Lookup.of(feed.select("txn_id").distinct())
+    stored = table.read("flagged_fraud", "outcome", matching=delivered)
     was_in_history = F.col("outcome").isin("kept", "updated")
     table.upsert(
         latest(feed, ["txn_id"], DELIVERY_ORDER)
@@ -65,8 +67,8 @@ def store_labels(history: DataFrame, path: str) -> KeyedTable:
 
 def merge_verdicts(table: KeyedTable, verdicts: DataFrame) -> None:
     """Relabel stored transactions by their final verdicts; ignore verdicts on any others."""
-    decided = final_verdicts(verdicts).withColumnRenamed("verdict_label", "new_label")
-    table.upsert(table.read("old_label").join(decided, "txn_id"))
+    decided = Lookup.of(final_verdicts(verdicts).withColumnRenamed("verdict_label", "new_label"))
+    table.upsert(table.read("old_label", matching=decided).join(decided.rows, "txn_id"))
 
 
 def run_feed_merge(spark: SparkSession, data_dir: str, store_path: str) -> DataFrame:

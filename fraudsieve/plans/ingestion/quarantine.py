@@ -36,10 +36,15 @@ def quarantine_job(rows: DataFrame, usable_path: str, quarantine_path: str) -> D
 
 
 def run_quarantine(
-    spark: SparkSession, input_path: str, usable_path: str, quarantine_path: str
+    spark: SparkSession,
+    input_path: str,
+    usable_path: str,
+    quarantine_path: str,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Separate the usable and the unusable transactions of CSV or Parquet files."""
-    return quarantine_job(read_transactions(spark, input_path), usable_path, quarantine_path)
+    rows = read_transactions(spark, input_path, multi_line=multi_line)
+    return quarantine_job(rows, usable_path, quarantine_path)
 
 
 def quarantine_unusable_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 from fraudsieve.functions.csv_text import VALUE_TYPES, narrowest_type
 from fraudsieve.functions.labels import binary_label
 from fraudsieve.functions.times import event_date
-from fraudsieve.operators.joins import Lookup
+from fraudsieve.operators.joins import Lookup, lookup_join
 from fraudsieve.operators.uploads import (
     ACCEPTED,
     BAD_NUMBER,
@@ -22,10 +23,12 @@ from fraudsieve.operators.uploads import (
     parse_lines,
 )
 from fraudsieve.schema import TRANSACTIONS, UPLOAD_LINES
-from fraudsieve.sources import filesystem, tables
-from fraudsieve.sources.text_files import number_lines, scan_lines
-from fraudsieve.sources.workspace import discarding_scratch, stage
+from fraudsieve.sources import tables
+from fraudsieve.sources.keyed_table import KeyedTable
+from fraudsieve.sources.text_files import TextFiles, number_lines
+from fraudsieve.sources.workspace import small_frame
 
+_FILES_PER_LOAD = 10_000
 _PARSED_LINES = StructType([*UPLOAD_LINES, *TRANSACTIONS]).add("status", "string")
 _LEDGER = (
     "file_name string, accepted_rows bigint, rejected_lines bigint, frauds bigint, last_date date"
@@ -36,8 +39,9 @@ _LEDGER = (
 class UploadStore:
     """Loaded uploads: accepted transactions, quarantined lines and a ledger of files.
 
-    A load writes all three to one new folder and then marks it. A file is therefore either
-    loaded in full and in the ledger, or not at all, and loading it again adds nothing.
+    A load writes its lines to a new folder, and then enters its files in the ledger, which alone
+    makes them count. A file is therefore either loaded in full or not at all, and loading it again
+    adds nothing. Files are told apart by their paths below the input's root.
     """
 
     spark: SparkSession
@@ -45,52 +49,68 @@ class UploadStore:
 
     def load(self, lines: DataFrame) -> None:
         """Load those files of ``file_name, line_no, line_text`` that are not in the ledger yet."""
-        headers = Lookup.of(file_headers(lines).join(self.ledger(), "file_name", "left_anti"))
+        headers = self.new_files(file_headers(lines))
         if headers.rows.isEmpty():
             return
-        folder = f"{self.path}/{uuid.uuid4().hex}"
-        parsed = parse_lines(lines, headers).where(F.col("status") != SKIPPED)
-        parsed.write.parquet(f"{folder}/lines")
-        written = self.spark.read.schema(_PARSED_LINES).parquet(f"{folder}/lines")
-        written.groupBy("file_name").agg(
+        load = f"lines-{uuid.uuid4().hex}"
+        folder = f"{self.path}/lines/load={load}"
+        parse_lines(lines, headers).where(F.col("status") != SKIPPED).write.parquet(folder)
+        written = self.spark.read.schema(_PARSED_LINES).parquet(folder)
+        entries = written.groupBy("file_name").agg(
             F.count_if(F.col("status") == ACCEPTED).alias("accepted_rows"),
             F.count_if(F.col("status").isin(MALFORMED, BAD_NUMBER)).alias("rejected_lines"),
             F.sum(binary_label()).alias("frauds"),
             F.max(event_date()).alias("last_date"),
-        ).write.parquet(f"{folder}/ledger")
-        filesystem.mark(self.spark, folder)
+        )
+        self._ledger.upsert(entries.withColumn("load", F.lit(load)))
 
-    def load_scanned(self, scanned: DataFrame) -> None:
-        """The same for files as ``scan_lines`` reads them."""
-        with discarding_scratch(self.spark):
-            self.load(stage(number_lines(scanned)))
+    def new_files(self, files: DataFrame) -> Lookup:
+        """Those rows of a table with one per ``file_name`` that are not in the ledger yet."""
+        offered = Lookup.of(files)
+        if not self._ledger.exists():
+            return offered
+        loaded = Lookup(self._ledger.read_all_versions().select("file_name"), is_small=False)
+        known = loaded.narrowed_to(offered, "file_name").rows
+        return Lookup.of(offered.rows.join(known, "file_name", "left_anti"))
 
     def transactions(self) -> DataFrame:
         """The accepted lines: ``file_name, line_no`` and the typed transaction columns."""
-        accepted = self._read("lines", _PARSED_LINES).where(F.col("status") == ACCEPTED)
+        accepted = self._lines().where(F.col("status") == ACCEPTED)
         return accepted.select("file_name", "line_no", *TRANSACTIONS.names)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines: ``file_name, line_no, line_text, reason``."""
-        lines = self._read("lines", _PARSED_LINES)
-        rejected = lines.where(F.col("status").isin(MALFORMED, BAD_NUMBER))
+        rejected = self._lines().where(F.col("status").isin(MALFORMED, BAD_NUMBER))
         return rejected.select(*UPLOAD_LINES.names, F.col("status").alias("reason"))
 
     def ledger(self) -> DataFrame:
         """Per loaded file: accepted rows, rejected lines, frauds and the last event date."""
-        return self._read("ledger", _LEDGER)
+        if not self._ledger.exists():
+            return small_frame(self.spark, [], _LEDGER)
+        return self._ledger.read_all_versions().drop("load")
+
+    @property
+    def _ledger(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/ledger", ["file_name"], ["load"])
 
-    def _read(self, table: str, schema: StructType | str) -> DataFrame:
-        loads = filesystem.marked_folders(self.spark, self.path)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{x}/{table}" for x in loads))
+    def _lines(self) -> DataFrame:
+        if not self._ledger.exists():
+            return small_frame(self.spark, [], _PARSED_LINES.toDDL())
+        lines = self.spark.read.schema(_PARSED_LINES).parquet(f"{self.path}/lines")
+        loads = self._ledger.read_all_versions().select("load").distinct()
+        return lookup_join(lines, loads, "load", "line_no", "left_semi")
 
 
 def run_upload_ingestion(
     spark: SparkSession, input_path: str, store_path: str, chunked: bool = False
 ) -> DataFrame:
-    """Load the CSV files that are new to a store, and return all transactions in it."""
-    store = UploadStore(spark, store_path)
-    store.load_scanned(scan_lines(spark.read, input_path, chunked))
+    """Load the CSV files that are new to a store, and return all transactions in it.
+
+    Files that are in the ledger already are not even opened.
+    """
+    store, files = UploadStore(spark, store_path), TextFiles(spark, input_path, chunked)
+    for group in batched(store.new_files(files.listing()).rows.toLocalIterator(), _FILES_PER_LOAD):
+        store.load(number_lines(files.scan(uris=[uri for file in group for uri in file.uris])))
     return store.transactions()
 
 

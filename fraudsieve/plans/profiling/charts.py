@@ -41,12 +41,14 @@ def profile_job(rows: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def run_profile(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def run_profile(
+    spark: SparkSession, input_path: str, output_path: str, multi_line: bool = False
+) -> DataFrame:
     """Profile CSV or Parquet transactions, replacing one Parquet data set per chart.
 
     Returns what was saved, stacked as ``series, bucket, label, lower_edge, upper_edge, value``.
     """
-    rows = read_transactions(spark, input_path, PROFILED_COLUMNS)
+    rows = read_transactions(spark, input_path, PROFILED_COLUMNS, multi_line)
     if not is_parquet(spark, input_path):
         # Each series would otherwise parse the whole text again.
         rows = stage(rows.select(*PROFILED_COLUMNS))

@@ -1,6 +1,5 @@
 """Scoring the whole history with a saved forest, at once or as a resumable backfill."""
 
-import math
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +12,13 @@ from fraudsieve.models.forest_scores import CHALLENGER, saved_forest
 from fraudsieve.operators.features import usable_inputs
 from fraudsieve.operators.records import distinct_transactions
 from fraudsieve.operators.reshape import computed_once
-from fraudsieve.sources import tables
+from fraudsieve.schema import IDS
+from fraudsieve.sources import filesystem, tables
 from fraudsieve.sources.dated_table import DatedTable
 from fraudsieve.sources.workspace import scratch_folder
 
+DATES_PER_COMMIT = 7
+
 _DAILY_SCORES = (
     "txn_id bigint, user_id bigint, device_id string, "
     "prediction_class string, fraud_probability double, event_date date"
@@ -25,12 +27,7 @@ _DAILY_SCORES = (
 
 def classify_transactions(rows: DataFrame, forest: Forest, *keep: str) -> DataFrame:
     """The ids, ``keep``, predicted class and fraud probability of each usable transaction."""
-    columns = ("user_id", "device_id", *keep)
-    scored = distinct_transactions(
-        usable_inputs(rows, "txn_id", *columns), *columns, fraud_probability=forest.probability()
-    )
-    predicted = probability_class("fraud_probability").alias("prediction_class")
-    return scored.select("txn_id", *columns, predicted, "fraud_probability")
+    return _classify_inputs(usable_inputs(rows, *IDS, *keep), forest, *keep)
 
 
 def daily_scores(spark: SparkSession, path: str) -> DatedTable:
@@ -38,19 +35,24 @@ def daily_scores(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, _DAILY_SCORES)
 
 
-def backfill(history: DataFrame, forest: Forest, store: DatedTable, passes: int = 2) -> None:
-    """Score the dates that the store lacks, newest first, in so many passes over the history.
+def backfill(
+    history: DataFrame, forest: Forest, store: DatedTable, dates_per_commit: int = DATES_PER_COMMIT
+) -> None:
+    """Score the dates that the store lacks, newest first, and commit so many of them at a time.
 
-    Each pass finishes its dates before the next begins, so a stop loses one pass at most. Rows of
-    other dates are dropped as they are read, before the rest of them is parsed.
+    The history is read once, to stage the inputs of those dates in a folder each. Every commit
+    then reads only its own folders, and a stop loses the scoring of one commit at most.
     """
-    dated = computed_once(history, event_date=event_date())
-    occurring = {row.event_date for row in dated.select("event_date").dropna().distinct().collect()}
-    missing = sorted(occurring - store.finished_dates(), reverse=True)
-    for dates in batched(missing, math.ceil(len(missing) / passes) or 1):
-        listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
-        rows = dated.where(f"event_date IN ({listed})")
-        store.replace(classify_transactions(rows, forest, "event_date"), dates)
+    spark, staged = history.sparkSession, scratch_folder(history.sparkSession, "by-date")
+    dated = computed_once(history, event_date=event_date()).dropna(subset="event_date")
+    unfinished = dated.where(~F.col("event_date").isin(sorted(store.finished_dates())))
+    inputs = usable_inputs(unfinished, *IDS, "event_date").hint("rebalance", "event_date")
+    inputs.write.parquet(staged, partitionBy="event_date")
+
+    reader = spark.read.schema(inputs.schema).option("basePath", staged)
+    folders = [f"{staged}/{name}" for name in filesystem.children(spark, staged) if "=" in name]
+    for group in batched(reversed(folders), dates_per_commit):
+        store.replace(_classify_inputs(reader.parquet(*group), forest, "event_date"))
 
 
 def run_backfill(
@@ -58,14 +60,14 @@ def run_backfill(
     data_dir: str,
     store_path: str,
     model_name: str = CHALLENGER,
-    passes: int = 2,
+    dates_per_commit: int = DATES_PER_COMMIT,
 ) -> DataFrame:
     """Start or resume a backfill of the history, and summarise each date in the store.
 
     Finished dates are never scored again, so each model needs a store of its own.
     """
     store, forest = daily_scores(spark, store_path), saved_forest(spark, data_dir, model_name)
-    backfill(tables.history(spark, data_dir), forest, store, passes)
+    backfill(tables.history(spark, data_dir), forest, store, dates_per_commit)
     return (
         store.read()
         .groupBy("event_date")
@@ -87,3 +89,10 @@ def score_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore the history with the challenger, into a new store."""
     return run_backfill(spark, data_dir, scratch_folder(spark, "backfill"))
+
+
+def _classify_inputs(inputs: DataFrame, forest: Forest, *keep: str) -> DataFrame:
+    columns = ("user_id", "device_id", *keep)
+    scored = distinct_transactions(inputs, *columns, fraud_probability=forest.probability())
+    predicted = probability_class("fraud_probability").alias("prediction_class")
+    return scored.select("txn_id", *columns, predicted, "fraud_probability")

@@ -1,6 +1,10 @@
 """Column groups and the declared schemas of the input tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql.types import (
+    DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -10,6 +14,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+IDS = ("txn_id", "user_id", "device_id")
+
 # The numeric and the categorical model inputs, each in the order of the feature vector.
 SUPPLIED_SCORES = ("anomaly_score", "fraud_risk_score")
 MEASURES = (
@@ -104,3 +110,17 @@ FOREST_NODES = StructType(
         StructField("seen_frauds", LongType()),
     ]
 )
+
+EXCHANGE_RATES = StructType(
+    [
+        StructField("rate_id", LongType()),
+        StructField("currency", StringType()),
+        StructField("rate_date", DateType()),
+        StructField("usd_per_unit", DoubleType()),
+    ]
+)
+
+
+def retyped(schema: StructType, types: Mapping[str, DataType]) -> StructType:
+    """The schema with other types for some of its columns."""
+    return StructType([StructField(f.name, types.get(f.name, f.dataType)) for f in schema])

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudsieve.sources import filesystem
+from fraudsieve.sources.manifest import Manifest
 from fraudsieve.sources.workspace import small_frame
 
 DATE_COLUMN = "event_date"
@@ -17,8 +18,8 @@ DATE_COLUMN = "event_date"
 class DatedTable:
     """Each date is served by the newest complete write that has it.
 
-    A write goes to a new folder and counts once that is marked. Readers therefore never see a
-    half-written date, and keep the old version while a date is being replaced. A table has one
+    A write goes to a new folder and counts once the manifest lists it. Readers therefore never see
+    a half-written date, and keep the old version while a date is being replaced. A table has one
     writer at a time.
     """
 
@@ -35,27 +36,29 @@ class DatedTable:
 
         Rebalancing gives a quiet date one file and spreads a busy one over many tasks.
         """
-        number = len(filesystem.marked_folders(self.spark, self.path))
-        folder = f"{self.path}/write={number:06d}-{uuid.uuid4().hex}"
-        rows.hint("rebalance", DATE_COLUMN).write.parquet(folder, partitionBy=DATE_COLUMN)
-        wanted = {f"{DATE_COLUMN}={day.isoformat()}" for day in dates}
-        for empty in wanted.difference(filesystem.children(self.spark, folder)):
-            filesystem.mark(self.spark, f"{folder}/{empty}")
-        filesystem.mark(self.spark, folder)
+        write = f"write={uuid.uuid4().hex}"
+        rebalanced = rows.hint("rebalance", DATE_COLUMN)
+        rebalanced.write.parquet(f"{self.path}/{write}", partitionBy=DATE_COLUMN)
+        folders = dict.fromkeys(map(date.isoformat, dates)) | {
+            name.partition("=")[2]: f"{write}/{name}"
+            for name in filesystem.children(self.spark, f"{self.path}/{write}")
+            if name.startswith(f"{DATE_COLUMN}=")
+        }
+        manifest = Manifest(self.spark, self.path)
+        manifest.publish(sorted((dict(manifest.entries()) | folders).items()))
 
     def read(self, *dates: date) -> DataFrame:
         """The rows of all finished dates, or of those given. No other date's files are listed."""
         current = self._current_folders()
-        folders = [current[day] for day in sorted(set(dates or current)) if day in current]
+        folders = [current[day] for day in sorted(set(dates or current)) if current.get(day)]
         if not folders:
             return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(f"{self.schema}, write string")
         return reader.option("basePath", self.path).parquet(*folders).drop("write")
 
-    def _current_folders(self) -> dict[date, str]:
+    def _current_folders(self) -> dict[date, str | None]:
+        """Each finished date's folder, or None if it has no rows."""
         return {
-            date.fromisoformat(name.partition("=")[2]): f"{self.path}/{write}/{name}"
-            for write in filesystem.marked_folders(self.spark, self.path)
-            for name in filesystem.children(self.spark, f"{self.path}/{write}")
-            if name.startswith(f"{DATE_COLUMN}=")
+            date.fromisoformat(day): folder and f"{self.path}/{folder}"
+            for day, folder in Manifest(self.spark, self.path).entries()
         }

@@ -5,7 +5,9 @@ marker file; readers ignore folders without one. That also holds on object store
 """
 
 import re
+from contextlib import closing
 from fnmatch import fnmatchcase
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -40,6 +42,26 @@ def mark(spark: SparkSession, folder: str, marker: str = COMMITTED) -> None:
     system.create(location).close()
 
 
+def is_marked(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is complete."""
+    system, location = locate(spark, f"{folder}/{COMMITTED}")
+    return system.exists(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
+    system, location = locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def marked_folders(spark: SparkSession, parent: str, marker: str = COMMITTED) -> list[str]:
     """The sorted names of the folders in ``parent`` that hold the marker."""
     system, pattern = locate(spark, f"{escape_glob(parent)}/*/{marker}")
@@ -51,6 +73,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def pattern_of(uri: str) -> str:
+    """A pattern that matches just the file with this ``_metadata.file_path``."""
+    return escape_glob(unquote(uri))
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,9 +1,9 @@
-"""The five Parquet tables of a data folder, checked against their declared schemas."""
+"""The Parquet tables of a data folder, checked against their declared schemas."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from fraudsieve import schema
 
@@ -37,9 +37,19 @@ def upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, f"{data_dir}/upload_lines.parquet", schema.UPLOAD_LINES)
 
 
+def forests_path(data_dir: str) -> str:
+    """Where a data folder keeps its saved forests."""
+    return f"{data_dir}/forest_nodes.parquet"
+
+
 def forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved forests, with one row for each node."""
-    return _read(spark, f"{data_dir}/forest_nodes.parquet", schema.FOREST_NODES)
+    return _read(spark, forests_path(data_dir), schema.FOREST_NODES)
+
+
+def exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes in dollars. A quote holds from its date until the currency's next one."""
+    return _read(spark, f"{data_dir}/exchange_rates.parquet", schema.EXCHANGE_RATES)
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], origin: str) -> None:
@@ -51,15 +61,22 @@ def require_columns(present: Iterable[str], required: Iterable[str], origin: str
 
 
 def conform(rows: DataFrame, declared: StructType) -> DataFrame:
-    """The declared columns with their declared spelling and type; absent ones are null."""
-    present = {name.lower(): f"`{name}`" for name in rows.columns}
-    return rows.selectExpr(
-        *(
-            f"try_cast({present.get(field.name.lower(), 'null')} "
-            f"AS {field.dataType.simpleString()}) AS `{field.name}`"
-            for field in declared
-        )
-    )
+    """The declared columns with their declared spelling and type; absent ones are null.
+
+    So is a value that does not fit its type, unless it is an id: reading that fails the job.
+    """
+    present = {field.name.lower(): field for field in rows.schema}
+
+    def converted(wanted: StructField) -> str:
+        found, kind = present.get(wanted.name.lower()), wanted.dataType.simpleString()
+        source = f"`{found.name}`" if found else "null"
+        value = f"try_cast({source} AS {kind})"
+        if wanted.name not in schema.IDS or not found or found.dataType == wanted.dataType:
+            return value
+        complaint = f"raise_error(concat('The {wanted.name} ', {source}, ' is no {kind}'))"
+        return f"coalesce({value}, if(string({source}) != '', {complaint}, null))"
+
+    return rows.selectExpr(*(f"{converted(field)} AS `{field.name}`" for field in declared))
 
 
 def _read(spark: SparkSession, path: str, declared: StructType) -> DataFrame:

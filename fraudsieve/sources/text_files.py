@@ -1,56 +1,101 @@
-"""Text files as numbered lines, without reading any file in a single task."""
+"""Text files as numbered lines, without reading any file in a single task.
 
-from pyspark.sql import DataFrame, DataFrameReader, Window
+A file is named by its path below the input's root, so equal names in different folders differ.
+With ``chunked``, each file is a folder of chunks that hold its lines in order of their names.
+"""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fraudsieve.operators.joins import lookup_join
+from fraudsieve.sources import filesystem
+from fraudsieve.sources.workspace import scratch_folder
 
+# Under these settings Spark neither splits files nor packs several into one task.
+_A_TASK_PER_FILE = dict.fromkeys(
+    ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), str(1 << 42)
+)
 
-def scan_lines(
-    reader: DataFrameReader | DataStreamReader, path: str, chunked: bool = False
-) -> DataFrame:
-    """Each line with its file's path, and the place of the split that holds it.
 
-    With ``chunked``, each file is a folder of chunks that hold its lines in order of their names.
-    """
-    chunk_path = F.col("_metadata.file_path")
-    file_path = F.regexp_replace(chunk_path, "/[^/]*+$", "") if chunked else chunk_path
-    return reader.text(path, lineSep="\n", recursiveFileLookup=chunked).select(
-        file_path.alias("file_path"),
-        F.col("_metadata.file_name").alias("chunk"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-    )
+class TextFiles:
+    """The files of an input path, which may be a file, a folder or a pattern."""
+
+    def __init__(self, spark: SparkSession, path: str, chunked: bool = False):
+        self._spark, self._path, self._chunked = spark, path, chunked
+
+    def listing(self) -> DataFrame:
+        """``file_name, uris`` of each file that has content. None of them is opened."""
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        by_name = reader.load(self._path).groupBy(self._file_name().alias("file_name"))
+        return by_name.agg(F.collect_list("_metadata.file_path").alias("uris"))
+
+    def scan(
+        self, reader: DataFrameReader | DataStreamReader | None = None, uris: Sequence[str] = ()
+    ) -> DataFrame:
+        """Each line of all files, or of ``uris``, with its file's name and its split's place."""
+        paths = [filesystem.pattern_of(uri) for uri in uris] or self._path
+        lines = (reader or self._spark.read).text(paths, lineSep="\n", recursiveFileLookup=True)
+        return lines.select(
+            self._file_name().alias("file_name"),
+            F.col("_metadata.file_name").alias("chunk"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        )
+
+    def _file_name(self) -> Column:
+        system, location = filesystem.locate(self._spark, self._path)
+        if system.isFile(location):
+            location = system.makeQualified(location).getParent()
+        root = re.sub(r"[^/]*[*?\[{].*", "", system.makeQualified(location).toUri().getPath())
+        depth, chunk = len(re.findall("[^/]+", root)), "/[^/]*" if self._chunked else ""
+        below_root = rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/(.*){chunk}$"
+        encoded = F.regexp_extract("_metadata.file_path", below_root, 1)
+        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Turn unshuffled ``scan_lines`` output into ``file_name, line_no, line_text``.
+    """Turn an unshuffled ``TextFiles.scan`` into ``file_name, line_no, line_text``.
 
     A split's lines are read in order, so a line's number is its place in the split plus the
-    lines of the file's earlier splits. Of several files with one name, the first path counts.
+    lines of the file's earlier splits.
     """
     lines = scanned.withColumns(
         {
             "position": F.monotonically_increasing_id(),
-            "split": F.concat_ws("/", "file_path", "chunk", "split_start"),
+            "split": F.concat_ws("/", "file_name", "chunk", "split_start"),
         }
     )
-    encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
-    by_name = Window.partitionBy("file_name").orderBy("file_path", "chunk", "split_start")
+    by_name = Window.partitionBy("file_name").orderBy("chunk", "split_start")
     lines_before = F.sum("lines").over(by_name) - F.col("lines")
     offsets = (
-        lines.groupBy("split", "file_path", "chunk", "split_start")
+        lines.groupBy("split", "file_name", "chunk", "split_start")
         .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
-        .withColumn("file_name", F.url_decode(encoded_name))
-        .select(
-            "split",
-            "file_name",
-            (lines_before - F.col("first_position") + 1).alias("offset"),
-            (F.col("file_path") == F.first("file_path").over(by_name)).alias("counts"),
-        )
-        .where("counts")
+        .select("split", (lines_before - F.col("first_position") + 1).alias("offset"))
     )
     return lookup_join(lines, offsets, "split", spread_by="position", hot_keys=()).select(
         "file_name", (F.col("position") + F.col("offset")).alias("line_no"), "line_text"
     )
+
+
+def first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path, line``: each file's first line that is not empty, without reading on."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | _A_TASK_PER_FILE).items():
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    lines = session.read.text(path).select("_metadata.file_path", F.col("value").alias("line"))
+    folder = scratch_folder(spark, "first-lines")
+    _first_row_of_each_task(lines.where(F.col("line") != "")).write.parquet(folder)
+    return spark.read.schema(lines.schema).parquet(folder)
+
+
+def _first_row_of_each_task(rows: DataFrame) -> DataFrame:
+    """The first half of a limit, which stops each scan early. No public call gives it alone."""
+    spark, per_task = rows.sparkSession, rows.limit(1)._jdf.queryExecution().analyzed().child()
+    limited = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, per_task)
+    return DataFrame(limited, spark).hint("rebalance")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudsieve.plans.ingestion.uploads import UploadStore
-from fraudsieve.sources.text_files import scan_lines
+from fraudsieve.sources.text_files import TextFiles, number_lines
 from fraudsieve.streaming.runner import CATCH_UP, Trigger, start
 
 
@@ -16,7 +16,7 @@ def start_upload_ingestion(
     chunked: bool = False,
     **options,
 ) -> StreamingQuery:
-    """Watch ``input_path`` for whole files, and load those whose names are new to the ledger.
+    """Watch ``input_path`` for whole files, and load those whose paths are new to the ledger.
 
     ``options`` go to the file source, such as ``maxBytesPerTrigger`` to bound a batch. Files
     that land as folders of chunks take none, because a bounded batch could end inside one.
@@ -25,9 +25,9 @@ def start_upload_ingestion(
         raise ValueError("Chunked uploads take no source options")
 
     def store_batch(scanned: DataFrame, _batch_id: int) -> None:
-        upload_store(scanned.sparkSession, folder).load_scanned(scanned)
+        upload_store(scanned.sparkSession, folder).load(number_lines(scanned))
 
-    scanned = scan_lines(spark.readStream.options(**options), input_path, chunked)
+    scanned = TextFiles(spark, input_path, chunked).scan(spark.readStream.options(**options))
     return start(scanned, folder, store_batch, trigger)
 
 

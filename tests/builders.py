@@ -24,6 +24,7 @@ SCHEMAS = {
     "fraud_verdicts": schema.VERDICTS,
     "upload_lines": schema.UPLOAD_LINES,
     "forest_nodes": schema.FOREST_NODES,
+    "exchange_rates": schema.EXCHANGE_RATES,
 }
 
 ODD_CLOCKS = (
@@ -180,6 +181,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             for name, lines in odd_uploads(draw).items()
             for line_no, text in enumerate(lines, start=1)
         ],
+        "exchange_rates": [_odd_quote(draw, rate_id) for rate_id in range(60)] * 2,
     }
 
 
@@ -201,6 +203,7 @@ def odd_uploads(draw: random.Random) -> dict[str, list[str]]:
         "unlabelled.csv": file_of([*names[1:-1], "Note, long"]),
         "no currency.csv": file_of([name for name in names if name != "currency"]),
         "header only.csv": [csv_line(names)],
+        f"{'long ' * 39}x.csv": ["user_id,txn_id", f"u-7,{10**30}", "007,"],
         "numbers.csv": ["frequency,click_rate", *(x for v in values for x in (f"{v},", f",{v}"))],
         "quotes.csv": ["currency,txn_id", *(f"{text},1" for text in quoting)],
         "types.csv": [
@@ -217,6 +220,13 @@ def _odd_minute(draw: random.Random) -> int:
     return days * 1440 + draw.choice((0, 0, 1, 4, 5, 9, 10, 30, 31, 60, 61, 800, 1439))
 
 
+def _odd_quote(draw: random.Random, rate_id: int) -> dict:
+    day = (START + timedelta(days=1, minutes=_odd_minute(draw))).date()
+    rate = draw.choice((draw.uniform(0.1, 9), draw.choice(ODD_NUMBERS[:-1])))
+    values = (rate_id, draw.choice("abz"), day, rate)
+    return dict(zip(schema.EXCHANGE_RATES.names, values, strict=True))
+
+
 def _odd_txn(draw: random.Random, txn_id: int) -> dict:
     def mostly(usual, odd):
         return draw.choice(odd) if draw.random() < 0.06 else usual

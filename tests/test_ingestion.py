@@ -1,5 +1,6 @@
 """Loading, merging and backfilling give the same stores however often they stop or repeat."""
 
+import gzip
 import random
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from fraudsieve.plans.ingestion import merges
 from fraudsieve.plans.ingestion.quarantine import quarantine_job
 from fraudsieve.plans.ingestion.uploads import UploadStore, run_upload_ingestion
-from fraudsieve.plans.scoring.saved_forests import daily_scores, run_backfill
+from fraudsieve.plans.scoring.saved_forests import DATES_PER_COMMIT, daily_scores, run_backfill
 from fraudsieve.schema import TRANSACTIONS
 from fraudsieve.sources import tables
 from fraudsieve.specifications import specification
@@ -69,19 +70,33 @@ def test_a_watched_folder_loads_what_one_batch_would(strained_spark, landing, tm
             (landing / day / name).write_text("\n".join(lines) + "\n")
 
     files = odd_uploads(random.Random(4))
-    land("monday", dict(list(files.items())[:3]))
+    days = {"monday": dict(list(files.items())[:3]), "tuesday": files}
+    land("monday", days["monday"])
     with stopped_at_commit(just_after=True):
         catch_up()
     land("tuesday", files)
     catch_up()
 
     streamed = upload_store(strained_spark, f"{tmp_path}/job")
-    at_once = run_upload_ingestion(strained_spark, f"{landing}/tuesday", f"{tmp_path}/store")
+    at_once = run_upload_ingestion(strained_spark, str(landing), f"{tmp_path}/store")
     assert_same_table(streamed.transactions().toArrow(), at_once.toArrow())
+    run_upload_ingestion(strained_spark, str(landing), streamed.path)
     judged = streamed.ledger().selectExpr("file_name", "accepted_rows + rejected_lines")
-    assert dict(judged.collect()) == {
-        name: sum(line not in ("", lines[0]) for line in lines) for name, lines in files.items()
-    }
+    assert tuples(judged) == sorted(
+        (f"{day}/{name}", sum(line not in ("", lines[0]) for line in lines))
+        for day, landed in days.items()
+        for name, lines in landed.items()
+    )
+
+
+def test_files_of_one_name_all_load_and_loaded_ones_stay_unopened(spark, landing, tmp_path):
+    for day, rows in (("day1", 2), ("day2", 3)):
+        (landing / day).mkdir()
+        (landing / day / "t.csv.gz").write_bytes(gzip.compress(b"txn_id\n" + b"1\n" * rows))
+        loaded = run_upload_ingestion(spark, str(landing), f"{tmp_path}/store")
+        (landing / day / "t.csv.gz").write_text("deliberately unreadable from now on")
+    by_file = loaded.groupBy("file_name").count()
+    assert tuples(by_file) == [("day1/t.csv.gz", 2), ("day2/t.csv.gz", 3)]
 
 
 def test_quarantine_and_usable_rows_together_are_the_input(spark, odd_dir, tmp_path):
@@ -116,6 +131,7 @@ def test_a_backfill_resumes_without_rewriting_finished_dates(spark, odd_dir, tmp
     with stopped_at_commit(2):
         run_backfill(spark, odd_dir, store.path)
     finished = set(store.read().inputFiles())
+    assert len(store.finished_dates()) == DATES_PER_COMMIT
 
     resumed = run_backfill(spark, odd_dir, store.path)
     assert_matches_sql(resumed, specification("backfill_daily_scores"), odd_dir)

@@ -1,22 +1,28 @@
 """Readers, writers and stores: round trips, and what is left after a stop."""
 
+import gzip
 import math
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from fraudsieve.operators.joins import Lookup
 from fraudsieve.schema import TRANSACTIONS
 from fraudsieve.sources import filesystem, tables, workspace
-from fraudsieve.sources.csv_files import csv_scan, read_transactions, write_csv
+from fraudsieve.sources.csv_files import csv_scan, read_for_model, read_transactions, write_csv
 from fraudsieve.sources.dated_table import DatedTable
 from fraudsieve.sources.keyed_table import KeyedTable
+from fraudsieve.sources.manifest import Manifest
 from fraudsieve.sources.model_store import ModelRegistry
 from fraudsieve.sources.sinks import metrics_sink, prediction_sink
 from fraudsieve.sources.tables import MissingColumnsError
-from fraudsieve.sources.text_files import number_lines, scan_lines
+from fraudsieve.sources.text_files import TextFiles, first_lines, number_lines
 from fraudsieve.sources.workspace import small_frame
 from tests.comparison import assert_same_table, physical_plan, tuples
 from tests.faults import stopped_at_commit
@@ -25,14 +31,15 @@ from tests.faults import stopped_at_commit
 def test_csv_files_give_back_the_values_written(spark, odd_dir, tmp_path):
     history = tables.history(spark, odd_dir)
     write_csv(history.repartition(3), f"{tmp_path}/csv")
-    found = read_transactions(spark, f"{tmp_path}/csv", multiLine=True)
+    found = read_transactions(spark, f"{tmp_path}/csv", multi_line=True)
     assert_same_table(found.toArrow(), history.toArrow())
 
 
-def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path, multi_line):
     (tmp_path / "a b.csv").write_text("txn_id,VPN_usage,click_rate\n1, yes,Inf\n")
     (tmp_path / "[c].csv").write_text('click_rate,extra,TXN_ID\r\nlots,"x,y",2\r\n')
-    found = csv_scan(spark, str(tmp_path), TRANSACTIONS)
+    found = csv_scan(spark, str(tmp_path), TRANSACTIONS, multi_line=multi_line)
     assert found.schema == TRANSACTIONS
     assert tuples(found, "txn_id", "vpn_usage", "click_rate") == [
         (1, " yes", math.inf),
@@ -42,6 +49,35 @@ def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path):
         csv_scan(spark, str(tmp_path), TRANSACTIONS, required=["vpn_usage"])
 
 
+def test_split_csv_files_give_back_the_values_written(strained_spark, odd_dir, tmp_path):
+    history = tables.history(strained_spark, odd_dir).where("timestamp NOT LIKE '%\n'")
+    write_csv(history.coalesce(1), f"{tmp_path}/csv")
+    found = read_transactions(strained_spark, f"{tmp_path}/csv")
+    assert_same_table(found.toArrow(), history.toArrow())
+
+
+@pytest.mark.parametrize("record", ['1,"a\n2,b"', "1", "1,a,b"])
+def test_a_line_that_is_no_whole_record_fails_the_scan(spark, tmp_path, record):
+    (tmp_path / "a.csv").write_text(f"txn_id,currency\n{record}\n")
+    with pytest.raises(SparkRuntimeException, match="a.csv has a line .* header's 2 fields"):
+        csv_scan(spark, str(tmp_path), TRANSACTIONS).count()
+
+
+def test_an_id_is_kept_or_refused_but_never_dropped(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("txn_id,user_id\n007,u-7\n")
+    assert tuples(read_for_model(spark, str(tmp_path), []), "txn_id", "user_id") == [("007", "u-7")]
+    with pytest.raises(SparkRuntimeException, match="user_id u-7 is no bigint"):
+        read_transactions(spark, str(tmp_path), []).collect()
+
+
+def test_finding_headers_does_not_read_on(spark, tmp_path):
+    packed = gzip.compress(b"\nfirst\n" + b"".join(b"%d\n" % no for no in range(3_000_000)))
+    # Deliberately cut short, so that reading it to the end would fail.
+    (tmp_path / "a.csv.gz").write_bytes(packed[:-1000])
+    (tmp_path / "b.csv").write_text("other\nsecond\n")
+    assert tuples(first_lines(spark, str(tmp_path)), "line") == [("first",), ("other",)]
+
+
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,x,clock\n1,0.5,01-07-2024 10:00\n")
     found = csv_scan(spark, str(tmp_path))
@@ -51,7 +87,7 @@ def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
 def test_lines_are_numbered_across_the_splits_of_a_file(strained_spark, tmp_path):
     lines = ["" if no % 50 == 0 else f"{no}{'.' * 80}" for no in range(1, 4000)]
     (tmp_path / "a+b c.csv").write_text("\r\n".join(lines))
-    scanned = scan_lines(strained_spark.read, str(tmp_path))
+    scanned = TextFiles(strained_spark, str(tmp_path)).scan()
     assert scanned.select("split_start").distinct().count() > 3
     expected = [("a+b c.csv", no, text) for no, text in enumerate(lines, start=1)]
     assert tuples(number_lines(scanned)) == expected
@@ -61,10 +97,23 @@ def test_lines_are_numbered_across_the_chunks_of_a_file(spark, tmp_path):
     for chunk, text in (("a.csv/02", "z\n"), ("a.csv/01", "x\ny\n"), ("b.csv/01", "w\n")):
         (tmp_path / chunk).parent.mkdir(exist_ok=True)
         (tmp_path / chunk).write_text(text)
-    found = tuples(number_lines(scan_lines(spark.read, str(tmp_path), chunked=True)))
+    found = tuples(number_lines(TextFiles(spark, str(tmp_path), chunked=True).scan()))
     assert found == [("a.csv", 1, "x"), ("a.csv", 2, "y"), ("a.csv", 3, "z"), ("b.csv", 1, "w")]
 
 
+@pytest.mark.parametrize(
+    ("path", "names"),
+    [("", ["1/t.csv", "2/t.csv"]), ("*/t.csv", ["1/t.csv", "2/t.csv"]), ("2/t.csv", ["t.csv"])],
+)
+def test_files_are_named_by_their_path_below_the_root(spark, tmp_path, path, names):
+    for day in "12":
+        (tmp_path / "in box" / day).mkdir(parents=True)
+        (tmp_path / "in box" / day / "t.csv").write_text("x")
+    files = TextFiles(spark, f"{tmp_path}/in box/{path}")
+    for found in (files.listing(), files.scan()):
+        assert tuples(found, "file_name") == [*zip(names)]
+
+
 def test_metrics_replace_earlier_metrics_and_nothing_else(spark, tmp_path):
     for auc in (0.5, 0.75):
         metrics_sink(spark, auc, 12.5, f"{tmp_path}/metrics")
@@ -112,6 +161,35 @@ def test_a_stopped_upsert_changes_nothing_and_a_replayed_one_is_skipped(spark, t
     assert "GreaterThan(version,1)" in physical_plan(table.read(where=F.col("version") > 1))
 
 
+def test_reading_a_keyed_table_never_shuffles_its_base(strained_spark, tmp_path):
+    table = KeyedTable(strained_spark, f"{tmp_path}/it's here", ["key"], ["version"])
+    table.upsert(versions(strained_spark, *((key, 0, "old") for key in range(50))))
+    table.upsert(versions(strained_spark, (7, 1, "new")))
+    wanted = Lookup.of(versions(strained_spark, (7, 2, ""), (8, 2, ""), (99, 2, "")))
+    whole, some = table.read("x"), table.read("x", matching=wanted)
+
+    for rows, first_meeting in ((whole, "Union"), (some, "SortMergeJoin")):
+        plan = physical_plan(rows)
+        _, from_base, *_ = re.split(r"\(\d+\) Scan ", plan)
+        assert "Bucketed: true" in from_base and "Exchange" not in from_base
+        assert first_meeting in plan and plan.count("Bucketed: true") == 1
+    assert "ENSURE_REQUIREMENTS" not in physical_plan(whole)
+    assert tuples(whole) == [(key, "new" if key == 7 else "old") for key in range(50)]
+    assert tuples(some) == [(7, "new"), (8, "old")]
+    assert not strained_spark.catalog.listTables()
+
+
+def test_finding_the_manifest_takes_few_lookups_however_old_the_store(spark, tmp_path):
+    manifest = Manifest(spark, str(tmp_path))
+    for number in range(1440):
+        (tmp_path / "_manifest" / f"{number:010d}" / filesystem.COMMITTED).mkdir(parents=True)
+    for entries in (["first"], ["second"]):
+        manifest.publish(entries)
+        with patch.object(filesystem, "locate", side_effect=filesystem.locate) as lookups:
+            assert manifest.entries() == entries
+        assert lookups.call_count < 25
+
+
 def test_a_date_is_replaced_alone_and_only_once_it_is_whole(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path), "x int, event_date date")
     first, second = date(1970, 1, 1), date(2024, 7, 1)
