@@ -5,15 +5,12 @@ empty slot always ends one, so a session is a run of whole slots. Ordering there
 one row per device and slot (48 a day for half an hour), however much the device sends.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.columns import ColumnOrName, as_column
 from fraudsieve.functions.numbers import finite
 from fraudsieve.functions.times import event_minute
-from fraudsieve.operators.joins import salted_join
 from fraudsieve.operators.reshape import computed_once
 
 GAP_MINUTES = 30
@@ -35,27 +32,19 @@ def device_activity(messages: DataFrame, gap: int = GAP_MINUTES) -> DataFrame:
     )
 
 
-def sessionize(
-    activity: DataFrame, gap: int = GAP_MINUTES, hot_slots: Sequence[int] | None = None
-) -> DataFrame:
-    """``device_id, first_minute, last_minute, txns, max_risk`` of each session.
-
-    A stuck clock puts all of a device's messages into one slot, so hot slots are salted.
-    """
-    by_device = Window.partitionBy("device_id").orderBy("slot")
-    idle = F.col("opens") - F.lag("closes").over(by_device)
-    slots = (
-        activity.groupBy(SLOT_KEY)
-        .agg(F.min("minute").alias("opens"), F.max("minute").alias("closes"))
-        .withColumn("start", F.when(idle.isNull() | (idle > gap), F.col("opens")))
-        .select("device_id", "slot", F.max("start").over(by_device).alias("first_minute"))
-    )
-    return (
-        salted_join(activity, slots, SLOT_KEY, "txn_id", hot_slots)
-        .groupBy("device_id", "first_minute")
-        .agg(
-            F.max("minute").alias("last_minute"),
-            F.count_distinct("txn_id").alias("txns"),
-            F.max("risk").alias("max_risk"),
-        )
+def slot_spans(activity: DataFrame) -> DataFrame:
+    """``device_id, slot, first_minute, last_minute, max_risk`` of each slot with activity."""
+    return activity.groupBy(SLOT_KEY).agg(
+        F.min("minute").alias("first_minute"),
+        F.max("minute").alias("last_minute"),
+        F.max("risk").alias("max_risk"),
     )
+
+
+def with_session_start(spans: DataFrame, gap: int = GAP_MINUTES) -> DataFrame:
+    """Add the ``start`` of its session to each slot or earlier session, even where they overlap."""
+    by_device = Window.partitionBy("device_id").orderBy("first_minute")
+    earlier = by_device.rowsBetween(Window.unboundedPreceding, -1)
+    idle = F.col("first_minute") - F.max("last_minute").over(earlier)
+    openers = spans.withColumn("start", F.when(idle.isNull() | (idle > gap), F.col("first_minute")))
+    return openers.withColumn("start", F.max("start").over(by_device))

@@ -79,7 +79,7 @@ def stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running profile after a replay of the history."""
     folder = scratch_folder(spark, "live-profile")
     history = tables.history(spark, data_dir).select(*_PROFILED)
-    replay(lambda txns: start_profile(txns, folder), Recording.shuffled(history, "txn_id"))
+    replay(lambda txns: start_profile(txns, folder), Recording.dealt(history))
     return read_profile(spark, folder)
 
 

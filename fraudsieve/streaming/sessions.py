@@ -1,24 +1,28 @@
 """Device sessions that stay right when late messages extend or join them.
 
 Spark's own session windows either drop late rows or rewrite every session in every batch. This
-job instead logs device activity, and rebuilds only the sessions that a batch touches. It reads
-the log and the stored sessions only around the days that the batch covers.
+job instead merges a batch's activity with the summaries of the stored sessions that it touches.
+
+Only the count of distinct transactions needs more than summaries. The largest of the merged
+sessions keeps its count, and the ids of the others and of the batch are looked up in a log of
+activity, whose files are skipped by time and by id. So a session that never ends is never reread.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fraudsieve.functions.times import minute_start
-from fraudsieve.operators.joins import find_hot_keys, salted_join
+from fraudsieve.functions.times import MINUTES_PER_DAY, minute_start
+from fraudsieve.operators.joins import Lookup, lookup_join, salted_join
 from fraudsieve.operators.periods import Periods
 from fraudsieve.operators.records import latest
 from fraudsieve.operators.sessions import (
     GAP_MINUTES,
     SLOT_KEY,
     device_activity,
-    sessionize,
     slot_of,
+    slot_spans,
+    with_session_start,
 )
 from fraudsieve.sources import tables
 from fraudsieve.sources.keyed_table import KeyedTable
@@ -27,8 +31,10 @@ from fraudsieve.streaming.replay import Recording, replay
 from fraudsieve.streaming.runner import CATCH_UP, Trigger, start
 
 _NEEDED = ("device_id", "timestamp", "txn_id", "fraud_risk_score")
-_ACTIVITY_KEYS = ("device_id", "slot", "minute", "txn_id")
+_ACTIVITY_KEYS = ("device_id", "minute", "txn_id")
 _SESSION_KEYS = ("device_id", "first_minute")
+_MERGED = ["device_id", "start"]
+_ID_RANGE_BITS = 4
 
 
 def start_sessions(
@@ -38,17 +44,13 @@ def start_sessions(
 
     def store_batch(messages: DataFrame, batch_id: int) -> None:
         spark = messages.sparkSession
-        sessions = _sessions(spark, folder)
-        if sessions.has_batch(batch_id):
-            return
-        log = KeyedTable(spark, f"{folder}/activity", _ACTIVITY_KEYS, ["risk"], sorted_by="minute")
-        arrived = materialize(device_activity(messages, gap))
-        log.upsert(arrived, batch_id)
-        if sessions.exists():
-            changes = _rebuild(arrived, log, sessions, gap)
-        else:
-            changes = sessionize(arrived, gap).withColumn("is_current", F.lit(True))
-        sessions.upsert(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        sessions, arrived = _sessions(spark, folder), materialize(device_activity(messages, gap))
+        log = KeyedTable(spark, f"{folder}/activity", _ACTIVITY_KEYS, ["slot"], sorted_by="minute")
+        if not sessions.has_batch(batch_id):
+            changes, number = _merge_batch(arrived, log, sessions, gap), F.lit(batch_id)
+            sessions.upsert(changes.withColumn("batch_id", number.cast("bigint")), batch_id)
+        # Logged last, so that a batch which is run again does not take its own ids for known ones.
+        log.upsert(arrived.drop("risk"), batch_id)
 
     return start(feed.select(*_NEEDED), folder, store_batch, trigger)
 
@@ -78,30 +80,82 @@ def _sessions(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, path, _SESSION_KEYS, ["batch_id"], sorted_by="last_minute")
 
 
-def _rebuild(arrived: DataFrame, log: KeyedTable, sessions: KeyedTable, gap: int) -> DataFrame:
-    """The sessions around new activity, and a retiring row for each stored one that they absorb.
-
-    A message can only reach sessions in its own slot and the two next to it.
-    """
-    spanned = F.explode(F.sequence(slot_of("first_minute", gap), slot_of("last_minute", gap)))
-    nearby = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
-    reached = arrived.select("device_id", nearby.alias("slot")).distinct()
-    within_reach = Periods.covering(arrived).widened(2 * gap, 2 * gap)
-    touched = materialize(
-        sessions.read(where=within_reach.overlap("first_minute", "last_minute"))
-        .where("is_current")
-        .withColumn("slot", spanned)
-        .join(reached, SLOT_KEY, "left_semi")
-        .select(*_SESSION_KEYS, "last_minute")
-        .distinct()
+def _merge_batch(arrived: DataFrame, log: KeyedTable, sessions: KeyedTable, gap: int) -> DataFrame:
+    """The sessions with new activity, and a retiring row for each stored one that they absorb."""
+    spans = slot_spans(arrived).withColumn("txns", F.lit(None).cast("bigint"))
+    if sessions.exists():
+        is_near = Periods.covering(arrived).widened(gap, gap).overlap("first_minute", "last_minute")
+        stored = sessions.read(where=is_near).where("is_current").drop("is_current", "batch_id")
+        devices = arrived.select("device_id").distinct()
+        nearby = lookup_join(stored, devices, "device_id", "first_minute", "left_semi", hot_keys=())
+        spans = spans.unionByName(nearby, allowMissingColumns=True)
+    spans = materialize(with_session_start(spans, gap))
+
+    is_stored = F.isnotnull("txns")
+    summary = F.struct("txns", "first_minute", "last_minute")
+    merged = materialize(
+        spans.groupBy(_MERGED)
+        .agg(
+            F.max("last_minute").alias("last_minute"),
+            F.max("max_risk").alias("max_risk"),
+            F.max(F.when(is_stored, summary)).alias("largest"),
+            F.bool_and(is_stored).alias("is_untouched"),
+        )
+        .where(~F.col("is_untouched"))
     )
-    slots = touched.select("device_id", spanned.alias("slot")).union(arrived.select(SLOT_KEY))
-    periods = Periods.covering(slots.withColumn("minute", F.col("slot") * gap)).widened(after=gap)
-    activity = log.read_all_versions().where(periods.contain())
-    hot_slots = find_hot_keys(activity, SLOT_KEY)
-    involved = salted_join(activity, slots.distinct(), SLOT_KEY, "txn_id", hot_slots, "left_semi")
-    rebuilt = sessionize(materialize(involved), gap, hot_slots)
-    changes = rebuilt.withColumn("is_current", F.lit(True)).unionByName(
-        touched.withColumn("is_current", F.lit(False)), allowMissingColumns=True
+    parts = spans.join(merged.select(*_MERGED, "largest"), _MERGED)
+    added = _new_transactions(arrived, parts, log, gap).groupBy(_MERGED).count()
+    current = merged.join(added, _MERGED, "left").select(
+        "device_id",
+        F.col("start").alias("first_minute"),
+        "last_minute",
+        (F.coalesce("largest.txns", F.lit(0)) + F.coalesce("count", F.lit(0))).alias("txns"),
+        "max_risk",
+        F.lit(True).alias("is_current"),
     )
+    absorbed = parts.where(is_stored).select(*_SESSION_KEYS, "last_minute")
+    retired = absorbed.withColumn("is_current", F.lit(False))
+    changes = current.unionByName(retired, allowMissingColumns=True)
     return latest(changes, _SESSION_KEYS, ["is_current"])
+
+
+def _new_transactions(arrived: DataFrame, parts: DataFrame, log: KeyedTable, gap: int) -> DataFrame:
+    """``device_id, start`` for each transaction of a merged session that its largest part lacks."""
+    is_largest = F.struct("txns", "first_minute", "last_minute").eqNullSafe(F.col("largest"))
+    spanned = F.sequence(slot_of("first_minute", gap), slot_of("last_minute", gap))
+    slots = parts.where(~is_largest).withColumn("slot", F.explode(spanned))
+    activity = arrived.drop("risk")
+    if log.exists():
+        slots = materialize(slots)
+        of_absorbed = slots.where(F.isnotnull("txns")).withColumn("minute", F.col("slot") * gap)
+        days = Periods.covering(of_absorbed).widened(after=gap)
+        activity = activity.unionByName(_logged(log, days.contain()))
+    places = slots.select(*SLOT_KEY, "start", "largest").distinct()
+    offered = salted_join(activity, places, SLOT_KEY, "txn_id").drop("slot", "minute").distinct()
+    return _not_in_largest(Lookup.of(offered), log) if log.exists() else offered
+
+
+def _not_in_largest(offered: Lookup, log: KeyedTable) -> DataFrame:
+    first, last = F.col("largest.first_minute"), F.col("largest.last_minute")
+    doubtful = offered.rows.where(F.isnotnull("largest"))
+    each_day = F.explode(F.array_append(F.sequence(first, last, F.lit(MINUTES_PER_DAY)), last))
+    days = Periods.covering(doubtful.select("largest").distinct().select(each_day.alias("minute")))
+    candidates = Lookup(_logged(log, days.contain() & _among_ids(doubtful)), is_small=False)
+    known = candidates.narrowed_to(offered, "device_id", "txn_id").rows
+    pair = F.struct("device_id", "txn_id")
+    is_counted = (F.col("known") == pair) & F.col("minute").between(first, last)
+    return offered.rows.join(known.select(pair.alias("known"), "minute"), is_counted, "left_anti")
+
+
+def _among_ids(rows: DataFrame) -> Column:
+    """A few ranges of ``txn_id`` that hold those of the rows, as a filter for Parquet scans."""
+    ends = (F.min("txn_id"), F.max("txn_id"))
+    low, high = rows.agg(*ends).first()
+    shift = 0 if low is None else max((high - low).bit_length() - _ID_RANGE_BITS, 0)
+    ranges = rows.groupBy(F.shiftright("txn_id", shift)).agg(*ends).collect()
+    tests = (f"txn_id BETWEEN {start} AND {end}" for _, start, end in ranges)
+    return F.expr(" OR ".join(tests) or "false")
+
+
+def _logged(log: KeyedTable, condition: Column) -> DataFrame:
+    return log.read_all_versions().where(condition)

@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from fraudsieve.streaming import bursts, monitoring, new_devices, outcomes, scor
 from fraudsieve.streaming.launch import run_stream
 from fraudsieve.streaming.refresh import ModelRefresh, read_versioned_predictions
 from fraudsieve.streaming.replay import parquet_stream
-from tests.builders import clock, frame, message, verdict
+from tests.builders import clock, frame, message, txn, verdict
 from tests.comparison import assert_matches_sql, pairwise_auc, select, tuples
 from tests.faults import stopped_at_commit
 
@@ -83,6 +84,25 @@ def test_a_late_message_joins_sessions_across_midnight(spark, tmp_path, catch_up
     assert stored() == [(0, 1), (90, 3)]
 
 
+def test_a_session_that_never_ends_is_never_reread(spark, tmp_path, catch_up, land):
+    logged, rows_read = sessions._logged, []
+
+    def counting(*arguments):
+        rows = logged(*arguments)
+        rows_read[-1] += rows.count()
+        return rows
+
+    with patch.object(sessions, "_logged", counting):
+        for first in range(0, 2000, 500):
+            rows_read.append(0)
+            numbers = range(first - 3, first + 500)
+            land([message(no, no, timestamp=clock(10 * no)) for no in numbers])
+            catch_up("sessions")
+
+    assert rows_read == [0, 3, 3, 3]
+    assert tuples(sessions.read_sessions(spark, f"{tmp_path}/job"), "txns") == [(2003,)]
+
+
 def test_a_verdict_counts_for_exactly_seven_days(spark, tmp_path, catch_up, land):
     week = 7 * 24 * 60
     land([message(no, no, anomaly_score=0.9) for no in (1, 2, 3)])
@@ -108,6 +128,17 @@ def test_a_job_says_which_input_it_lacks(spark, tmp_path):
         run_stream(spark, "scoring", str(tmp_path), f"{tmp_path}/job")
 
 
+def test_retraining_waits_for_its_share_of_new_verdicts(spark, tmp_path, land):
+    history = frame(spark, [txn(no, flagged_fraud="yes" * (no % 2)) for no in range(100)])
+    job = ModelRefresh(history, f"{tmp_path}/job", min_new_verdicts=1, min_new_share=0.1)
+    versions = []
+    for first in (0, 6, 12):
+        land([verdict(no, no, 0, "yes") for no in range(first, first + 6)], "fraud_verdicts")
+        job.start_training(parquet_stream(spark, f"{tmp_path}/input", VERDICTS)).awaitTermination()
+        versions.append(job.registry.current().number)
+    assert versions == [1, 2, 2]
+
+
 def test_each_message_is_scored_once_while_the_model_changes(spark, sample_dir, tmp_path):
     job = ModelRefresh(tables.history(spark, sample_dir), f"{tmp_path}/job")
 
