@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from fraudsieve.schema import CATEGORIES, INPUTS, NUMERIC_FEATURES
 
-# Room for a hundred full trees of depth 15, in about 400 MB.
-MAX_NODES = 8_000_000
+# A session setting and its default: room for a hundred full trees of depth 15, in about 400 MB.
+MAX_NODES = ("spark.fraudsieve.maxForestNodes", "8000000")
 
 # Walks, one for each row and tree, that advance together and still fit the processor's cache.
 _WALKS_AT_ONCE = 1 << 14
@@ -49,24 +49,44 @@ class Forest:
         return self.column(self.probabilities)
 
     def column(
-        self, compute: Callable[[np.ndarray], np.ndarray], per_row: str = "double"
+        self,
+        compute: Callable[[np.ndarray], np.ndarray],
+        per_row: str = "double",
+        more: Sequence[Column] = (),
     ) -> Column:
-        """A column computed from batches of inputs: a ``double`` or ``array<double>`` per row."""
+        """A ``double`` or ``array<double>`` from batches of inputs and ``more`` numbers."""
 
         @F.arrow_udf(per_row)
         def apply_forest(*inputs: pa.Array) -> pa.Array:
-            columns = [column.to_numpy(zero_copy_only=False) for column in inputs]
-            result = compute(np.stack(columns, axis=1, dtype=np.float64))
+            result = compute(_as_matrix(inputs))
             if result.ndim == 1:
                 return pa.array(result)
             offsets = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
             return pa.ListArray.from_arrays(offsets, result.ravel())
 
-        codes = (
-            F.array_position(F.lit(self.vocabularies[name]).cast("array<string>"), F.col(name))
-            for name in CATEGORIES
-        )
-        return apply_forest(*NUMERIC_FEATURES, *codes)
+        return apply_forest(*self.inputs(), *more)
+
+    def inputs(self, prefix: str = "") -> list[Column]:
+        """The 20 inputs as the numbers that nodes test, from the columns with that prefix."""
+        known = {name: F.lit(self.vocabularies[name]).cast("array<string>") for name in CATEGORIES}
+        codes = [F.array_position(known[name], F.col(prefix + name)) for name in CATEGORIES]
+        return [F.col(prefix + name) for name in NUMERIC_FEATURES] + codes
+
+    def leaf_sizes(self, rows: DataFrame) -> DataFrame:
+        """``tree, place, leaf_rows``: the rows at each leaf, by its place in its tree."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sizes = np.zeros(len(self.value), np.int64)
+            for batch in batches:
+                for part in self.parts(_as_matrix(batch.columns)):
+                    np.add.at(sizes, self.leaves(part).ravel(), 1)
+            leaves = np.flatnonzero(sizes)
+            trees = np.searchsorted(self.roots, leaves, "right") - 1
+            places = leaves - self.roots[trees]
+            yield pa.record_batch({"tree": trees, "place": places, "rows": sizes[leaves]})
+
+        by_task = rows.select(self.inputs()).mapInArrow(count, "tree long, place long, rows long")
+        return by_task.groupBy("tree", "place").agg(F.sum("rows").alias("leaf_rows"))
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
         """The rounded mean leaf value of each row of inputs."""
@@ -147,9 +167,10 @@ def to_nine_decimals(probabilities: np.ndarray) -> np.ndarray:
 def load_forests(nodes: DataFrame, value: Column | None = None) -> dict[str, Forest]:
     """Every model in a table of nodes. A node's value is its fraud share unless one is given."""
     value = F.col("seen_frauds") / F.col("seen_rows") if value is None else value
-    table = nodes.withColumn("value", value).limit(MAX_NODES + 1).toArrow()
-    if len(table) > MAX_NODES:
-        raise ValueError(f"Cannot hold more than {MAX_NODES} nodes; load fewer models at a time")
+    limit = int(nodes.sparkSession.conf.get(*MAX_NODES))
+    table = nodes.withColumn("value", value).limit(limit + 1).toArrow()
+    if len(table) > limit:
+        raise ValueError(f"Cannot hold more than {limit} nodes; load fewer or raise {MAX_NODES[0]}")
     return {name: _compile(model) for name, model in table.to_pandas().groupby("model_name")}
 
 
@@ -161,6 +182,10 @@ def load_forest(nodes: DataFrame, model_name: str, value: Column | None = None)
     return forests[model_name]
 
 
+def _as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+    return np.stack([c.to_numpy(zero_copy_only=False) for c in columns], axis=1, dtype=np.float64)
+
+
 def _compile(nodes: pd.DataFrame) -> Forest:
     nodes = nodes.sort_values(["tree_no", "node_no"], ignore_index=True)
     is_leaf = (nodes.node_kind == "leaf").to_numpy()

@@ -1,15 +1,15 @@
 """Isolation forests (Liu, Ting and Zhou, ICDM 2008) over numeric and categorical inputs.
 
-Random cuts isolate an unusual row sooner than a common one. By design each tree learns from its
-own small uniform sample, so fitting is one scan however large the table is. The result is a
-table of nodes like that of any other saved forest.
+Random cuts isolate an unusual row sooner than a common one. Each tree draws its cuts from a small
+uniform sample. Every usable transaction is then sent down the trees, and a leaf's depth is
+continued by the number that reach it. The result is a table of nodes like any other saved forest.
 """
 
 from collections import deque
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.numbers import keyed_uniform
@@ -18,13 +18,13 @@ from fraudsieve.models.forest import Forest, load_forest
 from fraudsieve.operators.features import usable_inputs
 from fraudsieve.operators.sampling import SEED, sample_distinct
 from fraudsieve.schema import CATEGORIES, INPUTS
-from fraudsieve.sources.workspace import materialize
+from fraudsieve.sources.workspace import stage
 
 MODEL_NAME = "isolation"
 
 _NODES = (
     "tree_no bigint, node_no bigint, node_kind string, feature string, threshold double, "
-    "category string, left_no bigint, right_no bigint, relative_depth double"
+    "category string, left_no bigint, right_no bigint, depth int"
 )
 
 
@@ -34,26 +34,18 @@ def fit_isolation_forest(
     """The nodes of a forest grown on the 20 inputs of the usable transactions.
 
     A leaf's ``relative_depth`` is the expected length of a path that ends there, as a share of
-    the average path in a tree of its size.
+    the average path among all transactions.
     """
-    rows, wanted = usable_inputs(history, "txn_id"), trees * rows_per_tree
-    pool = materialize(sample_distinct(rows, wanted, "txn_id", seed, history.count()))
-    pool_rows = pool.count()
-    if pool_rows < 2:
+    txns = stage(usable_inputs(history, "txn_id").distinct())
+    total = txns.count()
+    if total < 2:
         raise NotEnoughDataError("An isolation forest needs at least two usable transactions")
-
-    # A row serves several trees when the table is too small to give each its own sample.
-    first_tree = F.floor(keyed_uniform("txn_id", seed, "tree") * trees)
-    trees_per_row = min(trees, round(trees * rows_per_tree / pool_rows))
-    dealt = pool.withColumn(
-        "tree_no", F.explode(F.sequence(first_tree, first_tree + trees_per_row - 1))
-    ).withColumn("tree_no", F.col("tree_no") % trees)
-
-    def grow(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
-        return _grow_tree(int(key[0]), sample.sort_values("txn_id"), seed)
-
-    nodes = dealt.repartition("tree_no").groupBy("tree_no").applyInPandas(grow, _NODES)
-    return nodes.select(F.lit(MODEL_NAME).alias("model_name"), "*")
+    nodes = stage(_draw_cuts(txns, total, trees, rows_per_tree, seed))
+    sizes = load_forest(nodes, MODEL_NAME, F.col("depth")).leaf_sizes(txns)
+    node = ["tree_no", "node_no"]
+    sized = nodes.join(sizes.toDF(*node, "leaf_rows"), node, "left")
+    path = F.col("depth") + _average_path(F.col("leaf_rows"))
+    return sized.withColumn("relative_depth", path / _average_path(F.lit(total)))
 
 
 def load_isolation_forest(nodes: DataFrame) -> Forest:
@@ -66,6 +58,22 @@ def isolation_score(relative_depth: str) -> Column:
     return F.pow(2.0, -F.col(relative_depth))
 
 
+def _draw_cuts(txns: DataFrame, total: int, trees: int, rows_per_tree: int, seed: int) -> DataFrame:
+    """Sampled rows fill the trees' seats in turn, and start again until all seats are taken."""
+    seats = trees * rows_per_tree
+    pool = sample_distinct(txns, seats, "txn_id", seed, total)
+    first_seat = F.row_number().over(Window.orderBy(keyed_uniform("txn_id", seed, "tree"))) - 1
+    taken = F.sequence(first_seat, F.lit(seats - 1), F.lit(min(total, seats)))
+    in_trees = F.array_distinct(F.transform("seats", lambda seat: F.floor(seat / rows_per_tree)))
+    dealt = pool.withColumn("seats", taken).withColumn("tree_no", F.explode(in_trees)).drop("seats")
+
+    def grow(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
+        return _grow_tree(int(key[0]), sample.sort_values("txn_id"), seed)
+
+    nodes = dealt.repartition("tree_no").groupBy("tree_no").applyInPandas(grow, _NODES)
+    return nodes.select(F.lit(MODEL_NAME).alias("model_name"), "*")
+
+
 def _grow_tree(tree_no: int, sample: pd.DataFrame, seed: int) -> pd.DataFrame:
     random = np.random.default_rng([seed, tree_no])
     columns = {name: sample[name].to_numpy() for name in INPUTS}
@@ -75,12 +83,11 @@ def _grow_tree(tree_no: int, sample: pd.DataFrame, seed: int) -> pd.DataFrame:
         members, depth = waiting.popleft()
         cut = _random_cut(columns, members, random) if depth < max_depth else None
         if cut is None:
-            relative = (depth + _average_path(len(members))) / (_average_path(len(sample)) or 1)
-            nodes.append((tree_no, len(nodes), "leaf", "", 0.0, "", -1, -1, relative))
+            nodes.append((tree_no, len(nodes), "leaf", "", 0.0, "", -1, -1, depth))
         else:
             *test, goes_right = cut
             left_no = len(nodes) + len(waiting) + 1
-            nodes.append((tree_no, len(nodes), *test, left_no, left_no + 1, 0.0))
+            nodes.append((tree_no, len(nodes), *test, left_no, left_no + 1, depth))
             waiting.extend([(members[~goes_right], depth + 1), (members[goes_right], depth + 1)])
     return pd.DataFrame(nodes)
 
@@ -103,8 +110,7 @@ def _random_cut(
     return None
 
 
-def _average_path(rows: int) -> float:
-    """The mean depth at which random cuts isolate one of so many rows."""
-    if rows <= 2:
-        return float(max(rows - 1, 0))
-    return 2 * (np.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows
+def _average_path(rows: Column) -> Column:
+    """The mean depth at which random cuts isolate one of so many rows; 0 for none."""
+    many = 2 * (F.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows
+    return F.when(rows > 2, many).when(rows == 2, 1.0).otherwise(0.0)

@@ -10,15 +10,15 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.param.shared import HasHandleInvalid, HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.operators.encoding import count_categories
 from fraudsieve.operators.sampling import SEED
 from fraudsieve.schema import CATEGORIES, NUMERIC_FEATURES
 
-# Vocabularies are part of a model, and each value is a slot of its feature vector.
-MAX_VOCABULARY = 100_000
+# A session setting and its default. Vocabularies are part of a model, with a slot for each value.
+MAX_VOCABULARY = ("spark.fraudsieve.maxVocabulary", "100000")
 
 _INDEXER_MODEL_CLASS = "org.apache.spark.ml.feature.StringIndexerModel"
 
@@ -45,19 +45,13 @@ class CategoryIndexer(
     def _fit(self, dataset: DataFrame) -> StringIndexerModel:
         columns = self.getInputCols()
         counts = count_categories(dataset, columns).orderBy(F.desc("row_count"), "category")
-        values = counts.limit(MAX_VOCABULARY + 1).collect()
-        if len(values) > MAX_VOCABULARY:
-            raise ValueError(f"{columns} have over {MAX_VOCABULARY} values, too many to encode")
-
-        # ``from_arrays_of_labels`` pads vocabularies of unequal length with nulls, so the JVM
-        # constructor is called directly.
-        text = dataset.sparkSession._jvm.java.lang.String
-        labels = StringIndexerModel._new_java_array([[] for _ in columns], text)
-        for column_no, name in enumerate(columns):
-            vocabulary = [row.category for row in values if row.column_name == name]
-            labels[column_no] = StringIndexerModel._new_java_array(vocabulary, text)
+        limit = int(dataset.sparkSession.conf.get(*MAX_VOCABULARY))
+        values = counts.limit(limit + 1).collect()
+        if len(values) > limit:
+            raise ValueError(f"{columns} have over {limit} values; raise {MAX_VOCABULARY[0]}")
+        labels = [[row.category for row in values if row.column_name == name] for name in columns]
         return (
-            StringIndexerModel._create_from_java_class(_INDEXER_MODEL_CLASS, labels)
+            _indexer_model(dataset.sparkSession, labels)
             .setInputCols(columns)
             .setOutputCols(self.getOutputCols())
             .setHandleInvalid(self.getHandleInvalid())
@@ -152,3 +146,15 @@ def feature_slots(model: PipelineModel) -> list[tuple[str, str | None]]:
                 for value in values.get(name, [None])
             ]
     raise ValueError("The model has no stage that assembles features")
+
+
+def _indexer_model(spark: SparkSession, vocabularies: list[list[str]]) -> StringIndexerModel:
+    """The one use of MLlib's private calls, which the bound on PySpark's version covers.
+
+    The public ``from_arrays_of_labels`` pads vocabularies of unequal length with nulls.
+    """
+    text = spark._jvm.java.lang.String
+    labels = StringIndexerModel._new_java_array([[] for _ in vocabularies], text)
+    for column_no, vocabulary in enumerate(vocabularies):
+        labels[column_no] = StringIndexerModel._new_java_array(vocabulary, text)
+    return StringIndexerModel._create_from_java_class(_INDEXER_MODEL_CLASS, labels)

@@ -17,6 +17,8 @@ SEED = 42
 SPLIT_WEIGHTS = (0.8, 0.2)
 FOLDS = 3
 
+TRAIN, TEST = "train", "test"
+
 
 def random_records(
     rows: DataFrame, n: int = 1, seed: int | None = None, key: str | None = None
@@ -60,6 +62,14 @@ def train_test_split(
     return rows.where(in_training), rows.where(~in_training)
 
 
+def side_of_row(
+    takes_part: Column, weights: tuple[float, float] = SPLIT_WEIGHTS, seed: int = SEED
+) -> Column:
+    """``TRAIN`` or ``TEST`` by a draw for each row, or null. It needs no sort; store the result."""
+    side = F.when(F.rand(seed) < weights[0] / sum(weights), TRAIN).otherwise(TEST)
+    return F.when(takes_part, side)
+
+
 def is_training(
     key: str, weights: tuple[float, float] = SPLIT_WEIGHTS, seed: int = SEED
 ) -> Column:

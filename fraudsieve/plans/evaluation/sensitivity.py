@@ -4,8 +4,6 @@ The changed copies of a row are made and scored inside the task that holds it. T
 shuffled or sent to Python one by one.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +14,7 @@ from fraudsieve.models.forest import Forest
 from fraudsieve.models.forest_scores import saved_forest
 from fraudsieve.operators.distributions import holds_position, value_positions
 from fraudsieve.operators.features import labelled_transactions
+from fraudsieve.operators.ordered import stored_blocks, with_previous
 from fraudsieve.operators.reshape import finite_values
 from fraudsieve.operators.roc import area_under_roc, probability_block, score_counts
 from fraudsieve.operators.sampling import SEED
@@ -57,24 +56,22 @@ def measure_permutation_importance(
 ) -> DataFrame:
     """The exact ROC-AUC, and how far it drops when each input is shuffled among transactions.
 
-    One shuffle puts the whole table in random order. Handing each value on to the next row is
-    then a permutation in which every transaction gets the value of a random other one.
+    The whole table is put in one random order, and each transaction is offered the values of the
+    one before it, the first those of the last. That is a permutation over all transactions, which
+    depends on the seed and not on how they are split into tasks or batches.
     """
+    txns = labelled_transactions(history).withColumn("draw", keyed_uniform("txn_id", seed, "place"))
+    order = ["draw", "txn_id"]
+    txns = stored_blocks(txns, [], order)
+    donor = F.coalesce("previous", txns.agg(F.max(F.struct(*order, *INPUTS))).scalar())
+    paired = with_previous(txns, [], order, INPUTS).withColumn("donor", donor)
 
-    def shuffles(inputs: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        for input_no in range(len(INPUTS)):
-            yield input_no, np.roll(inputs[:, input_no], 1)
-        yield 0, inputs[:, 0]
+    def with_each_swap(both: np.ndarray) -> np.ndarray:
+        own, donated = np.hsplit(both, 2)
+        return forest.what_if(own, [*enumerate(donated.T), (0, own[:, 0])])
 
-    probabilities = forest.column(
-        lambda inputs: forest.what_if(inputs, list(shuffles(inputs))), "array<double>"
-    )
-    scored = (
-        labelled_transactions(history)
-        .repartition(keyed_uniform("txn_id", seed, "task"))
-        .sortWithinPartitions(keyed_uniform("txn_id", seed, "place"))
-        .select("label", F.posexplode(probabilities).alias("variant", "probability"))
-    )
+    probabilities = forest.column(with_each_swap, "array<double>", forest.inputs("donor."))
+    scored = paired.select("label", F.posexplode(probabilities).alias("variant", "probability"))
     counts = score_counts(scored, ["variant"], "probability")
     areas = area_under_roc(counts, ["variant"], probability_block())
     auc = dict(areas.select("variant", "roc_auc").dropna().collect())

@@ -50,6 +50,6 @@ def random_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``txn_id, side`` of every row, split one by one as the training jobs do."""
+    """``txn_id, side`` of every row, split 80/20 one by one, so that copies may part."""
     train, test = train_test_split(tables.history(spark, data_dir).select("txn_id"))
     return train.withColumn("side", F.lit("train")).union(test.withColumn("side", F.lit("test")))

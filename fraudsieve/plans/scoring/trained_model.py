@@ -9,7 +9,7 @@ from fraudsieve.models.predictions import prediction_report, report_every_row, s
 from fraudsieve.operators.features import labelled_rows, usable_inputs
 from fraudsieve.operators.sampling import random_records
 from fraudsieve.plans.training.fraud_model import default_registry
-from fraudsieve.schema import RAW_INPUTS
+from fraudsieve.schema import IDS, RAW_INPUTS
 from fraudsieve.sources import tables
 from fraudsieve.sources.csv_files import read_for_model
 from fraudsieve.sources.model_store import model_load, model_save
@@ -18,25 +18,24 @@ from fraudsieve.sources.workspace import materialize, scratch_folder, small_fram
 
 SCORING_COLUMNS = ("user_id", "device_id", *RAW_INPUTS)
 
-_SPARE_ROWS = 50
-_IDS = ("txn_id", "user_id", "device_id")
 _REPORT = (
     "txn_id bigint, user_id bigint, device_id string, "
     "prediction_class string, probability array<double>"
 )
 
 
+def draw_usable_rows(rows: DataFrame, n: int = 1, seed: int | None = None) -> DataFrame:
+    """The ids and inputs of ``n`` usable rows, each as likely as any other."""
+    return random_records(usable_inputs(rows, *(c for c in IDS if c in rows.columns)), n, seed)
+
+
 def score_job(rows: DataFrame, model_path: str, n: int = 1, seed: int | None = None) -> DataFrame:
     """The prediction report on ``n`` usable rows drawn at random. They need no label.
 
-    Only a random shortlist is parsed, unless too little of it is usable. The draw is stored before
-    it is scored, so the model is not sent to the tasks that scan the input.
+    The draw is stored before it is scored, so the tasks that scan the input need no model.
     """
-    ids = [name for name in _IDS if name in rows.columns]
-    shortlist = random_records(rows, 2 * n + _SPARE_ROWS, seed)
-    drawn = materialize(random_records(usable_inputs(shortlist, *ids), n, seed))
-    if drawn.count() < n:
-        drawn = materialize(random_records(usable_inputs(rows, *ids), n, seed))
+    drawn = materialize(draw_usable_rows(rows, n, seed))
+    ids = [name for name in IDS if name in drawn.columns]
     return prediction_report(score(model_load(model_path), drawn), ids)
 
 
@@ -46,10 +45,10 @@ def run_scoring(
     model_path: str,
     n: int = 1,
     seed: int | None = None,
-    text_ids: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """The scoring job on transactions in CSV or Parquet files."""
-    rows = read_for_model(spark, input_path, SCORING_COLUMNS, text_ids)
+    rows = read_for_model(spark, input_path, SCORING_COLUMNS, multi_line)
     return score_job(rows, model_path, n, seed)
 
 
@@ -61,27 +60,31 @@ def run_scoring_into_store(
     run_no: int,
     n: int = 1,
     store_format: str = "parquet",
-    text_ids: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """The scoring job, with its report appended to a store under the run's number."""
-    report = run_scoring(spark, input_path, model_path, n, text_ids=text_ids)
+    report = run_scoring(spark, input_path, model_path, n, multi_line=multi_line)
     report = materialize(report.select(F.lit(run_no).alias("run_no"), "*"))
     prediction_sink(report, store_format, store_path)
     return report
 
 
 def run_bulk_scoring(
-    spark: SparkSession, input_path: str, model_path: str, output_path: str, text_ids: bool = False
+    spark: SparkSession,
+    input_path: str,
+    model_path: str,
+    output_path: str,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Write a report on every row of CSV or Parquet files to a new table, unusable rows too."""
-    rows = read_for_model(spark, input_path, SCORING_COLUMNS, text_ids)
-    report_every_row(model_load(model_path), rows, _IDS).write.parquet(output_path)
+    rows = read_for_model(spark, input_path, SCORING_COLUMNS, multi_line)
+    report_every_row(model_load(model_path), rows, IDS).write.parquet(output_path)
     return spark.read.parquet(output_path)
 
 
 def score_feed_job(feed: DataFrame, model_path: str, store_path: str) -> None:
     """Append a report on every message to a Parquet store, with nulls for unusable ones."""
-    report = report_every_row(model_load(model_path), feed, ["message_id", *_IDS])
+    report = report_every_row(model_load(model_path), feed, ["message_id", *IDS])
     prediction_sink(report, "parquet", store_path)
 
 

@@ -1,5 +1,7 @@
 """The baseline job: an untuned forest on five measures, which the fraud model has to beat."""
 
+from collections import Counter
+
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +11,11 @@ from fraudsieve.functions.numbers import is_finite
 from fraudsieve.models.fitting import NotEnoughDataError, training_table
 from fraudsieve.models.predictions import accuracy
 from fraudsieve.models.stages import assemble_features, index_label, random_forest
-from fraudsieve.operators.sampling import train_test_split
+from fraudsieve.operators.sampling import TEST, TRAIN, side_of_row
 from fraudsieve.sources import tables
 from fraudsieve.sources.csv_files import read_for_model
 from fraudsieve.sources.model_store import model_save
-from fraudsieve.sources.workspace import materialize, scratch_folder, small_frame
+from fraudsieve.sources.workspace import scratch_folder, small_frame
 
 # The inputs and the size of the baseline forest.
 BASELINE_MEASURES = (
@@ -39,10 +41,10 @@ def baseline_job(rows: DataFrame, model_path: str) -> DataFrame:
     the model's predictions, commonest first. A spelling that training never saw counts as missed.
     """
     complete = all_of(map(is_finite, BASELINE_MEASURES)) & F.col("flagged_fraud").isNotNull()
-    train, test = train_test_split(materialize(rows.where(complete).select(*_COLUMNS)))
-    train = training_table(train)
-    train_rows, test_rows = train.count(), test.count()
-    if not train_rows:
+    table = training_table(rows.select(*_COLUMNS, side_of_row(complete).alias("side")))
+    by_side = Counter(dict(table.groupBy("side").count().collect()))
+    train, test = (table.where(F.col("side") == side) for side in (TRAIN, TEST))
+    if not by_side[TRAIN]:
         raise NotEnoughDataError("There are no complete rows to learn from")
 
     stages = [
@@ -54,14 +56,16 @@ def baseline_job(rows: DataFrame, model_path: str) -> DataFrame:
     model_save(model, model_path)
 
     class_labels = list(model.stages[0].labelsArray[0])
-    sizes = (train_rows, test_rows, rows.count() - train_rows - test_rows)
+    sizes = (by_side[TRAIN], by_side[TEST], by_side[None])
     report = (accuracy(model.transform(test)), class_labels, *sizes)
     return small_frame(rows.sparkSession, [report], _REPORT)
 
 
-def run_baseline(spark: SparkSession, input_path: str, model_path: str) -> DataFrame:
+def run_baseline(
+    spark: SparkSession, input_path: str, model_path: str, multi_line: bool = False
+) -> DataFrame:
     """The baseline job on transactions in CSV or Parquet files."""
-    return baseline_job(read_for_model(spark, input_path, _COLUMNS), model_path)
+    return baseline_job(read_for_model(spark, input_path, _COLUMNS, multi_line), model_path)
 
 
 def train_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:

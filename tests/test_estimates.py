@@ -249,9 +249,9 @@ def test_importances_are_shares_of_the_twenty_inputs(result, learnable):
         assert max(rank["anomaly_score"], rank["fraud_risk_score"]) < rank["day_of_week"]
 
 
-@report("small_forest_grid")
+@report("cross_validated_grid")
 def test_the_general_cross_validator_picks_the_highest_mean(result, learnable):
-    assert len(result) == 4
+    assert len(result) == 9
     assert list(result[result.is_best].cv_auc) == [result.cv_auc.max()]
     if learnable:
         assert result.cv_auc.max() > 0.8

@@ -15,7 +15,7 @@ from tests.comparison import assert_same_table, pairwise_auc, run_sql, select
 @pytest.fixture(scope="module")
 def results(spark, odd_dir) -> dict:
     reports = [*BY_SUBJECT["the untuned model"], *BY_SUBJECT["trial outputs"]]
-    reports.remove(REPORTS["small_forest_grid"])
+    reports.append(REPORTS["grid_forest_sizes"])
     tables = in_parallel(spark, lambda report: report(spark, odd_dir).toArrow(), reports)
     return {report.__name__: table for report, table in zip(reports, tables, strict=True)}
 
@@ -58,11 +58,11 @@ def test_the_layout_lists_numbers_and_then_a_block_per_category(results):
     assert layout.importance.sum() == pytest.approx(1)
 
 
-def test_the_largest_small_forest_is_the_one_in_the_metrics_file(results):
-    sizes = results["small_forest_sizes"].sort_by("nodes").to_pylist()
+def test_the_smallest_candidate_is_the_untuned_forest(results):
+    sizes = results["grid_forest_sizes"].sort_by("nodes").to_pylist()
+    assert (len(sizes), sizes[0]["num_trees"], sizes[0]["max_depth"]) == (9, 20, 5)
     (metrics,) = results["stored_metrics"].to_pylist()
-    assert (len(sizes), sizes[-1]["num_trees"], sizes[-1]["max_depth"]) == (4, 20, 5)
-    assert metrics["ROC_AUC"] == pytest.approx(sizes[-1]["roc_auc"])
+    assert metrics["ROC_AUC"] == pytest.approx(sizes[0]["roc_auc"])
 
 
 def test_a_loaded_model_scores_as_its_saved_nodes_say(results, tmp_path):

@@ -1,19 +1,29 @@
 """Forests as MLlib models and as tables of nodes, and tuning by nested forests."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from fraudsieve.models import forest as forests
-from fraudsieve.models.export import as_forest
-from fraudsieve.models.fitting import fit_forest, training_table
+from fraudsieve.models.export import as_forest, export_nodes
+from fraudsieve.models.fitting import NotEnoughDataError, fit_forest, in_parallel, training_table
 from fraudsieve.models.forest_scores import saved_forest
+from fraudsieve.models.isolation import fit_isolation_forest, load_isolation_forest
 from fraudsieve.models.predictions import accuracy, fraud_probability, roc_auc, score
 from fraudsieve.models.stages import fraud_pipeline, index_categories, one_hot, random_forest
-from fraudsieve.models.tuning import nested_probabilities
-from fraudsieve.operators.features import labelled_transactions
-from fraudsieve.plans.scoring.trained_model import score_job
+from fraudsieve.models.tuning import (
+    cross_validate,
+    nested_probabilities,
+    param_grid,
+    tune_forest_size,
+)
+from fraudsieve.operators.features import labelled_transactions, with_inputs
+from fraudsieve.operators.sampling import SEED, fold_of, random_records
+from fraudsieve.plans.evaluation.sensitivity import measure_permutation_importance
+from fraudsieve.plans.scoring.trained_model import draw_usable_rows, score_job
 from fraudsieve.schema import CATEGORIES, INPUTS
 from fraudsieve.sources import tables
 from fraudsieve.sources.model_store import model_load, model_save
@@ -74,6 +84,18 @@ def test_the_only_usable_row_is_drawn_among_many_unusable(spark, odd_model, tmp_
     assert tuples(score_job(rows, str(tmp_path), seed=1), "txn_id", "device_id") == [(0, None)]
 
 
+@pytest.mark.parametrize("usable_rows", [2, 5])
+def test_seeded_draws_favour_no_row(spark, usable_rows):
+    rows = frame(spark, [txn(-1, location=""), *map(txn, range(usable_rows))]).coalesce(1)
+
+    def draw(seed: int) -> int:
+        return draw_usable_rows(rows, 1, seed).first().txn_id
+
+    drawn = Counter(in_parallel(spark, draw, range(30 * usable_rows)))
+    assert sorted(drawn) == list(range(usable_rows))
+    assert all(15 <= times <= 45 for times in drawn.values())
+
+
 def test_a_model_never_replaces_other_files(odd_model, tmp_path):
     (tmp_path / "ledger.csv").write_text("keep")
     with pytest.raises(FileExistsError):
@@ -102,6 +124,68 @@ def test_a_tree_cut_at_a_depth_equals_one_grown_only_that_far(spark, txns):
     assert deep != pytest.approx(grown, abs=1e-3)
 
 
+def test_the_first_trees_score_as_a_forest_of_just_those(spark, txns):
+    nodes = export_nodes(spark, fit_forest(txns, trees=8, depth=4), "all")
+    whole, first = (forests.load_forest(nodes.where(f"tree_no < {n}"), "all") for n in (8, 3))
+    nested = nested_probabilities(whole, [(3, 4), (8, 4)])
+    alone, few, many = np.array(txns.select(first.probability(), nested[0], nested[1]).collect()).T
+    assert few == pytest.approx(alone, abs=1e-9)
+    assert many != pytest.approx(alone, abs=1e-3)
+
+
+def test_nested_tuning_agrees_with_fitting_every_candidate(spark, sample_dir):
+    txns = labelled_transactions(tables.history(spark, sample_dir))
+    rows, forest = training_table(txns.withColumn("fold", fold_of("txn_id"))), random_forest()
+    sizes = {"num_trees": (10, 40), "max_depth": (4, 8)}
+
+    nested = tune_forest_size(rows, **sizes)
+    grid = param_grid(forest, **sizes)
+    plain = cross_validate(rows, fraud_pipeline(forest=forest), grid, fold_col="fold")
+
+    assert nested.best == plain.best
+    for (settings, area), (same, other_area) in zip(nested.scores, plain.scores, strict=True):
+        assert (settings, area) == (same, pytest.approx(other_area, abs=0.02))
+
+
+def test_a_fold_without_both_classes_fails_the_tuning(txns):
+    fold = F.when(F.col("label") == 1, F.col("txn_id") % 2).otherwise(F.col("txn_id") % 3)
+    with pytest.raises(NotEnoughDataError, match="Every fold"):
+        tune_forest_size(txns.withColumn("fold", fold), [2], [2])
+
+
+def test_isolation_learns_from_rows_outside_its_samples(spark):
+    def fit(rows: list[dict]):
+        return fit_isolation_forest(frame(spark, rows), trees=4, rows_per_tree=8)
+
+    rows = [txn(no, transaction_amount=float(no)) for no in range(400)]
+    pool = random_records(frame(spark, rows), 4 * 8, SEED, "txn_id")
+    sampled = {row.txn_id for row in pool.collect()}
+    even = fit(rows)
+    crowded = fit([row if row["txn_id"] in sampled else txn(row["txn_id"]) for row in rows])
+
+    cuts = ("tree_no", "node_no", "feature", "threshold")
+    assert tuples(even, *cuts) == tuples(crowded, *cuts)
+    assert tuples(even.groupBy("tree_no").sum("leaf_rows")) == [(no, 400) for no in range(4)]
+    depths = [load_isolation_forest(nodes).probability() for nodes in (even, crowded)]
+    among_few, among_many = with_inputs(frame(spark, [txn(0)])).select(depths).first()
+    assert among_few < among_many
+
+
+def test_shuffling_the_one_telling_input_costs_half_the_area(spark, strained_spark):
+    scores = enumerate(np.random.default_rng(2).choice([0.1, 0.9], 2000).tolist())
+    rows = [txn(no, anomaly_score=x, flagged_fraud="yes" * (x > 0.5)) for no, x in scores]
+    forest = forests.load_forest(frame(spark, forest_nodes(), "forest_nodes"), "champion")
+
+    found, in_small_batches = (
+        tuples(measure_permutation_importance(frame(session, rows), forest))
+        for session in (spark, strained_spark)
+    )
+
+    assert found == in_small_batches
+    drops = {name: (area, drop) for name, area, drop in found if drop}
+    assert drops == {"anomaly_score": (1, pytest.approx(0.5, abs=0.03))}
+
+
 def test_changed_inputs_score_as_if_scored_afresh(spark, small_dir):
     forest = saved_forest(spark, small_dir, "challenger")
     inputs = np.random.default_rng(6).integers(0, 4, (1500, len(INPUTS))).astype(float)
@@ -112,14 +196,14 @@ def test_changed_inputs_score_as_if_scored_afresh(spark, small_dir):
         assert outcome.tolist() == forest.probabilities(changed).tolist()
 
 
-def test_broken_missing_and_oversized_models_are_refused(spark, monkeypatch):
-    nodes = frame(spark, forest_nodes(), "forest_nodes")
+def test_broken_missing_and_oversized_models_are_refused(spark):
+    nodes = frame(spark.newSession(), forest_nodes(), "forest_nodes")
     with pytest.raises(ValueError, match="missing child"):
         forests.load_forests(nodes.where("node_no != 1"))
     with pytest.raises(ValueError, match="do not form trees"):
         forests.load_forests(nodes.withColumn("right_no", F.lit(0)))
     with pytest.raises(LookupError, match="runner-up"):
         forests.load_forest(nodes, "runner-up")
-    monkeypatch.setattr(forests, "MAX_NODES", 5)
+    nodes.sparkSession.conf.set("spark.fraudsieve.maxForestNodes", 5)
     with pytest.raises(ValueError, match="more than 5 nodes"):
         forests.load_forests(nodes)
