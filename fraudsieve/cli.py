@@ -11,6 +11,7 @@ from fraudsieve.plans.ingestion.merges import run_feed_merge, run_verdict_merge
 from fraudsieve.plans.ingestion.quarantine import run_quarantine
 from fraudsieve.plans.ingestion.uploads import run_upload_ingestion
 from fraudsieve.plans.profiling.charts import run_profile
+from fraudsieve.plans.scoring.imputation import run_fill_learning, run_filled_scoring
 from fraudsieve.plans.scoring.saved_forests import run_backfill
 from fraudsieve.plans.scoring.trained_model import (
     run_bulk_scoring,
@@ -18,9 +19,11 @@ from fraudsieve.plans.scoring.trained_model import (
     run_scoring,
     run_scoring_into_store,
 )
+from fraudsieve.plans.scoring.uploads import run_upload_scoring
 from fraudsieve.plans.training.baseline import run_baseline
 from fraudsieve.plans.training.fraud_model import run_training
 from fraudsieve.plans.training.promotion import run_export, run_retraining
+from fraudsieve.plans.training.uploads import run_upload_training
 from fraudsieve.reports import BY_SUBJECT, REPORTS
 from fraudsieve.sources.tables import MissingColumnsError
 from fraudsieve.sources.workspace import discarding_scratch
@@ -40,6 +43,7 @@ def run_report(
 
 COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "train": run_training,
+    "train-uploads": run_upload_training,
     "baseline": run_baseline,
     "retrain": run_retraining,
     "export": run_export,
@@ -47,6 +51,9 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "score-and-store": run_scoring_into_store,
     "score-all": run_bulk_scoring,
     "score-feed": run_feed_scoring,
+    "score-uploads": run_upload_scoring,
+    "learn-fills": run_fill_learning,
+    "score-filled": run_filled_scoring,
     "backfill": run_backfill,
     "profile": run_profile,
     "ingest": run_upload_ingestion,
@@ -65,6 +72,8 @@ _OPTIONS: dict[str, tuple[str, str, dict]] = {
     "verdicts_path": ("--verdicts", "folder in which Parquet files of verdicts land", {}),
     "data_dir": ("--data", "folder with the standard tables", {}),
     "model_path": ("--model", "where the model is saved", {}),
+    "forests_path": ("--forests", "table of saved forests", {}),
+    "fills_path": ("--fills", "table of fill values", {}),
     "metrics_path": ("--metrics", "folder for the one-row CSV of metrics", {}),
     "registry_path": ("--registry", "folder of model versions", {}),
     "output_path": ("--output", "folder for the results", {}),
@@ -81,8 +90,8 @@ _OPTIONS: dict[str, tuple[str, str, dict]] = {
     "seed": ("--seed", "makes the draw repeatable", {"type": int}),
     "run_no": ("--run-no", "number stored with this run's predictions", {"type": int}),
     "chunked": ("--chunked", "each file is a folder of chunks", {"action": "store_true"}),
-    "text_ids": ("--text-ids", "keep ids that are not integers", {"action": "store_true"}),
-    "passes": ("--passes", "passes over the history; a stop loses one at most", {"type": int}),
+    "multi_line": ("--multi-line", "quoted CSV fields may span lines", {"action": "store_true"}),
+    "dates_per_commit": ("--dates", "dates that are scored and stored together", {"type": int}),
 }
 
 

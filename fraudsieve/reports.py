@@ -8,8 +8,8 @@ from fraudsieve.plans.anomalies import clusters, outliers
 from fraudsieve.plans.evaluation import calibration, curves, live, metrics, sensitivity
 from fraudsieve.plans.features import inputs, samples, travel, user_history, vectors
 from fraudsieve.plans.ingestion import uploads
-from fraudsieve.plans.network import shared_devices
-from fraudsieve.plans.profiling import charts, devices, drift, measures, segments, verdicts
+from fraudsieve.plans.network import compromise, shared_devices
+from fraudsieve.plans.profiling import charts, devices, drift, losses, measures, segments, verdicts
 from fraudsieve.plans.scoring import review, saved_forests
 from fraudsieve.plans.training import experiments, holdout, scorecard, trial_outputs, validation
 
@@ -67,6 +67,7 @@ BY_SUBJECT: dict[str, tuple[Report, ...]] = {
         devices.approx_heavy_devices,
         verdicts.verdict_delays,
         verdicts.flag_reliability,
+        losses.fraud_loss_ledger,
     ),
     "drift": (drift.measure_drift, drift.category_drift, live.score_drift),
     "alerts": (
@@ -97,8 +98,6 @@ BY_SUBJECT: dict[str, tuple[Report, ...]] = {
         holdout.holdout_report,
         holdout.holdout_roc_auc,
         holdout.holdout_accuracy,
-        holdout.small_forest_sizes,
-        holdout.small_forest_grid,
     ),
     "trial outputs": (
         trial_outputs.saved_model_nodes,
@@ -107,6 +106,8 @@ BY_SUBJECT: dict[str, tuple[Report, ...]] = {
         trial_outputs.stored_predictions,
     ),
     "model studies": (
+        holdout.grid_forest_sizes,
+        holdout.cross_validated_grid,
         experiments.forest_feature_importance,
         experiments.supplied_score_ablation,
         experiments.compare_classifiers,
@@ -118,6 +119,7 @@ BY_SUBJECT: dict[str, tuple[Report, ...]] = {
         shared_devices.device_sharing_rings,
         shared_devices.hops_to_fraud,
         shared_devices.fraud_risk_spread,
+        compromise.compromised_devices,
     ),
     "anomalies": (
         clusters.device_behaviour_clusters,

@@ -1,20 +1,26 @@
 """The whole jobs, run from the command line on CSV files as a user would."""
 
 import inspect
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from fraudsieve import cli
 from fraudsieve.models.forest import load_forests
+from fraudsieve.operators.sampling import side_of_row
 from fraudsieve.plans.scoring.saved_forests import classify_transactions
 from fraudsieve.plans.scoring.trained_model import save_untuned_model
+from fraudsieve.plans.training import fraud_model
 from fraudsieve.plans.training.promotion import run_retraining
+from fraudsieve.plans.training.uploads import run_upload_training
 from fraudsieve.reports import REPORTS
 from fraudsieve.sources import tables
 from fraudsieve.sources.csv_files import write_csv
 from fraudsieve.sources.model_store import ModelRegistry, model_load
-from tests.builders import csv_line, frame, txn
+from tests.builders import csv_line, frame, message, txn, write_tables
 from tests.comparison import pairwise_auc, select, tuples
 from tests.faults import stopped_at_commit
 
@@ -52,7 +58,7 @@ def test_a_model_and_its_export_agree_on_a_row_with_text_ids(spark, odd_dir, tmp
     save_untuned_model(tables.history(spark, odd_dir), str(model))
     row = txn(1, user_id="u-7", frequency="1.0", currency="never seen")
     (tmp_path / "row.csv").write_text(f"{csv_line(row)}\n{csv_line(row.values())}\n")
-    run("score-all", "--text-ids", input=tmp_path / "row.csv", model=model, output=scores)
+    run("score-all", input=tmp_path / "row.csv", model=model, output=scores)
     run("export", model=model, model_name="champion", store=nodes)
     with pytest.raises(SystemExit, match="already has"):
         run("export", model=model, model_name="champion", store=nodes)
@@ -88,6 +94,62 @@ def test_profiling_again_replaces_each_chart(spark, export, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/charts/class_counts"), "label") == [("Fraud",)]
 
 
+def test_a_quoted_line_break_fails_a_job_unless_it_is_told_of_them(spark, tmp_path):
+    rows = frame(spark, [txn(1, device_type="a\nb", flagged_fraud="yes"), txn(2)])
+    write_csv(rows, f"{tmp_path}/input")
+    paths = {"input": tmp_path / "input", "output": tmp_path / "charts"}
+    with pytest.raises(SparkRuntimeException, match="multi-line"):
+        run("profile", **paths)
+    run("profile", "--multi-line", **paths)
+    counts = spark.read.parquet(f"{tmp_path}/charts/class_counts")
+    assert tuples(counts, "label", "count") == [("Fraud", 1), ("Non-Fraud", 1)]
+
+
+@pytest.fixture
+def uploads(tmp_path) -> Path:
+    """Three frauds and 20 other usable rows, with a deliberately faulty line of each kind."""
+    rows = [txn(no, anomaly_score=0.9, flagged_fraud="yes") for no in range(3)]
+    rows += [*map(txn, range(3, 23)), txn(23, location=""), txn(24, user_id="u-7")]
+    unlabelled = {name: value for name, value in txn("007").items() if name != "flagged_fraud"}
+    (tmp_path / "uploads").mkdir()
+    for name, listed in (("a.csv", rows), ("b.csv", [dict(reversed(unlabelled.items()))])):
+        lines = [csv_line(listed[0]), *(csv_line(row.values()) for row in listed), "cut,short"]
+        (tmp_path / "uploads" / name).write_text("\n".join(lines))
+    return tmp_path / "uploads"
+
+
+def test_uploads_are_scored_with_their_ids_as_written(spark, uploads, odd_dir, tmp_path):
+    store = f"{tmp_path}/store"
+    for _ in range(2):
+        run("score-uploads", input=uploads, forests=tables.forests_path(odd_dir), store=store)
+    stored = spark.read.parquet(store).where("txn_id IN ('0', '23', '24', '007')")
+    assert tuples(stored.groupBy("txn_id", "user_id", "prediction_class").count()) == [
+        ("0", "1", "Fraud", 2),
+        ("007", "1", "Not Fraud", 2),
+        ("23", "1", None, 2),
+        ("24", "u-7", "Not Fraud", 2),
+    ]
+
+
+def test_three_frauds_are_enough_to_train_on_uploads(spark, uploads, tmp_path):
+    paths = (str(uploads), f"{tmp_path}/model", f"{tmp_path}/metrics")
+    with patch.object(fraud_model, "side_of_row", partial(side_of_row, weights=(1, 0))):
+        (report,) = run_upload_training(spark, *paths, num_trees=[9], max_depth=[3]).collect()
+    assert (report.train_rows, report.unused_rows, report.rejected_lines) == (23, 2, 3)
+    assert (report.cv_auc, report.roc_auc) == (1, None)
+    assert model_load(f"{tmp_path}/model").stages[-1].getNumTrees == 9
+
+
+def test_a_row_stays_unscored_only_if_the_history_cannot_fill_it(spark, tmp_path):
+    history = [txn(no, anomaly_score=x, currency=None) for no, x in enumerate([0.9, 0.6, None])]
+    feed = [message(1, 1, anomaly_score=None), message(2, 2, currency=None)]
+    shared = {"data": write_tables(tmp_path, device_txns=history, txn_feed=feed)}
+    run("learn-fills", **shared, fills=tmp_path / "fills")
+    run("score-filled", **shared, fills=tmp_path / "fills", output=tmp_path / "scores")
+    scores = tuples(spark.read.parquet(f"{tmp_path}/scores").drop("fraud_probability"))
+    assert scores == [(1, ["anomaly_score"], "Fraud"), (2, ["currency"], None)]
+
+
 def test_a_report_is_saved_by_name(spark, small_dir, tmp_path):
     run("report", "class_counts", data=small_dir, output=tmp_path / "report")
     saved = spark.read.parquet(str(tmp_path / "report"))

@@ -9,7 +9,7 @@ from pyspark.errors import IllegalArgumentException
 import fraudsieve
 from fraudsieve.plans.ingestion import merges, quarantine
 from fraudsieve.plans.profiling import charts
-from fraudsieve.plans.scoring import saved_forests
+from fraudsieve.plans.scoring import imputation, saved_forests
 from fraudsieve.reports import REPORTS
 from fraudsieve.specifications import specification
 from fraudsieve.streaming import bursts, monitoring, new_devices, outcomes, scoring, sessions
@@ -20,6 +20,7 @@ JOBS = (
     quarantine.quarantine_unusable_rows,
     merges.merge_feed_into_history,
     merges.merge_verdicts_into_labels,
+    imputation.impute_and_score,
     saved_forests.backfill_daily_scores,
     scoring.stream_score_feed,
     monitoring.stream_profile,
