@@ -61,8 +61,9 @@ def unpack(packed: DataFrame, **added: ColumnOrName) -> DataFrame:
     replaced = {name.lower() for name in added}
     kept = (name for name in packed.schema["row"].dataType.names if name.lower() not in replaced)
     # Computed apart, or Spark could resolve their inputs to restored columns of the same name.
-    both = packed.select("row", F.struct(*named(added)).alias("added"))
-    return both.select(*(F.col("row")[name].alias(name) for name in kept), "added.*")
+    apart = {name: f"added_{no}" for no, name in enumerate(added)}
+    both = packed.select("row", *named({apart[name]: value for name, value in added.items()}))
+    return both.select(*named({name: F.col("row")[name] for name in kept} | apart))
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
