@@ -110,7 +110,7 @@ class _Scores:
     def of(self, element: Element) -> float:
         """An element's points, less for links and more if it is marked as content."""
         score = self._points[element] * (1 - self.link_share(element))
-        return score * _CONTENT_BONUS if score and _marks(element) & CONTENT_WORDS else score
+        return score * _CONTENT_BONUS if score and _is_named_content(_names(element)) else score
 
     def link_share(self, element: Element) -> float:
         """The share of the text below an element that lies in links."""
@@ -158,13 +158,25 @@ def _furniture(elements: list[Element]) -> set[Element]:
         parent = element.parent
         if element.tag in HEADINGS and parent.tag == "header" and parent in in_article:
             parent = parent.parent
-        is_marked = element.tag in FURNITURE_TAGS or _marks(element) & FURNITURE_WORDS
+        is_marked = element.tag in FURNITURE_TAGS or _is_named_furniture(_names(element))
         if parent in furniture or element.tag == "header" or (is_marked and element not in holders):
             furniture.add(element)
     return furniture
 
 
-def _marks(element: Element) -> set[str]:
-    """An element's tag, and the words of its class, id and role."""
-    names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role"))
-    return {element.tag, *map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names)))}
+def _names(element: Element) -> list[set[str]]:
+    """The words of an element's tag, of each of its classes, of its id and of its role."""
+    given = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role"))
+    names = [element.tag, *_MODIFIER.sub("", given).split()]
+    return [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
+
+
+def _is_named_content(names: list[set[str]]) -> bool:
+    return any(name & CONTENT_WORDS and not name & FURNITURE_WORDS for name in names)
+
+
+def _is_named_furniture(names: list[set[str]]) -> bool:
+    """So are "post comment" and "post-footer", but not "post comments-open"."""
+    marks = [name for name in names if name & FURNITURE_WORDS]
+    is_plain = any(name <= FURNITURE_WORDS for name in marks)
+    return is_plain or bool(marks) and not _is_named_content(names[1:])

@@ -23,6 +23,8 @@ LAYOUTS = {
     f"</article><aside>{TALK}</aside></main><footer>{TALK}</footer>",
     "named": f'<div class="page has-sidebar"><div id="cookieNotice">{TALK}</div><div class="post">'
     f'{STORY}</div><div id="comments"><article>{TALK}</article></div></div>',
+    "mixed names": f'<div class="entry comments-open">{STORY}<div class="entry-footer">Tags</div>'
+    f'</div><div class="entry comment">{TALK}</div><article class="comment-body">{TALK}</article>',
     "unnamed": f"<div><ul>{MENU}</ul></div><div>{STORY}</div><div>All rights reserved.</div>",
     "table": f"<table><tr><td><ul>{MENU}</ul><td>{STORY}<td>Buy now</table>",
     "split": f'<div class="part"><p>{ONE}<p>Yes.</div><div class="ad">{TALK}</div>'
