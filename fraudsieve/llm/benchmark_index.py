@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 from fraudsieve.llm.batches import lists_of, plain_words, ranges
 from fraudsieve.llm.edit_distance import FIRST_WORD, FOREIGN, PADDING, WalkHasher, closest_span
 
-# Items of about one length share a window: the widest of these that fits. Windows of that width
-# tile the whole item, and each of them can find it.
+# Items of about one length share one of these window widths. Windows of that width tile the whole
+# item, and each of them can find it.
 WINDOW_WIDTHS = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 20, 25, 30, 40, 50, 60)
 MATCH_TYPE = pa.struct(dict.fromkeys(("item_id", "edits", "start_word", "end_word"), pa.int64()))
 
@@ -107,7 +107,7 @@ class BenchmarkIndex:
         by_width: dict[int, dict[int, list[int]]] = defaultdict(dict)
         for item, words in enumerate(self.items.to_pylist()):
             if words:
-                by_width[max(width for width in WINDOW_WIDTHS if width <= len(words))][item] = words
+                by_width[_window_width(len(words))][item] = words
         self.tables = [WindowTable.of(width, items, settings) for width, items in by_width.items()]
 
         # For each hashed pair of neighbouring words, a bit for every table whose items have it.
@@ -167,6 +167,11 @@ class BenchmarkIndex:
         return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self._slot_bits)).view(int)
 
 
+def _window_width(item_words: int) -> int:
+    """The widest that leaves at most a quarter of the item over, so that edits cannot crowd it."""
+    return max(width for width in WINDOW_WIDTHS if item_words % width <= item_words / 4)
+
+
 def _possible_starts(is_known_pair: np.ndarray, words: int, table: WindowTable) -> np.ndarray:
     """The windows worth embedding. An edit spoils two word pairs at most, so no copy is lost."""
     pairs = table.width - 1
