@@ -32,7 +32,7 @@ _PARTS_OF_PROSE = _PARAGRAPHS | {"blockquote", "ul", "ol", "dl", "figure"}
 _COMMAS = ",،、，"
 _SHARES_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
-_CONTENT_BONUS = 1.5
+_CONTENT_BONUS, _HEADLINE_BONUS = 1.5, 4
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 _PROSE_LINK_SHARE, _MENU_LINK_SHARE = 0.25, 0.7
 
@@ -98,6 +98,7 @@ class _Scores:
 
     def __init__(self, elements: list[Element], blocks: list[Block]) -> None:
         self._points, self._chars, self._link_chars = Counter(), Counter(), Counter()
+        self._headed = {_enclosing_article(e) for e in elements if e.tag == "h1"}
         for element, text, link_share in blocks:
             self._chars[element] += len(text)
             self._link_chars[element] += len(text) * link_share
@@ -108,8 +109,9 @@ class _Scores:
             self._link_chars[element.parent] += self._link_chars[element]
 
     def of(self, element: Element) -> float:
-        """An element's points, less for links and more if it is marked as content."""
+        """An element's points, less for links, and more if it is content or a headed article."""
         score = self._points[element] * (1 - self.link_share(element))
+        score *= _HEADLINE_BONUS if element in self._headed else 1
         return score * _CONTENT_BONUS if score and _is_named_content(_names(element)) else score
 
     def link_share(self, element: Element) -> float:

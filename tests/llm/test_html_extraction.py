@@ -53,8 +53,9 @@ def test_only_the_article_is_kept(layout):
         f"<form><div><h1>Flood</h1>{STORY}</div><div><ul>{MENU}</ul></div></form>",
         f'<div><h1>Flood</h1><div class="body">{STORY}</div></div><div>Imprint</div>',
         f'<div class="sidebar-layout"><article><h1>Flood</h1>{STORY}</article></div>',
+        f"<article><h1>Flood</h1>{STORY}</article><div>{TALK}</div>",
     ],
-    ids=["own header", "page in a form", "sibling", "misleading wrapper"],
+    ids=["own header", "page in a form", "sibling", "misleading wrapper", "longer neighbour"],
 )
 def test_the_headline_stays(page):
     assert main_text(page) == f"Flood\n{ONE}\nYes.\n{TWO}"
