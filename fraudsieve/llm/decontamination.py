@@ -4,15 +4,15 @@ An item-sized window slides over the plain words of each text. Unless it has too
 the benchmark to be a copy, it is embedded by CGK random walks and hashed by sampling the embedding.
 Wherever a key is an item's, the exact edit distance to that whole item decides.
 
-Texts are searched where they are read. The benchmark is broadcast in blocks of bounded size, and
-each block takes one pass over the corpus.
+Texts are searched where they are read, against a broadcast index, with no shuffle. A benchmark too
+large for one index is cut into blocks, and each further block takes a pass over the corpus.
 """
 
 from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.llm.batches import map_texts
@@ -41,14 +41,9 @@ def find_contamination(
     reported as null. Repeated documents get equal results. An index holds ``block_bytes`` of item
     text plus at most one item, and takes some twenty times that in memory.
     """
-    matches = F.sort_array(F.collect_set("match")).alias("matches")
-    found = _matches(docs, benchmark, settings, block_bytes).groupBy("document").agg(matches)
-    rows = pack(docs, document=document_key())
-    return unpack(
-        lookup_join(rows, found, "document", "document", "left", hot_keys=()),
-        contaminated=F.isnotnull("matches"),
-        matches=F.coalesce("matches", F.array().cast(MATCHES)),
-    )
+    searched = _with_matches(docs, benchmark, settings, block_bytes)
+    matches = F.sort_array(F.array_distinct("matches"))
+    return unpack(searched, contaminated=F.size("matches") > 0, matches=matches)
 
 
 def decontaminate(
@@ -58,23 +53,30 @@ def decontaminate(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows that ``find_contamination`` finds clean, unchanged."""
-    found = _matches(docs, benchmark, settings, block_bytes).select("document").distinct()
-    rows = pack(docs, document=document_key())
-    return unpack(lookup_join(rows, found, "document", "document", "left_anti", hot_keys=()))
+    return unpack(_with_matches(docs, benchmark, settings, block_bytes).where("size(matches) = 0"))
 
 
-def _matches(
+def _with_matches(
     docs: DataFrame, benchmark: DataFrame, settings: MatchSettings, block_bytes: int
 ) -> DataFrame:
-    """``document, match`` for each copy of an item."""
-    keyed = docs.select(document_key().alias("document"), "text")
+    """The packed rows and their ``matches``. No task holds more than one block's index."""
 
-    def search(items: pa.Table) -> DataFrame:
+    def search(items: pa.Table) -> Column:
         index = BenchmarkIndex(*(column.combine_chunks() for column in items.columns), settings)
-        matches = map_texts(docs.sparkSession, index.search, MATCHES)
+        return map_texts(docs.sparkSession, index.search, MATCHES)
+
+    def stored(matches: Column) -> DataFrame:
+        keyed = docs.select(document_key().alias("document"), "text")
         return stage(keyed.select("document", F.explode(matches).alias("match")))
 
-    return reduce(DataFrame.unionByName, map(search, _blocks(benchmark, block_bytes)))
+    first, *further = map(search, _blocks(benchmark, block_bytes))
+    rows = pack(docs, document=document_key(), matches=first)
+    if not further:
+        return rows
+    found = reduce(DataFrame.union, map(stored, further))
+    more = found.groupBy("document").agg(F.collect_set("match").alias("more"))
+    joined = lookup_join(rows, more, "document", "document", "left", hot_keys=())
+    return joined.withColumn("matches", F.coalesce(F.concat("matches", "more"), "matches"))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:

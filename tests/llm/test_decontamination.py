@@ -14,7 +14,7 @@ from fraudsieve.llm.decontamination import decontaminate, find_contamination
 from fraudsieve.llm.edit_distance import closest_span
 from fraudsieve.llm.queries import benchmark_contamination, read_table
 from fraudsieve.sources.workspace import small_frame
-from tests.comparison import tuples
+from tests.comparison import physical_plan, tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 ITEMS = "item_id long, text string"
@@ -94,6 +94,7 @@ def test_rows_go_by_their_text_not_their_id(spark):
     docs = documents(spark, [(1, item), (1, "clean"), (1, "clean"), (None, item), (None, None)])
     kept = decontaminate(docs, small_frame(spark, [(1, item)], ITEMS))
     assert tuples(kept) == [(None, None), (1, "clean"), (1, "clean")]
+    assert "Join" not in physical_plan(kept)
     assert decontaminate(docs, small_frame(spark, [], ITEMS)).count() == 5
 
 
