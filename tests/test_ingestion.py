@@ -118,7 +118,11 @@ def test_messages_can_be_merged_twice_and_in_any_order(spark, odd_dir, tmp_path)
     assert_matches_sql(merged, specification("merge_feed_into_history"), odd_dir)
 
 
-def test_an_older_verdict_never_replaces_a_newer_one(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_an_older_verdict_never_replaces_a_newer_one(spark, odd_dir, tmp_path, broadcast_bytes):
+    spark = spark.newSession()
+    for setting in ("spark.fraudsieve.broadcastBytes", "spark.sql.autoBroadcastJoinThreshold"):
+        spark.conf.set(setting, broadcast_bytes)
     table = merges.store_labels(tables.history(spark, odd_dir), str(tmp_path))
     verdicts = tables.verdicts(spark, odd_dir)
     for part in (2, 0, 1, 2):
