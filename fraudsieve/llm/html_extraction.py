@@ -69,7 +69,7 @@ def main_text(html: str) -> str:
     top = max(elements, key=scores.of)
     if not scores.of(top):
         return ""
-    article = _enclosing_article(top)
+    article = top.article
     best = scores.with_wrappers(article or top)
     enough = max(_SIBLING_SHARE * scores.of(top), _SIBLING_POINTS)
 
@@ -98,7 +98,7 @@ class _Scores:
 
     def __init__(self, elements: list[Element], blocks: list[Block]) -> None:
         self._points, self._chars, self._link_chars = Counter(), Counter(), Counter()
-        self._headed = {_enclosing_article(e) for e in elements if e.tag == "h1"}
+        self._headed = {element.article for element in elements if element.tag == "h1"}
         for element, text, link_share in blocks:
             self._chars[element] += len(text)
             self._link_chars[element] += len(text) * link_share
@@ -133,32 +133,22 @@ class _Scores:
             container = container.parent
 
 
-def _enclosing_article(element: Element | None) -> Element | None:
-    while element and element.tag != "article":
-        element = element.parent
-    return element
-
-
 def _furniture(elements: list[Element]) -> set[Element]:
     """The elements that are marked as furniture or lie in such a one.
 
     A mark is ignored on whatever holds the article: ``<main>``, or a headline in an ``<article>``
     or a ``<form>``, in which some sites wrap all. An article's own header keeps just its headings.
     """
-    in_article, in_form, holders = set(), set(), set()
-    for element in elements:
-        for tag, inside in (("article", in_article), ("form", in_form)):
-            if element.tag == tag or element.parent in inside:
-                inside.add(element)
+    holders = set()
     for element in reversed(elements):
-        is_headline = element.tag == "h1" and (element in in_article or element in in_form)
+        is_headline = element.tag == "h1" and (element.article or element.form)
         if is_headline or element.tag in ("main", "body") or element in holders:
             holders.update((element, element.parent))
 
     furniture = set()
     for element in elements[1:]:
         parent = element.parent
-        if element.tag in HEADINGS and parent.tag == "header" and parent in in_article:
+        if element.tag in HEADINGS and parent.tag == "header" and parent.article:
             parent = parent.parent
         is_marked = element.tag in FURNITURE_TAGS or _is_named_furniture(_names(element))
         if parent in furniture or element.tag == "header" or (is_marked and element not in holders):

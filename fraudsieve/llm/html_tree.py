@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -29,19 +28,20 @@ _ALSO_ENDS = {
     "tr": {"td", "th", "tr"},
     "tbody": {"td", "th", "tr", "thead"},
 }
+_MARKUP_START = re.compile(r"<[a-zA-Z!?/]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Python refuses to convert thousands of digits, and eight are already beyond Unicode.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-@dataclass(eq=False, repr=False)
 class Element:
-    """A block element. The root has no tag and no parent."""
+    """A block element, and the nearest article and form that hold it. The root has no tag."""
 
-    tag: str
-    attributes: dict[str, str]
-    parent: "Element | None"
+    def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None") -> None:
+        self.tag, self.attributes, self.parent = tag, attributes, parent
+        self.article = self if tag == "article" else parent and parent.article
+        self.form = self if tag == "form" else parent and parent.form
 
 
 class Block(NamedTuple):
@@ -57,7 +57,6 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     builder = _TreeBuilder()
     builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     builder.close()
-    builder.end_block()
     return builder.elements, builder.blocks
 
 
@@ -81,7 +80,7 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             if tag in ("br", "hr") and not self._open[-1].is_hidden:
-                self.end_block()
+                self._end_block()
             return
         if tag in BLOCKS and self._open[-1].tag not in NOT_PROSE:
             while (ended := self._open[-1].element.tag) == "p" or ended in _ALSO_ENDS.get(tag, ()):
@@ -91,7 +90,7 @@ class _TreeBuilder(HTMLParser):
         _, element, in_link, is_hidden = self._open[-1]
         is_hidden = is_hidden or tag in NOT_PROSE or _is_hidden(attributes)
         if tag in BLOCKS and not self._open[-1].is_hidden:
-            self.end_block()
+            self._end_block()
             element = Element(tag, attributes, element)
             self.elements.append(element)
         elif not (is_hidden or tag == "a"):
@@ -104,7 +103,7 @@ class _TreeBuilder(HTMLParser):
         remaining = self._open_counts[tag] - 1
         while 0 <= remaining < self._open_counts[tag]:
             if self._open[-1].element is not self._open[-2].element:
-                self.end_block()
+                self._end_block()
             self._open_counts[self._open.pop().tag] -= 1
 
     def handle_data(self, data: str) -> None:
@@ -113,11 +112,17 @@ class _TreeBuilder(HTMLParser):
             if self._open[-1].in_link:
                 self._link_chars += len(" ".join(data.split()))
 
+    def close(self) -> None:
+        """Drop a tag or comment that never ends, as browsers do; retrying it is quadratic."""
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
+        self._end_block()
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do; the base class raises on sections it does not know."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(self._open[-1].element, text, self._link_chars / len(text)))
         self._pieces, self._link_chars = [], 0

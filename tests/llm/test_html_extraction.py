@@ -74,6 +74,11 @@ def test_long_and_deep_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + f"<p>{ONE}" * 20_000) == "\n".join([ONE] * 20_000)
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "</", "<?"])
+def test_markup_that_never_ends_is_dropped(opening):
+    assert main_text(f"<p>{ONE}" + opening * 50_000) == ONE
+
+
 @given(st.lists(st.sampled_from(TAGS) | st.text("<![&#;a ")))
 def test_any_markup_gives_tidy_lines(pieces):
     text = main_text("".join(pieces))
