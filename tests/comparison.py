@@ -13,16 +13,14 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
 from fraudsieve.specifications import with_shared_relations
-from tests.builders import SCHEMAS
 
 
 def run_sql(query: str, data_dir: str) -> pa.Table:
     """The result of a query over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(query).to_arrow_table()
 
 
