@@ -1,7 +1,9 @@
 """What holds for every operator and stage: empty tables, nulls, repeats and clashing names."""
 
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,10 +44,18 @@ ROWS += [(10 + no, text, "bb", None, None) for no, text in enumerate(ODD_TEXTS)]
 ROWS += [ROWS[0], ROWS[0], (None, prose(7, 40), None, "web", 1), (None,) * 5]
 
 
-@pytest.fixture(scope="module", params=STEPS)
-def outcomes(request, spark, small_dir):
-    """A step's name, and its results on the rows, on those with clashing columns, and on none."""
+class Outcomes(NamedTuple):
+    """A step's results on the rows, with clashing columns, on no rows, and on only null texts."""
+
+    step: str
+    usual: pa.Table
+    crowded: pa.Table
+    empty: pa.Table
+    blank: pa.Table
+
 
+@pytest.fixture(scope="module", params=STEPS)
+def outcomes(request, spark, small_dir) -> Outcomes:
     def apply(docs):
         if request.param in OPERATORS:
             return OPERATORS[request.param](docs).toArrow()
@@ -53,18 +63,23 @@ def outcomes(request, spark, small_dir):
 
     docs = documents(spark, ROWS, MORE)
     crowded = docs.select("*", *(F.lit("mine").alias(name) for name in CLASHING))
+    blank = documents(spark, [(1, None, "aa", "web", 1)], MORE)
+    tables = [docs, crowded, documents(spark, [], MORE), blank]
     with ThreadPoolExecutor() as pool:
-        return request.param, *pool.map(apply, [docs, crowded, documents(spark, [], MORE)])
+        return Outcomes(request.param, *pool.map(apply, tables))
 
 
 def test_an_empty_table_gives_the_usual_columns(outcomes):
-    _, usual, _, empty = outcomes
-    assert len(usual) and not len(empty)
-    assert empty.column_names == usual.column_names
+    assert len(outcomes.usual) and not len(outcomes.empty)
+    assert outcomes.empty.column_names == outcomes.usual.column_names
+
+
+def test_a_lone_null_text_goes_only_for_its_quality_or_its_lack_of_words(outcomes):
+    assert len(outcomes.blank) == (outcomes.step not in ("quality_rules", "source_mixing"))
 
 
 def test_clashing_columns_change_nothing_and_pass_through(outcomes):
-    step, usual, crowded, _ = outcomes
+    step, usual, crowded, *_ = outcomes
     assert len({name.lower() for name in crowded.column_names}) == crowded.num_columns
     same_columns = crowded.select(usual.column_names)
     assert sorted(map(repr, same_columns.to_pylist())) == sorted(map(repr, usual.to_pylist()))
@@ -74,7 +89,7 @@ def test_clashing_columns_change_nothing_and_pass_through(outcomes):
 
 
 def test_operators_keep_every_row_and_stages_every_column(outcomes):
-    step, usual, _, _ = outcomes
+    step, usual, *_ = outcomes
     if step in (*OPERATORS, "token_output"):
         assert len(usual) == len(ROWS)
     else:
