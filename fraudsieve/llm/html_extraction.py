@@ -6,27 +6,16 @@ kept, with those siblings that look like more of the same. A page needs no other
 shuffled.
 """
 
-import re
 from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudsieve.llm.html_comments import without_comments
+from fraudsieve.llm.html_furniture import Marks, is_advert
 from fraudsieve.llm.html_tree import HEADINGS, Block, Element, parse_page
 
-# Tags, and words of class names, ids and roles, by which sites mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer discussion footer gdpr header masthead menu modal nav navbar navigation newsletter
-    notice notices pager pagination popup promo related replies reply search share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar widget""".split()
-)
-# The same for the article itself.
-CONTENT_WORDS = frozenset("article content entry main post story".split())
-
 _PARAGRAPHS = HEADINGS | {"p", "pre", "li", "dt", "dd", "figcaption", "caption", "address"}
 _PARTS_OF_PROSE = _PARAGRAPHS | {"blockquote", "ul", "ol", "dl", "figure"}
 _COMMAS = ",،、，"
@@ -34,11 +23,7 @@ _SHARES_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _CONTENT_BONUS, _HEADLINE_BONUS = 1.5, 4
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
-_PROSE_LINK_SHARE, _MENU_LINK_SHARE = 0.25, 0.7
-
-# Names such as "has-sidebar" or "tag-social" tell of the page, not of the element that bears them.
-_MODIFIER = re.compile(r"(?<![^\s_-])(?:has|with|without|no|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_PROSE_LINK_SHARE, _MENU_LINK_SHARE, _MENU_LINKS = 0.25, 0.7, 3
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -62,113 +47,117 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    elements, blocks = parse_page(html)
-    furniture = _furniture(elements)
-    blocks = [block for block in blocks if block.element not in furniture]
-    scores = _Scores(elements, blocks)
-    top = max(elements, key=scores.of)
+    page = parse_page(html, skips_inline=is_advert)
+    marks = Marks(page)
+    blocks = without_comments(page.elements, marks.unmarked_blocks(), marks.headline)
+    scores = _Scores(page.elements, blocks, marks)
+    top = max(page.elements, key=scores.with_bonuses)
     if not scores.of(top):
         return ""
-    article = top.article
-    best = scores.with_wrappers(article or top)
-    enough = max(_SIBLING_SHARE * scores.of(top), _SIBLING_POINTS)
-
-    def continues(sibling: Element) -> bool:
-        """A declared article is complete, unless another just like it stands beside it."""
-        style = best.attributes.get("class")
-        is_alike = (sibling.tag, sibling.attributes.get("class")) == (best.tag, style)
-        if article or best.tag == "main":
-            return is_alike and scores.of(sibling) >= enough
-        is_part = sibling.tag in _PARTS_OF_PROSE or is_alike and (style or best.tag == "section")
-        is_prose = is_part and scores.link_share(sibling) < _PROSE_LINK_SHARE
-        return is_prose or scores.of(sibling) >= enough
 
+    best = scores.with_wrappers(top.article or top)
     kept = {best}
-    for element in elements:
+    for element in page.elements:
         if element.parent in kept:
             if element.tag in _PARAGRAPHS or scores.link_share(element) < _MENU_LINK_SHARE:
                 kept.add(element)
-        elif element.parent is best.parent and continues(element):
+        elif element.parent is best.parent and _continues(element, best, top, scores):
             kept.add(element)
-    return "\n".join(block.text for block in blocks if block.element in kept)
+
+    opening = next((block for block in blocks if block.element in kept), None)
+    if opening and not opening.is_heading:
+        kept.add(marks.headline)
+    article = (block for block in blocks if block.element in kept and not _is_menu(block))
+    return "\n".join(block.text for block in article)
 
 
 class _Scores:
     """The points, characters and link characters that each element gathers from below."""
 
-    def __init__(self, elements: list[Element], blocks: list[Block]) -> None:
+    def __init__(self, elements: list[Element], blocks: list[Block], marks: Marks) -> None:
         self._points, self._chars, self._link_chars = Counter(), Counter(), Counter()
-        self._headed = {element.article for element in elements if element.tag == "h1"}
-        for element, text, link_share in blocks:
-            self._chars[element] += len(text)
-            self._link_chars[element] += len(text) * link_share
-            points = 1 + sum(map(text.count, _COMMAS)) + min(len(text) / 100, 3)
-            self._pass_up(element, points * min(len(text) / _FULL_PARAGRAPH_CHARS, 1))
+        self._content, self._headed = marks.content, _headed_stories(blocks, marks.headline)
+        self._first_tags: dict[Element, str] = {}
+        for block in blocks:
+            self._add(block)
         for element in reversed(elements[1:]):
             self._chars[element.parent] += self._chars[element]
             self._link_chars[element.parent] += self._link_chars[element]
+        for element in reversed(elements[1:]):
+            if self._is_wrapped(element):
+                parent = element.parent
+                self._points[parent] = max(self._points[parent], self._points[element])
 
     def of(self, element: Element) -> float:
-        """An element's points, less for links, and more if it is content or a headed article."""
-        score = self._points[element] * (1 - self.link_share(element))
-        score *= _HEADLINE_BONUS if element in self._headed else 1
-        return score * _CONTENT_BONUS if score and _is_named_content(_names(element)) else score
+        """An element's points, or those of what it merely wraps, less its share of links."""
+        return self._points[element] * (1 - self.link_share(element))
+
+    def with_bonuses(self, element: Element) -> float:
+        """``of``, and more if the element is marked as content or is a story under a headline."""
+        is_headed = element in self._headed and element.tag not in ("", "body")
+        score = self.of(element) * (_HEADLINE_BONUS if is_headed else 1)
+        return score * (_CONTENT_BONUS if element in self._content else 1)
 
     def link_share(self, element: Element) -> float:
         """The share of the text below an element that lies in links."""
         return self._link_chars[element] / max(self._chars[element], 1)
 
+    def first_tag(self, element: Element) -> str | None:
+        """The tag around the first text below an element."""
+        return self._first_tags.get(element)
+
     def with_wrappers(self, element: Element) -> Element:
         """The outermost ancestor that holds no more text than the element."""
-        while element.parent and self._chars[element.parent] == self._chars[element]:
-            element = element.parent
-        return element
+        return next(held for held in element.lineage() if not self._is_wrapped(held))
 
-    def _pass_up(self, element: Element, points: float) -> None:
-        container = element.parent if element.tag in _PARAGRAPHS else element
-        for share in _SHARES_BY_LEVEL:
-            if container is None:
+    def _is_wrapped(self, element: Element) -> bool:
+        return bool(element.parent) and self._chars[element.parent] == self._chars[element]
+
+    def _add(self, block: Block) -> None:
+        element, text = block.element, block.text
+        self._chars[element] += len(text)
+        self._link_chars[element] += len(text) * block.link_share
+        for holder in element.lineage():
+            if holder in self._first_tags:
                 break
-            self._points[container] += share * points
-            container = container.parent
+            self._first_tags[holder] = element.tag
+
+        points = 1 + sum(map(text.count, _COMMAS)) + min(len(text) / 100, 3)
+        points *= min(len(text) / _FULL_PARAGRAPH_CHARS, 1)
+        container = element.parent if element.tag in _PARAGRAPHS else element
+        for share, holder in zip(_SHARES_BY_LEVEL, container.lineage(), strict=False):
+            self._points[holder] += share * points
+
+
+def _headed_stories(blocks: list[Block], headline: Element | None) -> set[Element]:
+    """The articles with a headline, and other containers with a headline beside a paragraph."""
+    holders = [block.element for block in blocks]
+    headlines = [element for element in holders if element.tag == "h1" or element is headline]
+    with_paragraphs = {element.parent for element in holders if element.tag == "p"}
+    articles = {element.article for element in headlines if element.article}
+    return articles | ({element.parent for element in headlines} & with_paragraphs)
 
 
-def _furniture(elements: list[Element]) -> set[Element]:
-    """The elements that are marked as furniture or lie in such a one.
+def _continues(sibling: Element, best: Element, top: Element, scores: _Scores) -> bool:
+    """Whether a sibling of ``best``, which wraps the top scorer, holds more of the article.
 
-    A mark is ignored on whatever holds the article: ``<main>``, or a headline in an ``<article>``
-    or a ``<form>``, in which some sites wrap all. An article's own header keeps just its headings.
+    A declared article is complete, unless another just like it stands beside it.
     """
-    holders = set()
-    for element in reversed(elements):
-        is_headline = element.tag == "h1" and (element.article or element.form)
-        if is_headline or element.tag in ("main", "body") or element in holders:
-            holders.update((element, element.parent))
-
-    furniture = set()
-    for element in elements[1:]:
-        parent = element.parent
-        if element.tag in HEADINGS and parent.tag == "header" and parent.article:
-            parent = parent.parent
-        is_marked = element.tag in FURNITURE_TAGS or _is_named_furniture(_names(element))
-        if parent in furniture or element.tag == "header" or (is_marked and element not in holders):
-            furniture.add(element)
-    return furniture
-
-
-def _names(element: Element) -> list[set[str]]:
-    """The words of an element's tag, of each of its classes, of its id and of its role."""
-    given = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role"))
-    names = [element.tag, *_MODIFIER.sub("", given).split()]
-    return [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
-
-
-def _is_named_content(names: list[set[str]]) -> bool:
-    return any(name & CONTENT_WORDS and not name & FURNITURE_WORDS for name in names)
-
-
-def _is_named_furniture(names: list[set[str]]) -> bool:
-    """So are "post comment" and "post-footer", but not "post comments-open"."""
-    marks = [name for name in names if name & FURNITURE_WORDS]
-    is_plain = any(name <= FURNITURE_WORDS for name in marks)
-    return is_plain or bool(marks) and not _is_named_content(names[1:])
+    is_alike = sibling.style == best.style
+    if top.article or "main" in (top.tag, best.tag):
+        enough = max(_SIBLING_SHARE * scores.with_bonuses(top), _SIBLING_POINTS)
+        return is_alike and best is (top.article or top) and scores.with_bonuses(sibling) >= enough
+
+    opening = scores.first_tag(sibling)
+    is_section = opening in HEADINGS and opening == scores.first_tag(best)
+    is_twin = is_alike and (is_section or "class" in best.attributes or best.tag == "section")
+    is_part = is_twin or sibling.tag in _PARTS_OF_PROSE
+    if is_part and scores.link_share(sibling) < _PROSE_LINK_SHARE:
+        return True
+    return scores.of(sibling) >= max(_SIBLING_SHARE * scores.of(top), _SIBLING_POINTS)
+
+
+def _is_menu(block: Block) -> bool:
+    """A row of links in a single block."""
+    is_links = block.links >= _MENU_LINKS and block.link_share >= _MENU_LINK_SHARE
+    return is_links and not block.is_heading

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -36,28 +37,53 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
-    """A block element, and the nearest article and form that hold it. The root has no tag."""
+    """A block element, and the nearest article that holds it. The root has no tag."""
 
     def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None") -> None:
         self.tag, self.attributes, self.parent = tag, attributes, parent
         self.article = self if tag == "article" else parent and parent.article
-        self.form = self if tag == "form" else parent and parent.form
+
+    @property
+    def style(self) -> tuple[str, str | None]:
+        """The tag and class, which elements made from one template share."""
+        return self.tag, self.attributes.get("class")
+
+    def lineage(self) -> Iterator["Element"]:
+        """The element and its ancestors, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 class Block(NamedTuple):
-    """A run of text with single spaces, its element, and the share of it that lies in links."""
+    """A run of text with single spaces, its element, its links and the share of it in those."""
 
     element: Element
     text: str
+    links: int
     link_share: float
 
+    @property
+    def is_heading(self) -> bool:
+        """Whether the text is that of a heading, of any rank."""
+        return self.element.tag in HEADINGS
+
+
+class Page(NamedTuple):
+    """The title, and in page order the elements from the root on and the visible text."""
 
-def parse_page(html: str) -> tuple[list[Element], list[Block]]:
-    """The elements from the root on, and the visible text, both in page order."""
-    builder = _TreeBuilder()
+    title: str
+    elements: list[Element]
+    blocks: list[Block]
+
+
+def parse_page(html: str, skips_inline: Callable[[dict[str, str]], bool]) -> Page:
+    """Read a page, without the inline elements whose attributes ``skips_inline`` picks out."""
+    builder = _TreeBuilder(skips_inline)
     builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     builder.close()
-    return builder.elements, builder.blocks
+    return Page(builder.title, builder.elements, builder.blocks)
 
 
 class _OpenTag(NamedTuple):
@@ -68,14 +94,16 @@ class _OpenTag(NamedTuple):
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, skips_inline: Callable[[dict[str, str]], bool]) -> None:
         super().__init__(convert_charrefs=True)
+        self.title = ""
         self.elements = [Element("", {}, None)]
         self.blocks: list[Block] = []
+        self._skips_inline = skips_inline
         self._open = [_OpenTag("", self.elements[0], False, False)]
         self._open_counts: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._links = self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -93,10 +121,13 @@ class _TreeBuilder(HTMLParser):
             self._end_block()
             element = Element(tag, attributes, element)
             self.elements.append(element)
-        elif not (is_hidden or tag == "a"):
-            return
-        in_link = in_link or (tag == "a" and "href" in attributes)
-        self._open.append(_OpenTag(tag, element, in_link, is_hidden))
+        elif not is_hidden:
+            is_hidden = self._skips_inline(attributes)
+            if not (is_hidden or tag == "a"):
+                return
+        is_link = tag == "a" and "href" in attributes and not is_hidden
+        self._links += is_link
+        self._open.append(_OpenTag(tag, element, in_link or is_link, is_hidden))
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -111,6 +142,8 @@ class _TreeBuilder(HTMLParser):
             self._pieces.append(data)
             if self._open[-1].in_link:
                 self._link_chars += len(" ".join(data.split()))
+        elif self._open[-1].tag == "title":
+            self.title = self.title or " ".join(data.split())
 
     def close(self) -> None:
         """Drop a tag or comment that never ends, as browsers do; retrying it is quadratic."""
@@ -124,8 +157,9 @@ class _TreeBuilder(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._open[-1].element, text, self._link_chars / len(text)))
-        self._pieces, self._link_chars = [], 0
+            link_share = self._link_chars / len(text)
+            self.blocks.append(Block(self._open[-1].element, text, self._links, link_share))
+        self._pieces, self._links, self._link_chars = [], 0, 0
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -17,6 +17,8 @@ TWO = "Nobody was hurt, though the mill, the bridge and two barns will need mont
 TALK = "<p>" + "What a story, truly, I remember the last flood, and the one before, so well. " * 9
 MENU = "".join(f'<li><a href="/{no}">Section {no}, with news and views</a>' for no in range(9))
 STORY = f"<p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
+SIGNED = f'<div class="k"><b>reader 7</b>{TALK}</div>' * 4
+LINKED = f'<li><div><a href="/u">reader 7</a>, 2 days ago</div>{TALK}</li>' * 4
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{TALK}</header><nav>{MENU}</nav><main><article>{STORY}"
@@ -37,8 +39,36 @@ LAYOUTS = {
     "line breaks": f"<div>{ONE}<br><br>Yes.<br>{TWO}</div>",
     "unclosed": f"<html><head><title>T</title><body><div><p><b>{ONE}<p>Yes.</i></span><p>{TWO}",
     "unnamed comments": f"<article>{STORY}</article><div><div>{TALK[:160]}</div></div><p>{ONE}",
+    "nested comments": f"<article>{STORY}<div><article>{TALK}</article></div></article>",
+    "headed comments": f"<div>{STORY}<h2>2 Comments</h2><h3>reader 7</h3>{TALK}{TALK}</div>",
+    "linked comments": f"<div>{STORY}<div><h2>Your turn</h2>{LINKED}</div></div>",
+    "inline adverts": f'<div><p>{ONE} <span class="ad">Buy <span>it</span> now</span><p>Yes.</p>'
+    f'<ins class="adsbygoogle">Sale</ins><p>{TWO}</div>',
+    "row of links": f"<div>{STORY}<p>{MENU.replace('<li>', ' | ')}</div>",
 }
-TAGS = re.findall("<[^>]*>", " ".join(LAYOUTS.values()))
+HEADED_LAYOUTS = {
+    "own header": f"<article><header><h1>Flood</h1><p>By a reporter</header>{STORY}</article>",
+    "deep header": f"<article><header><div><h1>Flood</h1></div>Today</header>{STORY}</article>",
+    "header in main": f"<main><header><h1>Flood</h1></header>{STORY}</main>",
+    "named header": '<div class="post"><div class="post-header"><h1>Flood</h1>Today</div>'
+    f'<div><div class="post-body">{STORY}</div><div>3 min</div></div></div>',
+    "header by title": "<title>Flood - X</title><header><h1>X</h1></header>"
+    f"<div><header><h2>Flood</h2></header>{STORY}</div>",
+    "site header": '<div id="main"><div class="header"><h1>Site</h1></div>'
+    f"<div><h2>Flood</h2>{STORY}</div></div>",
+    "page in a form": f"<form><div><h1>Flood</h1>{STORY}</div><div><ul>{MENU}</ul></div></form>",
+    "sibling": f'<div><h1>Flood</h1><div class="body">{STORY}</div></div><div>Imprint</div>',
+    "misleading wrapper": f'<div class="sidebar-layout"><article><h1>Flood</h1>{STORY}</article>'
+    "</div>",
+    "misleading header": f'<div class="sticky-header"><article><h1>Flood</h1>{STORY}</article>',
+    "two columns": f'<div class="content-sidebar-wrap"><div class="content"><h1>Flood</h1>{STORY}'
+    f'</div><div class="sidebar"><h1>About</h1>{TALK}</div></div>',
+    "headed teaser": f"<aside><article><h1>Drought</h1>{TALK}</article></aside>"
+    f"<article><h1>Flood</h1>{STORY}</article>",
+    "longer neighbour": f"<article><h1>Flood</h1>{STORY}</article><div>{TALK}</div>",
+    "longer thread": f"<div><h1>Flood</h1>{STORY}</div><div><h3>Your turn</h3>{SIGNED}</div>",
+}
+TAGS = re.findall("<[^>]*>", " ".join((LAYOUTS | HEADED_LAYOUTS).values()))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -46,19 +76,34 @@ def test_only_the_article_is_kept(layout):
     assert main_text(LAYOUTS[layout]) == f"{ONE}\nYes.\n{TWO}"
 
 
+@pytest.mark.parametrize("layout", HEADED_LAYOUTS)
+def test_the_headline_stays(layout):
+    assert main_text(HEADED_LAYOUTS[layout]) == f"Flood\n{ONE}\nYes.\n{TWO}"
+
+
 @pytest.mark.parametrize(
-    "page",
+    "section",
     [
-        f"<article><header><h1>Flood</h1><p>By a reporter</header>{STORY}</article>",
-        f"<form><div><h1>Flood</h1>{STORY}</div><div><ul>{MENU}</ul></div></form>",
-        f'<div><h1>Flood</h1><div class="body">{STORY}</div></div><div>Imprint</div>',
-        f'<div class="sidebar-layout"><article><h1>Flood</h1>{STORY}</article></div>',
-        f"<article><h1>Flood</h1>{STORY}</article><div>{TALK}</div>",
+        "<div><h2>{}</h2>{}</div>",
+        '<section><h2><a href="#here">{}</a></h2>{}</section>',
+        '<div class="part"><b>{}</b>{}</div>',
     ],
-    ids=["own header", "page in a form", "sibling", "misleading wrapper", "longer neighbour"],
+    ids=["headed", "anchored", "labelled"],
 )
-def test_the_headline_stays(page):
-    assert main_text(page) == f"Flood\n{ONE}\nYes.\n{TWO}"
+def test_short_sections_stay_beside_long_ones(section):
+    parts = section.format("Night", STORY * 4) + section.format("Day", f"<p>{TWO}") * 2
+    expected = ["Flood", ONE, "Night", *[ONE, "Yes.", TWO] * 4, *["Day", TWO] * 2]
+    assert main_text(f"<div><h1>Flood</h1><p>{ONE}</p>{parts}</div>") == "\n".join(expected)
+
+
+def test_a_thread_ends_at_the_next_heading_of_its_rank():
+    page = f"<div><p>{ONE}<h2>Comments (1)</h2>{TALK}<h2>Update</h2><p>{TWO}</div>"
+    assert main_text(page) == f"{ONE}\nUpdate\n{TWO}"
+
+
+def test_a_wrapped_body_stays_with_its_headline_and_lead():
+    page = f"<div><h1>Flood</h1><p>{ONE}</div><div><div><div>{STORY}<p>{ONE}</div></div></div>"
+    assert main_text(page) == f"Flood\n{ONE}\n{ONE}\nYes.\n{TWO}\n{ONE}"
 
 
 def test_references_are_decoded_and_white_space_is_tidied():
