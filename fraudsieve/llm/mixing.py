@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.llm.columns import pack, unpack, words
-from fraudsieve.llm.quotas import last_draws, queue_by_draw, seeded_draw
+from fraudsieve.llm.quotas import last_draws, queue_by_draw, seeded_draw, totals_in_order
 from fraudsieve.operators.joins import Lookup, lookup_join
-from fraudsieve.operators.ordered import running_totals
 from fraudsieve.sources.workspace import stage
 
 
@@ -56,7 +55,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, budget: MixBudget = MixBudg
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source, weight``: the cycle dealt over the sources in code point order, null last."""
     sources = docs.select("source").distinct()
-    ranked = running_totals(sources, [], [F.asc_nulls_last("source")], {"rank": F.lit(1)})
+    ranked = totals_in_order(sources, [], [F.asc_nulls_last("source")], rank=F.lit(1))
     turn = (F.col("rank") - 1) % len(cycle)
     return ranked.select("source", F.lit([float(step) for step in cycle])[turn].alias("weight"))
 

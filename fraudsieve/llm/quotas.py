@@ -1,12 +1,14 @@
 """Seeded samples that fill a quota of size, however many rows a group has."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.columns import ColumnOrName
 from fraudsieve.llm.columns import shuffle_partitions, text_bytes
 from fraudsieve.operators.joins import lookup_join
-from fraudsieve.operators.ordered import running_totals
+from fraudsieve.operators.ordered import BLOCK, running_totals, stored_blocks
 from fraudsieve.sources.workspace import stage
 
 
@@ -15,6 +17,13 @@ def seeded_draw(seed: int, *columns: ColumnOrName) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(1 << 53)
 
 
+def totals_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **totals: Column
+) -> DataFrame:
+    """``running_totals`` for any order, by DataFrame operations alone."""
+    return running_totals(stored_blocks(rows, keys, order), keys, order, totals, F.col(BLOCK))
+
+
 def queue_by_draw(draws: DataFrame) -> DataFrame:
     """Add ``ahead``, the total ``size`` of the group's lower draws, to rows of ``group, draw``.
 

@@ -14,8 +14,7 @@ from pyspark.sql.types import ArrayType, IntegralType, StringType
 
 from fraudsieve.functions.columns import ColumnOrName, as_column, named
 from fraudsieve.llm.columns import let, pack, shuffle_partitions, unpack
-from fraudsieve.llm.quotas import seeded_draw
-from fraudsieve.operators.ordered import running_totals
+from fraudsieve.llm.quotas import seeded_draw, totals_in_order
 from fraudsieve.sources.workspace import stage
 
 RANGES_PER_SHARD = 256
@@ -109,7 +108,7 @@ def _sampled_quantiles(records: DataFrame, seed: int) -> DataFrame:
     """The records of a load-weighted sample at which a range's load passes a whole number."""
     sample = records.where(seeded_draw(seed, "point") < F.col("load") * _SAMPLES_PER_RANGE)
     stands_for = F.greatest("load", F.lit(1 / _SAMPLES_PER_RANGE))
-    summed = running_totals(sample, ["range"], ["point"], {"through": stands_for})
+    summed = totals_in_order(sample, ["range"], ["point"], through=stands_for)
     return summed.where(F.floor("through") > F.floor(F.col("through") - stands_for))
 
 

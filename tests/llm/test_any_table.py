@@ -97,6 +97,9 @@ def test_operators_keep_every_row_and_stages_every_column(outcomes):
 
 
 @pytest.mark.parametrize("name", ["lines", "mixing", "quality", "sharding"])
-def test_plans_of_built_in_functions_run_no_python(spark, name):
-    plan = physical_plan(OPERATORS[name](documents(spark, ROWS, MORE)))
+def test_plans_of_built_in_functions_run_no_python(spark, name, monkeypatch):
+    docs = documents(spark, ROWS, MORE)
+    for way_out in ("rdd", "mapInArrow", "mapInPandas", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(docs), way_out, None)
+    plan = physical_plan(OPERATORS[name](docs))
     assert not any(node in plan for node in ("Python", "InArrow", "Cartesian", "NestedLoop"))
