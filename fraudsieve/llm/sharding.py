@@ -15,7 +15,8 @@ from pyspark.sql.types import ArrayType, IntegralType, StringType
 from fraudsieve.functions.columns import ColumnOrName, as_column, named
 from fraudsieve.llm.columns import let, pack, shuffle_partitions, unpack
 from fraudsieve.llm.quotas import seeded_draw, totals_in_order
-from fraudsieve.sources.workspace import stage
+from fraudsieve.operators.joins import Lookup, lookup_join
+from fraudsieve.sources.workspace import materialize, stage
 
 RANGES_PER_SHARD = 256
 
@@ -36,17 +37,17 @@ def assign_shards(
     """Add ``shard``, and the row's ``slot`` in it, both counted from 0 in order of ``key``.
 
     ``key`` and ``tiebreak`` are integers or strings, and nulls come first. A shard's total ``size``
-    is off the mean by at most ``4 / ranges_per_shard`` of it plus one record, so a huge record or a
+    is off the mean by at most ``8 / ranges_per_shard`` of it plus one row, so a huge row or a
     tiny table can leave shards empty. Null and negative sizes count as 0.
 
     Rows with one key stay together unless they overfill a range; then they are divided by
-    ``tiebreak``. Rows equal in both are one record, and get neighbouring slots of one shard.
+    ``tiebreak``. Rows equal in both follow each other in any order, and are divided likewise.
     """
     if shards < 1 or ranges_per_shard < 1:
         raise ValueError("There must be at least one shard, and one range for each")
     packed = pack(
         rows,
-        point=F.struct(*named({"key": key, "tiebreak": tiebreak})),
+        point=F.struct(*named({"key": key, "tiebreak": tiebreak, "copy": F.lit(0).cast("long")})),
         size=F.greatest(as_column(size).cast("long"), F.lit(0)),
     )
     for part in packed.schema["point"].dataType:
@@ -54,10 +55,13 @@ def assign_shards(
             raise TypeError(f"The {part.name} must be an integer or a string")
 
     tasks = shuffle_partitions(rows)
-    totals = (F.sum("size").alias("size"), F.count("*").alias("rows"))
-    records = stage(packed.groupBy("point").agg(*totals))
-    wanted = max(shards * ranges_per_shard, tasks * _RANGES_PER_TASK)
-    range_of_point, ranges = _cut_into_ranges(records, wanted, seed)
+    records = _records(packed)
+    load = _load(records, max(shards * ranges_per_shard, tasks * _RANGES_PER_TASK))
+    piles = records.where((F.col("rows") > 1) & (load > _OVERFULL)).select("point")
+    if not piles.isEmpty():
+        packed = _number_copies(packed, Lookup.of(piles))
+        records = _records(packed)
+    range_of_point, ranges = _cut_into_ranges(records, load, seed)
     shard_of, first_slot_of = _pack_ranges(ranges, shards)
 
     placed = packed.withColumn("range", range_of_point).repartitionById(tasks, "range")
@@ -75,11 +79,30 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _cut_into_ranges(records: DataFrame, wanted: int, seed: int) -> tuple[Column, list[Row]]:
-    """The range of a ``point``, and the exact ``size`` and ``rows`` of each ``range`` in use."""
+def _records(packed: DataFrame) -> DataFrame:
+    """The ``size`` and ``rows`` at each ``point`` of the order."""
+    totals = (F.sum("size").alias("size"), F.count("*").alias("rows"))
+    return stage(packed.groupBy("point").agg(*totals))
+
+
+def _load(records: DataFrame, wanted: int) -> Column:
+    """How much of one of ``wanted`` equal ranges a record fills."""
     size, rows = records.agg(F.sum("size"), F.sum("rows")).first()
     # Each row also weighs the mean size, or a host of empty rows could share one task.
-    load = (F.col("size") / (size or 1) + F.col("rows") / (rows or 1)) * (wanted / 2)
+    return (F.col("size") / (size or 1) + F.col("rows") / (rows or 1)) * (wanted / 2)
+
+
+def _number_copies(packed: DataFrame, piles: Lookup) -> DataFrame:
+    """Give each row of the piles a point of its own, stored so that every read sees the same."""
+    rows = packed.withColumn("origin", F.spark_partition_id())
+    piled = lookup_join(rows, piles, "point", "origin", "left_semi")
+    others = lookup_join(rows, piles, "point", "origin", "left_anti")
+    own_point = F.col("point").withField("copy", F.monotonically_increasing_id())
+    return others.unionByName(materialize(piled.withColumn("point", own_point)))
+
+
+def _cut_into_ranges(records: DataFrame, load: Column, seed: int) -> tuple[Column, list[Row]]:
+    """The range of a ``point``, and the exact ``size`` and ``rows`` of each ``range`` in use."""
     splitter_type = ArrayType(records.schema["point"].dataType)
 
     listed, splitter_count = "[]", 0
@@ -98,7 +121,7 @@ def _cut_into_ranges(records: DataFrame, wanted: int, seed: int) -> tuple[Column
         cut = F.col("point")
         if attempt == 0:
             no_tiebreak = F.lit(None).cast(splitter_type.elementType["tiebreak"].dataType)
-            cut = cut.withField("tiebreak", no_tiebreak)
+            cut = cut.withField("tiebreak", no_tiebreak).withField("copy", F.lit(0).cast("long"))
         merged = F.sort_array(F.concat(splitters, F.collect_set(cut)))
         quantiles = _sampled_quantiles(crowded, seed + attempt)
         listed, splitter_count = quantiles.agg(F.to_json(merged), F.size(merged)).first()

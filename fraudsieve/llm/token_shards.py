@@ -59,9 +59,11 @@ def write_token_shards(
             pa.default_memory_pool().release_unused()
             yield _shard_row(number, WaveletMatrix.of(tokens), rows["doc_id"], lengths)
 
+    # Repeats of a row are interchangeable, so a host of them is divided by where each was read.
     ordered = (
         docs.select(document_key().alias("document"), "text")
-        .repartitionByRange("document")
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange("document", "origin")
         .sortWithinPartitions("document")
         .select(F.col("document.doc_id").cast("long").alias("doc_id"), "text")
     )

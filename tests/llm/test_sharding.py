@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +55,18 @@ def test_repeated_rows_share_a_shard_and_few_rows_spread_out(spark):
     assert tuples(placed, "doc_id", "shard", "slot") == expected
 
 
+def test_a_pile_of_equal_rows_is_divided_over_shards_and_tasks(strained_spark):
+    rows = [(None, "same", 7)] * 3000 + [(no, f"{no % 2 * 'z'}{no}", 7) for no in range(1000)]
+    records = small_frame(strained_spark, rows, RECORDS).repartition(4)
+
+    placed = assign_shards(records, 8, "key", "size").withColumn("task", F.spark_partition_id())
+
+    ordered = sorted(placed.collect(), key=lambda row: (row.shard, row.slot))
+    assert_balanced(ordered, 8)
+    assert [row[:3] for row in ordered] == sorted(rows, key=lambda row: row[1])
+    assert max(Counter(row.task for row in ordered).values()) < 2000
+
+
 def test_written_shards_hold_their_rows_by_slot(spark, tmp_path):
     records = small_frame(spark, [(no, str(no), 1) for no in range(90)], RECORDS)
     write_shards(assign_shards(records, 3, "key", "size"), str(tmp_path / "shards"))

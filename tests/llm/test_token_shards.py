@@ -101,6 +101,18 @@ def test_files_give_back_every_id_and_answer_lookups(strained_spark, tmp_path):
     assert list(map(tuple, found)) == [located[position] for position in wanted]
 
 
+def test_a_pile_of_equal_rows_is_divided_over_tasks(strained_spark, tmp_path):
+    ids = strained_spark.range(0, 600, numPartitions=6)
+    docs = ids.selectExpr("if(id % 100 = 0, id, 250) AS doc_id", "'same' AS text")
+    path = tmp_path / "shards"
+
+    store = write_token_shards(docs, str(path), TextEncoder(tokenizer_path()), END_ID)
+
+    in_order = [(2 * no, doc_id) for no, (doc_id,) in enumerate(tuples(docs, "doc_id"))]
+    assert tuples(store.documents(), "start", "doc_id") == in_order
+    assert max(tuples(strained_spark.read.parquet(str(path)), "n_tokens")) < (800,)
+
+
 def test_the_query_digests_the_library_ids(spark, sample_dir):
     docs = tuples(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     expected, start = [], 0
