@@ -5,11 +5,13 @@ import random
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
-from fraudsieve.models.fitting import training_table
+from fraudsieve.models.fitting import fit_forest, holdout_tables, training_table
+from fraudsieve.models.predictions import roc_auc, score
 from fraudsieve.models.stages import fraud_pipeline, random_forest
 from fraudsieve.models.tuning import DepthSharingPipeline, cross_validate, param_grid
 from fraudsieve.operators.features import labelled_transactions
 from fraudsieve.operators.sampling import fold_of
+from fraudsieve.plans.training.holdout import grid_forest_sizes
 from fraudsieve.sources import tables
 from tests.builders import txn, write_tables
 
@@ -63,3 +65,25 @@ def test_depths_that_share_a_fit_validate_as_if_fitted_apart(txns, grown):
     plain = cross_validate(rows, pipeline, grid, 2, "fold")
     assert shared.scores == [(size, pytest.approx(area, abs=1e-12)) for size, area in plain.scores]
     assert shared.model.stages[-1].featureImportances == plain.model.stages[-1].featureImportances
+
+
+def test_nine_candidates_take_three_fits_and_equal_separate_ones(spark, data_dir, txns, grown):
+    report = {row[:2]: row[2:] for row in grid_forest_sizes(spark, data_dir).collect()}
+    assert (len(report), sorted(grown)) == (9, [(20, 15), (50, 15), (100, 15)])
+
+    train, test = holdout_tables(txns)
+    for size in ((20, 15), (50, 5), (100, 10)):
+        model = fit_forest(train, *size)
+        area = pytest.approx(roc_auc(score(model, test)), abs=1e-12)
+        assert report[size] == (model.stages[-1].totalNumNodes, area)
+
+
+def test_a_cut_forest_gives_the_plain_probabilities_to_the_last_digit(txns):
+    rows, forest = training_table(txns), random_forest()
+    sharing = DepthSharingPipeline(stages=fraud_pipeline(forest=forest).getStages())
+    (_, cut), _ = sharing.fitMultiple(rows, param_grid(forest, [20], [5, 9]))
+    found, plain = (
+        model.transform(rows).orderBy("txn_id").select("rawPrediction", "probability").collect()
+        for model in (cut, fit_forest(rows))
+    )
+    assert found == plain
