@@ -4,7 +4,9 @@ import random
 
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import functions as F
 
+from fraudsieve.models.export import export_nodes
 from fraudsieve.models.fitting import fit_forest, holdout_tables, training_table
 from fraudsieve.models.predictions import roc_auc, score
 from fraudsieve.models.stages import fraud_pipeline, random_forest
@@ -14,6 +16,7 @@ from fraudsieve.operators.sampling import fold_of
 from fraudsieve.plans.training.holdout import grid_forest_sizes
 from fraudsieve.sources import tables
 from tests.builders import txn, write_tables
+from tests.comparison import tuples
 
 
 def noisy_history() -> list[dict]:
@@ -87,3 +90,18 @@ def test_a_cut_forest_gives_the_plain_probabilities_to_the_last_digit(txns):
         for model in (cut, fit_forest(rows))
     )
     assert found == plain
+
+
+def test_a_fit_encodes_each_row_once_and_grows_the_plain_forest(spark, txns):
+    rows, reads = training_table(txns), spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        reads.add(1)
+        return value
+
+    model = fit_forest(rows.withColumn("anomaly_score", counted("anomaly_score")))
+
+    assert reads.value == rows.count()
+    found, plain = (export_nodes(spark, one, "same") for one in (model, fraud_pipeline().fit(rows)))
+    assert tuples(found) == tuples(plain)
