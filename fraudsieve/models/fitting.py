@@ -8,6 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudsieve.models.stages import fraud_pipeline, random_forest
 from fraudsieve.operators.sampling import train_test_split
@@ -18,6 +19,8 @@ PARALLEL_FITS = 4
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _MIN_ROWS_PER_TASK = 2_000
 _FULL_TASK_ROWS = 100_000
+# A partition of more full tasks than this is worth a shuffle of the table.
+_OVERFULL = 1.5
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -32,17 +35,18 @@ def training_table(rows: DataFrame) -> DataFrame:
 
     Fitting reads its input many times and draws bootstrap weights by row position. From a
     checkpoint those reads skip the parsing, and a recomputed partition has the same rows in the
-    same order.
+    same order. A forest keeps about a kilobyte for each row, many times its size in a file, so
+    partitions are sized by their rows: a larger table gets more tasks, not larger ones.
     """
     if "label" in rows.columns:
         rows = rows.withMetadata("label", _TWO_CLASSES)
     stored = materialize(rows)
-    partitions = stored.rdd.getNumPartitions()
+    by_partition = stored.groupBy(F.spark_partition_id()).count()
+    total, largest = by_partition.agg(F.sum("count"), F.max("count")).fillna(0).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if partitions < cores:
-        useful = min(cores, stored.count() // _MIN_ROWS_PER_TASK)
-        if partitions < useful:
-            return materialize(stored.repartition(useful))
+    useful = min(cores, total // _MIN_ROWS_PER_TASK)
+    if stored.rdd.getNumPartitions() < useful or largest > _OVERFULL * _FULL_TASK_ROWS:
+        return materialize(stored.repartition(max(useful, math.ceil(total / _FULL_TASK_ROWS))))
     return stored
 
 
@@ -51,9 +55,11 @@ def share_cores(rows: DataFrame, fits: int) -> DataFrame:
 
     Every partition reports statistics for every growing node. For deep trees that costs more than
     a small partition's rows, so partitions beyond a fit's share of the cores must be full ones.
+    A table with a full one for every core is left alone, since merging would overfill some.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(max(math.ceil(cores / fits), rows.count() // _FULL_TASK_ROWS))
+    full = rows.count() // _FULL_TASK_ROWS
+    return rows if full >= cores else rows.coalesce(max(math.ceil(cores / fits), full))
 
 
 def holdout_tables(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
