@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from fraudsieve.models import fitting
 from fraudsieve.plans.scoring import trained_model
+from fraudsieve.plans.training import trial_outputs
 from tests.builders import forest_nodes, txn, write_tables
 
 JOBS = [
     trained_model.score_random_record,
+    trial_outputs.loaded_model_report,
 ]
 
 
