@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fraudsieve.models import fitting
 from fraudsieve.plans.scoring import trained_model
 from fraudsieve.plans.training import trial_outputs
+from fraudsieve.sources.csv_files import write_csv
 from tests.builders import forest_nodes, txn, write_tables
 
 JOBS = [
@@ -64,3 +65,9 @@ def test_an_empty_table_stays_empty(spark):
 @pytest.mark.parametrize("job", JOBS)
 def test_jobs_fit_in_bounded_tasks(job, spark, tmp_path, monkeypatch):
     assert_fits_in_bounded_tasks(job, spark, tmp_path, monkeypatch)
+
+
+def test_a_large_partition_is_written_as_several_csv_files(spark, tmp_path):
+    write_csv(spark.range(600_000, numPartitions=1), str(tmp_path / "out"))
+    sizes = [len(file.read_text().splitlines()) - 1 for file in (tmp_path / "out").glob("*.csv")]
+    assert sorted(sizes) == [100_000, 250_000, 250_000]
