@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.models import fitting
 from fraudsieve.plans.scoring import trained_model
-from fraudsieve.plans.training import trial_outputs
+from fraudsieve.plans.training import promotion, trial_outputs
 from fraudsieve.sources.csv_files import write_csv
 from tests.builders import forest_nodes, txn, write_tables
 
@@ -16,6 +16,7 @@ JOBS = [
     trial_outputs.saved_model_nodes,
     trained_model.score_and_append_prediction,
     trained_model.score_unlabelled_feed,
+    promotion.retrain_and_promote,
 ]
 
 
