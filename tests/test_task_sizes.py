@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.models import fitting
 from fraudsieve.plans.scoring import trained_model
-from fraudsieve.plans.training import experiments, promotion, trial_outputs
+from fraudsieve.plans.training import baseline, experiments, promotion, trial_outputs
 from fraudsieve.sources.csv_files import write_csv
 from tests.builders import forest_nodes, txn, write_tables
 
@@ -18,6 +18,7 @@ JOBS = [
     trained_model.score_unlabelled_feed,
     promotion.retrain_and_promote,
     experiments.forest_feature_importance,
+    baseline.train_baseline_model,
 ]
 
 
