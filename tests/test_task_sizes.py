@@ -8,6 +8,7 @@ from fraudsieve.models import fitting
 from fraudsieve.plans.scoring import trained_model
 from fraudsieve.plans.training import baseline, experiments, promotion, trial_outputs
 from fraudsieve.sources.csv_files import write_csv
+from fraudsieve.streaming import refresh
 from tests.builders import forest_nodes, txn, write_tables
 
 JOBS = [
@@ -19,6 +20,7 @@ JOBS = [
     promotion.retrain_and_promote,
     experiments.forest_feature_importance,
     baseline.train_baseline_model,
+    refresh.stream_model_refresh,
 ]
 
 
