@@ -62,6 +62,17 @@ def share_cores(rows: DataFrame, fits: int) -> DataFrame:
     return rows if full >= cores else rows.coalesce(max(math.ceil(cores / fits), full))
 
 
+def fits_at_once(rows: DataFrame) -> int:
+    """How many fits on a ``training_table`` are worth running side by side.
+
+    Each fit caches its own copy of the rows. Once one fit keeps all cores busy, more of them gain
+    nothing and push each other's copies out of memory.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks_per_core = max(1, math.ceil(rows.count() / (cores * _FULL_TASK_ROWS)))
+    return max(1, PARALLEL_FITS // tasks_per_core)
+
+
 def holdout_tables(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The two sides of the repeatable 80/20 split by ``txn_id``, from one ``training_table``."""
     train, test = train_test_split(training_table(txns), key="txn_id")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from fraudsieve.models.fitting import (
     fit_forest,
+    fit_pipeline,
+    fits_at_once,
     holdout_tables,
     in_parallel,
     share_cores,
@@ -58,12 +60,12 @@ def ablate_supplied_scores(history: DataFrame, trees: int = 20, depth: int = 10)
     def study(variant: str) -> tuple:
         numeric, categorical = _VARIANTS[variant]
         forest = random_forest(numTrees=trees, maxDepth=depth)
-        model = fraud_pipeline(numeric, categorical, forest).fit(train)
+        model = fit_pipeline(fraud_pipeline(numeric, categorical, forest), train)
         return variant, len(numeric) + len(categorical), *sizes, roc_auc(score(model, test))
 
     return small_frame(
         history.sparkSession,
-        in_parallel(history.sparkSession, study, _VARIANTS),
+        in_parallel(history.sparkSession, study, _VARIANTS, fits_at_once(train)),
         "variant string, input_count int, train_txns bigint, test_txns bigint, roc_auc double",
     )
 

@@ -1,5 +1,7 @@
 """A larger table gives a fit more tasks, not larger ones."""
 
+import threading
+
 import pytest
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from fraudsieve.plans.scoring import trained_model
 from fraudsieve.plans.training import baseline, experiments, promotion, trial_outputs
 from fraudsieve.sources.csv_files import write_csv
 from fraudsieve.streaming import refresh
-from tests.builders import forest_nodes, txn, write_tables
+from tests.builders import forest_nodes, frame, txn, write_tables
 
 JOBS = [
     trained_model.score_random_record,
@@ -23,6 +25,7 @@ JOBS = [
     refresh.stream_model_refresh,
     experiments.compare_classifiers,
     trial_outputs.stored_metrics,
+    experiments.supplied_score_ablation,
 ]
 
 
@@ -79,3 +82,20 @@ def test_a_large_partition_is_written_as_several_csv_files(spark, tmp_path):
     write_csv(spark.range(600_000, numPartitions=1), str(tmp_path / "out"))
     sizes = [len(file.read_text().splitlines()) - 1 for file in (tmp_path / "out").glob("*.csv")]
     assert sorted(sizes) == [100_000, 250_000, 250_000]
+
+
+def test_variants_take_turns_once_one_fills_the_cluster(spark, monkeypatch):
+    threads = []
+
+    def stop(*_):
+        threads.append(threading.get_ident())
+        raise FitReached
+
+    # Transactions made up for the test.
+    history = frame(spark, map(txn, range(100 * spark.sparkContext.defaultParallelism)))
+    assert fitting.fits_at_once(history) == fitting.PARALLEL_FITS
+    monkeypatch.setattr(fitting, "_FULL_TASK_ROWS", 30)
+    monkeypatch.setattr(RandomForestClassifier, "_fit", stop)
+    with pytest.raises(FitReached):
+        experiments.ablate_supplied_scores(history)
+    assert (len(threads), len(set(threads))) == (3, 1)
