@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.models import fitting
 from fraudsieve.plans.scoring import trained_model
-from fraudsieve.plans.training import baseline, experiments, promotion, trial_outputs
+from fraudsieve.plans.training import baseline, experiments, holdout, promotion, trial_outputs
 from fraudsieve.sources.csv_files import write_csv
 from fraudsieve.streaming import refresh
 from tests.builders import forest_nodes, frame, txn, write_tables
@@ -26,6 +26,7 @@ JOBS = [
     experiments.compare_classifiers,
     trial_outputs.stored_metrics,
     experiments.supplied_score_ablation,
+    holdout.holdout_accuracy,
 ]
 
 
