@@ -6,16 +6,19 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from fraudsieve.models.export import export_nodes
+from fraudsieve.models import fitting
+from fraudsieve.models.export import as_forest, export_nodes
 from fraudsieve.models.fitting import fit_forest, holdout_tables, training_table
-from fraudsieve.models.predictions import roc_auc, score
+from fraudsieve.models.predictions import fraud_probability, roc_auc, score
 from fraudsieve.models.stages import fraud_pipeline, random_forest
 from fraudsieve.models.tuning import DepthSharingPipeline, cross_validate, param_grid
 from fraudsieve.operators.features import labelled_transactions
 from fraudsieve.operators.sampling import fold_of
 from fraudsieve.plans.training.holdout import grid_forest_sizes
+from fraudsieve.plans.training.uploads import run_upload_training
 from fraudsieve.sources import tables
-from tests.builders import txn, write_tables
+from fraudsieve.sources.model_store import model_load, model_save
+from tests.builders import csv_line, txn, write_tables
 from tests.comparison import tuples
 
 
@@ -44,6 +47,16 @@ def txns(spark, data_dir):
     return labelled_transactions(tables.history(spark, data_dir))
 
 
+@pytest.fixture
+def job_paths(tmp_path) -> list[str]:
+    """A folder with the history as a CSV file, and places for a model and its metrics."""
+    history = noisy_history()
+    lines = [csv_line(history[0]), *(csv_line(row.values()) for row in history)]
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "history.csv").write_text("\n".join(lines) + "\n")
+    return [str(tmp_path / name) for name in ("files", "model", "metrics")]
+
+
 @pytest.fixture
 def grown(monkeypatch) -> list[tuple[int, int]]:
     """The number of trees and the depth of every forest that is fitted."""
@@ -105,3 +118,37 @@ def test_a_fit_encodes_each_row_once_and_grows_the_plain_forest(spark, txns):
     assert reads.value == rows.count()
     found, plain = (export_nodes(spark, one, "same") for one in (model, fraud_pipeline().fit(rows)))
     assert tuples(found) == tuples(plain)
+
+
+def test_groves_learn_from_all_rows_and_make_one_stock_forest(spark, txns, monkeypatch, tmp_path):
+    rows, groves, fit = training_table(txns), [], RandomForestClassifier._fit
+
+    def noted(forest, vectors):
+        by_task = vectors.groupBy(F.spark_partition_id()).count()
+        groves.append((forest.getNumTrees(), *by_task.agg(F.sum("count"), F.max("count")).first()))
+        return fit(forest, vectors)
+
+    monkeypatch.setattr(RandomForestClassifier, "_fit", noted)
+    monkeypatch.setattr(fitting, "_FULL_TASK_ROWS", 30)
+    monkeypatch.setattr(fitting, "_GROVE_TASK_ROWS", 60)
+    model_save(fitting.fit_forest_in_groves(rows, 25, 4), str(tmp_path / "model"))
+    assert sorted(grove[:2] for grove in groves) == [(5, 300), (10, 300), (10, 300)]
+    assert max(largest for *_, largest in groves) <= 60
+
+    model = model_load(str(tmp_path / "model"))
+    forest = model.stages[-1]
+    assert (forest.getNumTrees, forest.getMaxDepth()) == (25, 4)
+    draws = F.sort_array(F.collect_list(F.struct("node_no", "seen_rows", "seen_frauds")))
+    by_tree = export_nodes(spark, model, "saved").groupBy("tree_no").agg(draws)
+    assert by_tree.drop("tree_no").distinct().count() == 25
+    again = as_forest(spark, fitting.fit_forest_in_groves(rows, 25, 4))
+    both = score(model, rows).select(fraud_probability(), again.probability()).collect()
+    assert [saved for saved, _ in both] == pytest.approx([new for _, new in both], abs=1e-9)
+
+
+def test_large_uploads_are_validated_and_refitted_in_groves(spark, job_paths, grown, monkeypatch):
+    monkeypatch.setattr(fitting, "_FULL_TASK_ROWS", 100)
+    (report,) = run_upload_training(spark, *job_paths, num_trees=[12], max_depth=[3]).collect()
+    assert sorted(grown) == 4 * [(2, 3)] + 4 * [(10, 3)]
+    assert report.train_rows + report.test_rows == 300
+    assert model_load(job_paths[1]).stages[-1].getNumTrees == 12
