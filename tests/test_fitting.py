@@ -14,6 +14,7 @@ from fraudsieve.models.stages import fraud_pipeline, random_forest
 from fraudsieve.models.tuning import DepthSharingPipeline, cross_validate, param_grid
 from fraudsieve.operators.features import labelled_transactions
 from fraudsieve.operators.sampling import fold_of
+from fraudsieve.plans.training.fraud_model import run_training
 from fraudsieve.plans.training.holdout import grid_forest_sizes
 from fraudsieve.plans.training.uploads import run_upload_training
 from fraudsieve.sources import tables
@@ -152,3 +153,12 @@ def test_large_uploads_are_validated_and_refitted_in_groves(spark, job_paths, gr
     assert sorted(grown) == 4 * [(2, 3)] + 4 * [(10, 3)]
     assert report.train_rows + report.test_rows == 300
     assert model_load(job_paths[1]).stages[-1].getNumTrees == 12
+
+
+def test_candidates_are_cut_from_the_groves_of_large_files(spark, job_paths, grown, monkeypatch):
+    monkeypatch.setattr(fitting, "_FULL_TASK_ROWS", 100)
+    report = run_training(spark, *job_paths, [10, 15], [3], multi_line=True).collect()
+    assert sorted(grown[:6]) == 3 * [(5, 3)] + 3 * [(10, 3)]
+    assert len({row.cv_auc for row in report}) == 2
+    (best,) = (row for row in report if row.is_best)
+    assert model_load(job_paths[1]).stages[-1].getNumTrees == best.num_trees
