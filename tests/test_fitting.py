@@ -1,22 +1,32 @@
 """Fits that share work give the models of separate, plain fits."""
 
 import random
+from collections import Counter
+from itertools import groupby
+from statistics import fmean
 
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from fraudsieve.models import fitting
 from fraudsieve.models.export import as_forest, export_nodes
 from fraudsieve.models.fitting import fit_forest, holdout_tables, training_table
+from fraudsieve.models.forest_scores import forest_auc
 from fraudsieve.models.predictions import fraud_probability, roc_auc, score
 from fraudsieve.models.stages import fraud_pipeline, random_forest
-from fraudsieve.models.tuning import DepthSharingPipeline, cross_validate, param_grid
+from fraudsieve.models.tuning import (
+    DepthSharingPipeline,
+    cross_validate,
+    param_grid,
+    tune_forest_size,
+)
 from fraudsieve.operators.features import labelled_transactions
 from fraudsieve.operators.sampling import fold_of
 from fraudsieve.plans.training.fraud_model import run_training
 from fraudsieve.plans.training.holdout import grid_forest_sizes
 from fraudsieve.plans.training.uploads import run_upload_training
+from fraudsieve.schema import NUMERIC_FEATURES
 from fraudsieve.sources import tables
 from fraudsieve.sources.model_store import model_load, model_save
 from tests.builders import csv_line, txn, write_tables
@@ -162,3 +172,42 @@ def test_candidates_are_cut_from_the_groves_of_large_files(spark, job_paths, gro
     assert len({row.cv_auc for row in report}) == 2
     (best,) = (row for row in report if row.is_best)
     assert model_load(job_paths[1]).stages[-1].getNumTrees == best.num_trees
+
+
+def test_groves_read_every_row_with_similar_ones_as_neighbours(txns, monkeypatch):
+    rows, read, fit = training_table(txns.union(txns)), [], RandomForestClassifier._fit
+
+    def noted(forest, vectors):
+        read.append(vectors.collect())
+        return fit(forest, vectors)
+
+    monkeypatch.setattr(RandomForestClassifier, "_fit", noted)
+    monkeypatch.setattr(fitting, "_FULL_TASK_ROWS", 100)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    model = fitting.fit_forest_in_groves(rows, 12, 2, fits=cores)
+
+    first, second = read
+    assert first == second
+    assert Counter(first) == Counter(model.transform(rows).select("features", "label").collect())
+    categories = [tuple(row.features.toArray()[len(NUMERIC_FEATURES) :]) for row in first]
+    assert len(list(groupby(categories))) == len(set(categories)) == 3
+
+
+def test_groves_stored_one_by_one_validate_as_the_joined_forest(spark, txns, monkeypatch):
+    rows = training_table(txns.withColumn("fold", fold_of("txn_id", 2)))
+    stored, save = [], RandomForestClassificationModel.save
+
+    def noted(forest, path):
+        stored.append(forest.getNumTrees)
+        save(forest, path)
+
+    monkeypatch.setattr(RandomForestClassificationModel, "save", noted)
+    monkeypatch.setattr(fitting, "_FULL_TASK_ROWS", 100)
+    ((_, found),) = tune_forest_size(rows, [12], [3], folds=2, parallelism=1).scores
+    assert sorted(stored) == [2, 2, 10, 10]
+
+    areas = []
+    for fold in range(2):
+        joined = fitting.fit_forest_in_groves(rows.where(F.col("fold") != fold), 12, 3)
+        areas.append(forest_auc(rows.where(F.col("fold") == fold), as_forest(spark, joined)))
+    assert found == pytest.approx(fmean(areas), abs=1e-12)
