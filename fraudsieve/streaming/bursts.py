Shuffle narrower window keys in stream_device_bursts

Symptom: stream_device_bursts shuffled 83 MB for a feed of 480,500 messages, about three times the table's size.
Evidence: Each message becomes up to four rows, shuffled once to drop copies (41 MB) and again to count them (41 MB). All carried a struct of both window bounds, and in the first shuffle a text tag as well.
Fix: Key a window by its first minute and tag rows with a boolean; the window's time is added only when max_lateness needs it. A burst is still spread over tasks, with one state entry per id. The state keys change, so an existing bursts job must start in a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 969 -> 979 s, shuffle 1.09 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3032 -> 3052 s, shuffle 6.34 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 113 -> 106 MB; with hot keys, at 1 GB of input CPU 919 -> 896 s, shuffle 1.07 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fraudsieve.functions.times import event_time
+from fraudsieve.functions.times import event_time, minute_of, minute_start
 from fraudsieve.operators.records import thin_copies
 from fraudsieve.operators.reshape import computed_once
 from fraudsieve.sources import tables
@@ -36,18 +36,26 @@ def start_bursts(
         .unpivot(["device_id", "sent_at"], ["txn_id", "user_id"], "kind", "id")
         .dropna()
     )
+    # Every sighting is shuffled twice for each of its windows, so its columns are kept narrow.
+    group = ["device_id", "start_minute"]
     if max_lateness:
         sightings = sightings.withWatermark("sent_at", max_lateness)
+        # Spark forgets only state whose key holds an event time.
+        group.append("window_time")
+    narrow = {
+        "start_minute": minute_of("window.start"),
+        "window_time": F.window_time("window"),
+        "is_txn": F.col("kind") == "txn_id",
+    }
     bursts = (
-        sightings.select("device_id", F.window("sent_at", WINDOW, SLIDE), "kind", "id")
+        sightings.select("*", F.window("sent_at", WINDOW, SLIDE))
+        .withColumns(narrow)
+        .select(*group, "is_txn", "id")
         .dropDuplicates()
-        .groupBy("device_id", "window")
-        .agg(
-            F.count_if(F.col("kind") == "txn_id").alias("txns"),
-            F.count_if(F.col("kind") == "user_id").alias("users"),
-        )
+        .groupBy(*group)
+        .agg(F.count_if("is_txn").alias("txns"), F.count_if(~F.col("is_txn")).alias("users"))
         .where(F.col("txns") >= min_txns)
-        .select("device_id", F.col("window.start").alias("window_start"), "txns", "users")
+        .select("device_id", minute_start("start_minute").alias("window_start"), "txns", "users")
     )
     return start_updates(bursts, folder, _KEYS, trigger)
 
