@@ -47,9 +47,12 @@ class UploadStore:
     spark: SparkSession
     path: str
 
-    def load(self, lines: DataFrame) -> None:
-        """Load those files of ``file_name, line_no, line_text`` that are not in the ledger yet."""
-        headers = self.new_files(file_headers(lines))
+    def load(self, lines: DataFrame, heads: DataFrame | None = None) -> None:
+        """Load those files of ``file_name, line_no, line_text`` that are not in the ledger yet.
+
+        Their ``split_heads``, if given, save a pass over the lines in search of the headers.
+        """
+        headers = self.new_files(file_headers(lines if heads is None else heads))
         if headers.rows.isEmpty():
             return
         load = f"lines-{uuid.uuid4().hex}"

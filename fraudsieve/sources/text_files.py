@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from fraudsieve.operators.joins import lookup_join
 from fraudsieve.sources import filesystem
-from fraudsieve.sources.workspace import scratch_folder
+from fraudsieve.sources.workspace import materialize, scratch_folder
 
 # Under these settings Spark neither splits files nor packs several into one task.
 _A_TASK_PER_FILE = dict.fromkeys(
@@ -57,25 +57,24 @@ class TextFiles:
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
+def split_heads(scanned: DataFrame) -> DataFrame:
+    """A stored row for each split of an unshuffled ``TextFiles.scan``, from one pass over it.
+
+    Beside what ``number_lines`` needs, it has the ``file_name`` and ``line_no`` of the split's
+    first line. If that ``is_opening`` a file or chunk, it has the ``line_text`` too, so finding
+    the headers takes no further pass.
+    """
+    return materialize(_heads(scanned))
+
+
+def number_lines(scanned: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Turn an unshuffled ``TextFiles.scan`` into ``file_name, line_no, line_text``.
 
     A split's lines are read in order, so a line's number is its place in the split plus the
-    lines of the file's earlier splits.
+    lines of the file's earlier splits. Those are counted unless its ``split_heads`` are given.
     """
-    lines = scanned.withColumns(
-        {
-            "position": F.monotonically_increasing_id(),
-            "split": F.concat_ws("/", "file_name", "chunk", "split_start"),
-        }
-    )
-    by_name = Window.partitionBy("file_name").orderBy("chunk", "split_start")
-    lines_before = F.sum("lines").over(by_name) - F.col("lines")
-    offsets = (
-        lines.groupBy("split", "file_name", "chunk", "split_start")
-        .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
-        .select("split", (lines_before - F.col("first_position") + 1).alias("offset"))
-    )
+    lines = _with_places(scanned)
+    offsets = (_heads(scanned) if heads is None else heads).select("split", "offset")
     return lookup_join(lines, offsets, "split", spread_by="position", hot_keys=()).select(
         "file_name", (F.col("position") + F.col("offset")).alias("line_no"), "line_text"
     )
@@ -94,6 +93,34 @@ def first_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(lines.schema).parquet(folder)
 
 
+def _with_places(scanned: DataFrame) -> DataFrame:
+    return scanned.withColumns(
+        {
+            "position": F.monotonically_increasing_id(),
+            "split": F.concat_ws("/", "file_name", "chunk", "split_start"),
+        }
+    )
+
+
+def _heads(scanned: DataFrame) -> DataFrame:
+    is_opening = F.col("split_start") == 0
+    by_name = Window.partitionBy("file_name").orderBy("chunk", "split_start")
+    return (
+        _with_places(scanned)
+        .groupBy("split", "file_name", "chunk", "split_start")
+        .agg(
+            F.min("position").alias("first_position"),
+            F.count("*").alias("lines"),
+            F.min_by(F.when(is_opening, F.col("line_text")), "position").alias("line_text"),
+            # With ``mode`` Spark keeps one buffer per split. Without, it sorts all lines' texts.
+            F.mode(is_opening).alias("is_opening"),
+        )
+        .withColumn("line_no", F.sum("lines").over(by_name) - F.col("lines") + 1)
+        .withColumn("offset", F.col("line_no") - F.col("first_position"))
+        .select("split", "offset", "file_name", "line_no", "is_opening", "line_text")
+    )
+
+
 def _first_row_of_each_task(rows: DataFrame) -> DataFrame:
     """The first half of a limit, which stops each scan early. No public call gives it alone."""
     spark, per_task = rows.sparkSession, rows.limit(1)._jdf.queryExecution().analyzed().child()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudsieve.plans.ingestion.uploads import UploadStore
-from fraudsieve.sources.text_files import TextFiles, number_lines
+from fraudsieve.sources.text_files import TextFiles, number_lines, split_heads
 from fraudsieve.streaming.runner import CATCH_UP, Trigger, start
 
 
@@ -25,7 +25,8 @@ def start_upload_ingestion(
         raise ValueError("Chunked uploads take no source options")
 
     def store_batch(scanned: DataFrame, _batch_id: int) -> None:
-        upload_store(scanned.sparkSession, folder).load(number_lines(scanned))
+        heads = split_heads(scanned)
+        upload_store(scanned.sparkSession, folder).load(number_lines(scanned, heads), heads)
 
     scanned = TextFiles(spark, input_path, chunked).scan(spark.readStream.options(**options))
     return start(scanned, folder, store_batch, trigger)

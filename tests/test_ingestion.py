@@ -89,6 +89,35 @@ def test_a_watched_folder_loads_what_one_batch_would(strained_spark, landing, tm
     )
 
 
+def test_a_watched_file_is_read_once_to_count_and_once_to_parse(spark, landing, tmp_path):
+    (landing / "a.csv").write_text(UPLOAD)
+    query = start_upload_ingestion(spark, str(landing), f"{tmp_path}/job")
+    query.awaitTermination()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 2 * UPLOAD.count("\n")
+
+
+def test_watched_files_may_be_empty_or_repeat_or_lack_a_header(strained_spark, landing, tmp_path):
+    # Made up, with deliberately broken headers.
+    files = {
+        "bare.csv": "txn_id",
+        "blank.csv": "\ntxn_id,currency\n1,usd\n",
+        "empty.csv": "",
+        "repeats.csv": "txn_id,flagged_fraud\r\n1,yes\r\n1,yes\r\n\r\n,\r\n",
+        "unclosed.csv": '"txn_id\n1\n',
+    }
+    for name, text in files.items():
+        (landing / name).write_text(text)
+    start_upload_ingestion(strained_spark, str(landing), f"{tmp_path}/job").awaitTermination()
+    store = upload_store(strained_spark, f"{tmp_path}/job")
+    assert tuples(store.transactions(), "line_no", "txn_id") == [(2, 1), (3, 1), (5, None)]
+    assert tuples(store.ledger().drop("last_date")) == [
+        ("bare.csv", 0, 0, 0),
+        ("blank.csv", 0, 2, 0),
+        ("repeats.csv", 3, 0, 2),
+        ("unclosed.csv", 0, 1, 0),
+    ]
+
+
 def test_files_of_one_name_all_load_and_loaded_ones_stay_unopened(spark, landing, tmp_path):
     for day, rows in (("day1", 2), ("day2", 3)):
         (landing / day).mkdir()

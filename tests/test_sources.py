@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.operators.joins import Lookup
 from fraudsieve.schema import TRANSACTIONS
-from fraudsieve.sources import filesystem, tables, workspace
+from fraudsieve.sources import filesystem, tables, text_files, workspace
 from fraudsieve.sources.csv_files import csv_scan, read_for_model, read_transactions, write_csv
 from fraudsieve.sources.dated_table import DatedTable
 from fraudsieve.sources.keyed_table import KeyedTable
@@ -22,7 +22,7 @@ from fraudsieve.sources.manifest import Manifest
 from fraudsieve.sources.model_store import ModelRegistry
 from fraudsieve.sources.sinks import metrics_sink, prediction_sink
 from fraudsieve.sources.tables import MissingColumnsError
-from fraudsieve.sources.text_files import TextFiles, first_lines, number_lines
+from fraudsieve.sources.text_files import TextFiles, first_lines, number_lines, split_heads
 from fraudsieve.sources.workspace import small_frame
 from tests.comparison import assert_same_table, physical_plan, tuples
 from tests.faults import stopped_at_commit
@@ -101,6 +101,35 @@ def test_lines_are_numbered_across_the_chunks_of_a_file(spark, tmp_path):
     assert found == [("a.csv", 1, "x"), ("a.csv", 2, "y"), ("a.csv", 3, "z"), ("b.csv", 1, "w")]
 
 
+def test_heads_hold_line_one_of_every_file_and_number_lines_alike(strained_spark, tmp_path):
+    long = "x" * 200_000
+    chunks = {
+        "blank.csv/01": "\nsecond\n",
+        "empty.csv/01": "",
+        "late.csv/01": "",
+        "late.csv/02": "z\r\na\r\n",
+        "late.csv/03": "a\nz\n",
+        "long.csv/01": f"{long}\n" + f"{'a' * 500}\n" * 400,
+    }
+    for chunk, text in chunks.items():
+        (tmp_path / chunk).parent.mkdir(exist_ok=True)
+        (tmp_path / chunk).write_text(text)
+    scanned = TextFiles(strained_spark, str(tmp_path), chunked=True).scan()
+    heads = split_heads(scanned)
+    found = tuples(heads.where("line_no = 1"), "file_name", "line_text")
+    assert found == [("blank.csv", ""), ("late.csv", "z"), ("long.csv", long)]
+    assert tuples(number_lines(scanned, heads)) == tuples(number_lines(scanned))
+
+
+def test_finding_heads_sorts_no_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x\ny\n")
+    with patch.object(text_files, "materialize", lambda rows: rows):
+        plan = physical_plan(split_heads(TextFiles(spark, str(tmp_path)).scan()))
+    operators = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    in_scan_tasks = operators[: operators.index("Exchange")]
+    assert in_scan_tasks[-1].endswith("HashAggregate") and "Sort" not in in_scan_tasks
+
+
 @pytest.mark.parametrize(
     ("path", "names"),
     [("", ["1/t.csv", "2/t.csv"]), ("*/t.csv", ["1/t.csv", "2/t.csv"]), ("2/t.csv", ["t.csv"])],
