@@ -11,17 +11,19 @@ from fraudsieve.operators.joins import Lookup
 from fraudsieve.operators.uploads import ACCEPTED, file_headers, parse_lines
 from fraudsieve.schema import IDS, TRANSACTIONS, retyped
 from fraudsieve.sources.sinks import prediction_sink
-from fraudsieve.sources.text_files import TextFiles, number_lines
+from fraudsieve.sources.text_files import TextFiles, number_lines, split_heads
 
 _WITH_TEXT_IDS = retyped(TRANSACTIONS, dict.fromkeys(IDS, StringType()))
 
 
-def score_lines(lines: DataFrame, forest: Forest) -> DataFrame:
+def score_lines(lines: DataFrame, forest: Forest, heads: DataFrame | None = None) -> DataFrame:
     """For each accepted line: its place, its ids as written, and its class and probability.
 
     The last two are null if the line is unusable, as all are in a file that lacks an input.
+    The files' ``split_heads``, if given, save a pass over the lines in search of the headers.
     """
-    parsed = parse_lines(lines, Lookup.of(file_headers(lines)), _WITH_TEXT_IDS)
+    headers = Lookup.of(file_headers(lines if heads is None else heads))
+    parsed = parse_lines(lines, headers, _WITH_TEXT_IDS)
     scored = score_messages(parsed.where(F.col("status") == ACCEPTED), fraud_probability=forest)
     predicted = probability_class("fraud_probability").alias("prediction_class")
     return scored.select("file_name", "line_no", *IDS, predicted, "fraud_probability")
@@ -37,6 +39,7 @@ def run_upload_scoring(
 ) -> DataFrame:
     """Append a saved forest's report on CSV uploads to a store, and return the store."""
     forest = load_forest(spark.read.parquet(forests_path), model_name)
-    lines = number_lines(TextFiles(spark, input_path, chunked).scan())
-    prediction_sink(score_lines(lines, forest), "parquet", store_path)
+    scanned = TextFiles(spark, input_path, chunked).scan()
+    heads = split_heads(scanned)
+    prediction_sink(score_lines(number_lines(scanned, heads), forest, heads), "parquet", store_path)
     return spark.read.parquet(store_path)
